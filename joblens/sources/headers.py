@@ -21,16 +21,17 @@ def header_names(lines: DataFrame) -> DataFrame:
     )
 
 
+def _renamer(names: F.Column, src: str, dst: str):
+    def rename(x: F.Column) -> F.Column:
+        return F.when((x == src) & ~F.array_contains(names, dst), F.lit(dst)).otherwise(x)
+    return rename
+
+
 def _resolved(names: F.Column, aliases: dict[str, str]) -> F.Column:
     """Replace prefixed names by plain ones where the plain name is absent."""
     out = names
     for src, dst in aliases.items():
-        out = F.transform(
-            out,
-            lambda x, src=src, dst=dst: F.when(
-                (x == src) & ~F.array_contains(names, dst), F.lit(dst)
-            ).otherwise(x),
-        )
+        out = F.transform(out, _renamer(names, src, dst))
     return out
 
 
