@@ -68,3 +68,12 @@ def test_rejects_reasons_in_rule_order(spark):
     from joblens.operators.cleaning import dates_ok, valid_date
     got = df.select("jid", dates_ok().alias("ok"), valid_date(F.col("edt")).alias("e")).collect()
     assert [r.ok for r in got] == [False, True, False]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_distinct_texts_match_sql(spark, tables):
+    from joblens.jobs import embedding
+
+    folder = data_dir(tables)
+    assert_same_rows(spark_rows(embedding.distinct_texts(spark, folder)),
+                     duck_rows(duck(folder), reference_sql("distinct_texts")))

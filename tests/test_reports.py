@@ -26,3 +26,20 @@ def test_report_matches_sql(spark, name, tables):
     actual = spark_rows(getattr(jobs, name)(spark, folder))
     expected = duck_rows(duck(folder), reference_sql(name))
     assert_same_rows(actual, expected)
+
+
+def test_workload_reports_equal_single_reports(spark):
+    from joblens.jobs import plans
+
+    folder = data_dir("odd")
+    tidy = plans.workload_reports(spark, folder)
+    got = {(r.report, r.ym, r.key, r.metric): r.value for r in tidy.collect()}
+    for name in ["pclass_by_month", "node_bucket_counts", "short_job_count", "duration_hist_total"]:
+        single = getattr(jobs, name)(spark, folder).collect()
+        for row in single:
+            d = row.asDict()
+            for metric in ("n_jobs", "short_jobs", "band_jobs"):
+                if metric in d:
+                    keys = [k for k in d if k not in {"ym", "n_jobs", "short_jobs", "band_jobs", "bin_lo", "bin_hi", "total", "offset"}]
+                    key = "|".join(str(d[k]) for k in keys)
+                    assert got[(name, d.get("ym"), key, metric)] == d[metric]
