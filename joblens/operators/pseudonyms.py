@@ -151,14 +151,13 @@ def sequential_map(df: DataFrame, features: list[str] = config.ID_FEATURES) -> D
     return _numbered(first_appearances(df, features))
 
 
-def extend_sequential_map(prior: DataFrame, df: DataFrame,
+def new_sequential_labels(prior: DataFrame, df: DataFrame,
                           features: list[str] = config.ID_FEATURES) -> DataFrame:
-    """The stored map plus labels for values it lacks, numbered after its rows.
+    """Labels for the values of ``df`` that the stored map lacks, numbered after its rows.
 
     A value is new when the map has no row with that feature and value (null
     equals a stored null). New values of a feature are numbered from the
-    feature's map size in order of first appearance. Rerunning with the
-    updated map adds nothing.
+    feature's map size in order of first appearance.
     """
     first = first_appearances(df, features)
     new = first.alias("n").join(
@@ -167,7 +166,13 @@ def extend_sequential_map(prior: DataFrame, df: DataFrame,
         how="left_anti",
     )
     sizes = prior.groupBy("feature").agg(F.count(F.lit(1)).alias("_m"))
-    return prior.select("feature", "value", "label").unionByName(_numbered(new, sizes))
+    return _numbered(new, sizes)
+
+
+def extend_sequential_map(prior: DataFrame, df: DataFrame,
+                          features: list[str] = config.ID_FEATURES) -> DataFrame:
+    """The stored map plus labels for the values it lacks; rerunning adds nothing."""
+    return prior.select("feature", "value", "label").unionByName(new_sequential_labels(prior, df, features))
 
 
 def write_map(pseudonym_map: DataFrame, path: str, mode: str = "errorifexists") -> None:
