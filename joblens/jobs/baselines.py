@@ -20,6 +20,11 @@ def knn_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baselines.vote_predictions(_rows(spark, tables_dir), "sb")
 
 
+def approx_knn_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote of the five nearest training jobs among those sharing a hash bucket."""
+    return baselines.vote_predictions(_rows(spark, tables_dir), "sb", approximate=True)
+
+
 def knn_mean_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean target of the five nearest training jobs, for per-node power and duration."""
     return baselines.mean_predictions(_rows(spark, tables_dir), "sb")

@@ -128,14 +128,9 @@ def _block_kernel(k: int, task_names: list[str]):
     return run
 
 
-def neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
-               split: str = "split", block_size: int = 1024) -> DataFrame:
-    """Neighbour lists ``(test_id, task, rank, jid, dist, target, target_num)``.
-
-    ``rows`` holds ``jid``, the vector column, the split column (train/test)
-    and one target column per task. ``test_id`` identifies a distinct test
-    vector (see :func:`prepare`).
-    """
+def _prepare(rows: DataFrame, vec: str, tasks: list[Task], k: int, split: str):
+    """Distinct test vectors, distinct training vectors and their per-task candidates,
+    checkpointed so the search reads them from the shared folder."""
     spark = rows.sparkSession
     base = rows.select(
         "jid", F.col(split).alias("split"), F.col(vec).cast("array<double>").alias("vec"),
@@ -146,36 +141,116 @@ def neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
     train = base.filter(F.col("split") == "train")
     test_vecs = base.filter(F.col("split") == "test").select("vec_id", "vec").dropDuplicates(["vec_id"])
     train_vecs = train.select("vec_id", "vec").dropDuplicates(["vec_id"])
-    cands = _candidates(train, tasks, k)
     from joblens.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    cands = cands.checkpoint(eager=True)
+    cands = _candidates(train, tasks, k).checkpoint(eager=True)
     test_vecs = test_vecs.checkpoint(eager=True)
     train_vecs = train_vecs.join(cands.select("vec_id").distinct(), on="vec_id", how="left_semi")
-    n_train = cands.select("vec_id").distinct().count()
-    n_test = test_vecs.count()
+    train_vecs = train_vecs.checkpoint(eager=True)
     _check_ids(test_vecs.unionByName(train_vecs).dropDuplicates(["vec_id"]))
+    return test_vecs, train_vecs, cands
+
+
+_NONE = {"task": "string", "jid": "string", "tie": "bigint", "target": "string", "target_num": "double"}
+_FOUND = ("test_id bigint, task string, jid string, tie bigint, dist double, "
+          "target string, target_num double")
+
+
+def _test_rows(test_vecs: DataFrame) -> DataFrame:
+    return test_vecs.select(F.lit(2).alias("kind"), "vec_id", "vec",
+                            *[F.lit(None).cast(t).alias(c) for c, t in _NONE.items()])
+
+
+def _train_rows(train_vecs: DataFrame, cands: DataFrame) -> DataFrame:
+    vector_rows = train_vecs.select(
+        F.lit(0).alias("kind"), "vec_id", "vec", *[F.lit(None).cast(t).alias(c) for c, t in _NONE.items()])
+    cand_rows = cands.select(
+        F.lit(1).alias("kind"), "vec_id", F.lit(None).cast("array<double>").alias("vec"), *_NONE.keys())
+    return vector_rows.unionByName(cand_rows)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("test_id", "task").orderBy("dist", "jid", "tie")
+    return found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
+def neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
+               split: str = "split", block_size: int = 1024) -> DataFrame:
+    """Neighbour lists ``(test_id, task, rank, jid, dist, target, target_num)``.
+
+    ``rows`` holds ``jid``, the vector column, the split column (train/test)
+    and one target column per task. ``test_id`` identifies a distinct test
+    vector.
+    """
+    test_vecs, train_vecs, cands = _prepare(rows, vec, tasks, k, split)
+    n_train = train_vecs.count()
+    n_test = test_vecs.count()
     tb = max(1, math.ceil(n_test / block_size))
     rb = max(1, math.ceil(n_train / block_size))
-    none = {"task": "string", "jid": "string", "tie": "bigint", "target": "string", "target_num": "double"}
-    test_side = test_vecs.select(
+    test_side = _test_rows(test_vecs).select(
         F.pmod(F.col("vec_id"), F.lit(tb)).alias("tb"),
-        F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rb"),
-        F.lit(2).alias("kind"), "vec_id", "vec", *[F.lit(None).cast(t).alias(c) for c, t in none.items()])
-    vector_rows = train_vecs.select(
-        F.lit(0).alias("kind"), "vec_id", "vec", *[F.lit(None).cast(t).alias(c) for c, t in none.items()])
-    cand_rows = cands.select(
-        F.lit(1).alias("kind"), "vec_id", F.lit(None).cast("array<double>").alias("vec"), *none.keys())
-    train_side = vector_rows.unionByName(cand_rows).select(
+        F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rb"), "*")
+    train_side = _train_rows(train_vecs, cands).select(
         F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tb"),
         F.pmod(F.col("vec_id"), F.lit(rb)).alias("rb"), "*")
     found = test_side.unionByName(train_side).groupBy("tb", "rb").applyInPandas(
-        _block_kernel(k, [t.name for t in tasks]),
-        schema="test_id bigint, task string, jid string, tie bigint, dist double, "
-               "target string, target_num double")
-    w = Window.partitionBy("test_id", "task").orderBy("dist", "jid", "tie")
-    return found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        _block_kernel(k, [t.name for t in tasks]), schema=_FOUND)
+    return _best(found, k)
+
+
+def _signature_udf(dim: int, tables: int, bits: int, seed: int):
+    """Pandas UDF: one bucket code per hash table from signs of random projections."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("array<bigint>")
+    def codes(vectors: pd.Series) -> pd.Series:
+        planes = np.random.default_rng(seed).standard_normal((dim, tables * bits))
+        x = np.stack(vectors.to_numpy()).astype(np.float64)
+        signs = (x @ planes > 0).reshape(len(x), tables, bits)
+        weights = 1 << np.arange(bits, dtype=np.int64)
+        return pd.Series(list((signs * weights).sum(axis=2).astype(np.int64)))
+
+    return codes
+
+
+def approx_neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
+                      split: str = "split", tables: int = 4, bits: int | None = None, seed: int = 17,
+                      bucket_size: int = 1024, per_bucket: int = 64) -> DataFrame:
+    """Neighbour lists found among vectors sharing a random-hyperplane bucket.
+
+    Each of ``tables`` hash tables gives every vector a ``bits``-bit code from
+    the signs of its projections on random hyperplanes (nearby vectors share
+    codes with high probability). Test and training vectors meet only within
+    equal (table, code) buckets; a bucket with more than ``bucket_size``
+    training vectors is split into chunks and its test vectors sent to every
+    chunk, so no group grows with the data. Candidates from all tables are
+    merged, and the k best by (distance, jid) kept. Test vectors sharing no
+    bucket with any training vector get no neighbours. By default ``bits`` is
+    chosen so that a bucket holds about ``per_bucket`` training vectors.
+    """
+    test_vecs, train_vecs, cands = _prepare(rows, vec, tasks, k, split)
+    dim = len(train_vecs.select("vec").first().vec)
+    if bits is None:
+        bits = max(1, min(30, round(math.log2(max(2, train_vecs.count()) / per_bucket))))
+    codes = _signature_udf(dim, tables, bits, seed)
+
+    def bucketed(df: DataFrame) -> DataFrame:
+        return df.select("vec_id", F.posexplode(codes(F.col("vec"))).alias("tbl", "code"))
+
+    train_b = bucketed(train_vecs).checkpoint(eager=True)
+    test_b = bucketed(test_vecs)
+    sizes = train_b.groupBy("tbl", "code").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(bucket_size)).cast("int").alias("chunks"))
+    train_keys = train_b.join(sizes, ["tbl", "code"]).select(
+        "vec_id", "tbl", "code", F.pmod(F.col("vec_id"), F.col("chunks")).alias("chunk"))
+    test_keys = test_b.join(sizes, ["tbl", "code"]).select(
+        "vec_id", "tbl", "code", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+    test_side = test_keys.join(_test_rows(test_vecs), "vec_id")
+    train_side = train_keys.join(_train_rows(train_vecs, cands), "vec_id")
+    found = test_side.unionByName(train_side).groupBy("tbl", "code", "chunk").applyInPandas(
+        _block_kernel(k, [t.name for t in tasks]), schema=_FOUND)
+    return _best(found.dropDuplicates(["test_id", "task", "jid", "tie"]), k)
 
 
 def vote(nbrs: DataFrame, tasks: list[Task]) -> DataFrame:
@@ -208,8 +283,13 @@ def test_rows(rows: DataFrame, vec: str, tasks: list[Task], split: str = "split"
 
 
 def predict(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5, how: str = "vote",
-            split: str = "split", block_size: int = 1024) -> DataFrame:
-    """``(task, jid, target, target_num, prediction)`` for every test row taking part in a task."""
-    nbrs = neighbours(rows, vec, tasks, k, split, block_size)
+            split: str = "split", block_size: int = 1024, approximate: bool = False) -> DataFrame:
+    """``(task, jid, target, target_num, prediction)`` for every test row taking part in a task.
+
+    ``approximate`` searches only vectors sharing a hash bucket
+    (:func:`approx_neighbours`); rows left without neighbours get a null prediction.
+    """
+    nbrs = (approx_neighbours(rows, vec, tasks, k, split) if approximate
+            else neighbours(rows, vec, tasks, k, split, block_size))
     preds = vote(nbrs, tasks) if how == "vote" else mean_of(nbrs)
     return test_rows(rows, vec, tasks, split).join(preds, on=["test_id", "task"], how="left").drop("test_id")

@@ -46,9 +46,9 @@ def encoding_rows(rows: DataFrame, encoding: str) -> DataFrame:
 
 
 def vote_predictions(rows: DataFrame, encoding: str = "sb", tasks: list[knn.Task] = TASKS,
-                     k: int = 5) -> DataFrame:
+                     k: int = 5, approximate: bool = False) -> DataFrame:
     """``(task, jid, target, prediction)`` as text, by majority vote of the k nearest."""
-    out = knn.predict(encoding_rows(rows, encoding), encoding, tasks, k, how="vote")
+    out = knn.predict(encoding_rows(rows, encoding), encoding, tasks, k, how="vote", approximate=approximate)
     return out.select("task", "jid", "target", "prediction")
 
 

@@ -118,3 +118,12 @@ def test_classification_report_by_hand(spark):
     f1a, f1b = 2 * 0.5 / 1.5, 2 * (1 / 3) / (4 / 3)
     assert got[(None, "macro_f1")] == pytest.approx((f1a + f1b) / 3)
     assert got[(None, "weighted_f1")] == pytest.approx((2 * f1a + f1b) / 4)
+
+
+def test_approx_knn_agrees_mostly_with_exact(spark):
+    folder = data_dir("sf0.01")
+    exact = {(r.task, r.jid): r.prediction for r in jobs.knn_predict(spark, folder).collect()}
+    approx = [tuple(r) for r in jobs.approx_knn_predict(spark, folder).collect()]
+    assert len(approx) == len(exact)
+    agree = sum(1 for t, j, _, p in approx if exact.get((t, j)) == p)
+    assert agree >= 0.8 * len(approx), agree
