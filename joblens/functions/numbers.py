@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 # Plain decimal: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Signed infinity or NaN words, any case.
-SPECIAL_PATTERN = r"^[+-]?([iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])$"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_FRACTION_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"
+# A plain decimal, or a signed inf/infinity/nan in any case.
+NUMBER_PATTERN = (
+    r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])$"
+)
 
 _TWO_63 = 9223372036854775808.0
 
@@ -30,44 +31,37 @@ def _col(c: Column | str) -> Column:
 
 def is_number(c: Column | str) -> Column:
     """True when the text parses as a number; false for null and anything else."""
-    c = _col(c)
-    return F.coalesce(c.rlike(DECIMAL_PATTERN) | c.rlike(SPECIAL_PATTERN), F.lit(False))
+    return F.coalesce(_col(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def parse_double(c: Column | str) -> Column:
-    """Nearest double of a strictly parsed number; null when it does not parse."""
+    """Nearest double of a strictly parsed number; null when it does not parse.
+
+    One anchored pattern decides; Spark's cast then reads every accepted
+    spelling (including the infinity and NaN words) except ``-nan``, which is
+    the only accepted text it leaves null, so null after a match means NaN.
+    """
     c = _col(c)
-    word = F.lower(F.regexp_replace(c, r"^[+-]", ""))
-    special = (
-        F.when(word == "nan", F.lit(float("nan")))
-        .when(c.startswith("-"), F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf")))
-    )
-    return (
-        F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
-        .when(c.rlike(SPECIAL_PATTERN), special)
-    )
+    return F.when(c.rlike(NUMBER_PATTERN), F.coalesce(c.try_cast("double"), F.lit(float("nan"))))
 
 
 def parse_long(c: Column | str) -> Column:
     """Integer of a strictly parsed number truncated toward zero.
 
     Null when the text does not parse, is infinite or NaN, or its truncation
-    does not fit 64 signed bits. Plain integers and fractions are truncated on
-    their text, so no precision is lost; exponent forms go through a double.
+    does not fit 64 signed bits. Without an exponent, the digits before the
+    point are cast directly (exact, overflow gives null); with one, the text
+    goes through a 38-digit decimal, whose cast to a long truncates toward
+    zero and fails on overflow.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, r"^([+-]?)", 1)
-    whole = F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)
-    truncated_text = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole))
-    as_double = c.try_cast("double")
-    return (
-        F.when(c.rlike(_INTEGER_PATTERN), c.try_cast("bigint"))
-        .when(c.rlike(_FRACTION_PATTERN), truncated_text.try_cast("bigint"))
-        .when(
-            c.rlike(DECIMAL_PATTERN) & (as_double >= -_TWO_63) & (as_double < _TWO_63),
-            as_double.cast("bigint"),
-        )
+    whole = F.substring_index(c, ".", 1)
+    whole = F.when((whole == "") | (whole == "+") | (whole == "-"), F.lit("0")).otherwise(whole)
+    has_exponent = (F.instr(c, "e") > 0) | (F.instr(c, "E") > 0)
+    return F.when(
+        c.rlike(DECIMAL_PATTERN),
+        F.when(has_exponent, c.try_cast("decimal(38,18)").try_cast("bigint"))
+        .otherwise(whole.try_cast("bigint")),
     )
 
 

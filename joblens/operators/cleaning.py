@@ -100,10 +100,22 @@ def clean_job_log(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     ``keep`` names extra raw columns (such as ``source_file``) to carry along
     after the cleaned columns; junk columns never reach the output.
+
+    Each field is parsed once, in the projection, and rows are then kept when
+    their dates are valid and no strict field came out null. The projection
+    carries ``spark_partition_id()``: a non-deterministic column stops Catalyst
+    from pushing the filter below the projection, which would copy every parse
+    expression into one huge filter condition and parse each field twice.
     """
+    keep = list(keep or [])
     df = resolve_aliases(raw)
-    df = require_columns(df, config.REQUIRED_COLUMNS + list(keep or []))
-    return df.filter(kept(df)).select(*typed_columns(), *[F.col(c) for c in keep or []])
+    df = require_columns(df, config.REQUIRED_COLUMNS + keep)
+    typed = df.select(*typed_columns(), *[F.col(c) for c in keep],
+                      dates_ok().alias("__dates"), F.spark_partition_id().alias("__part"))
+    cond = F.col("__dates") & (F.col("__part") >= 0)
+    for c in config.FLOAT_COLUMNS + config.INT_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    return typed.filter(cond).drop("__dates", "__part")
 
 
 def rejection_reason(df: DataFrame) -> Column:
