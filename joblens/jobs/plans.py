@@ -10,7 +10,8 @@ from joblens.sources.tables import load_table
 
 
 def workload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every workload report from one cached scan, written per report and returned stacked."""
+    """Every workload report from one cached scan, written in one job and read back."""
     tables = workload.workload_reports(load_table(spark, tables_dir, "job_release"))
-    workload.write_reports(tables, work_path(spark, "workload_reports"))
-    return workload.tidy(tables)
+    path = work_path(spark, "workload_reports")
+    workload.write_reports(tables, path)
+    return workload.read_reports(spark, path)

@@ -4,7 +4,7 @@ A narrow projection (month, exit code, exit state, class, whole-minute
 duration, node count, per-node powers and the band flag) is cached once and
 every report is computed from it; nothing is drawn. :func:`tidy` stacks all
 reports into one long table ``(report, ym, key, metric, value)`` and
-:func:`write_reports` writes each report to its own folder.
+:func:`write_reports` writes it, partitioned by report, in one job.
 """
 
 from __future__ import annotations
@@ -68,7 +68,15 @@ def tidy(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def write_reports(tables: dict[str, DataFrame], path: str) -> None:
-    """Write every report table to ``<path>/<report>``."""
-    for name, df in tables.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
+def write_reports(tables: dict[str, DataFrame], path: str, mode: str = "errorifexists") -> None:
+    """Write every report as one long table partitioned by report name.
+
+    All reports are computed by a single Spark job (a union of the report
+    plans over the cached projection) and land in ``<path>/report=<name>``.
+    """
+    tidy(tables).repartition("report").write.mode(mode).partitionBy("report").parquet(path)
+
+
+def read_reports(spark, path: str) -> DataFrame:
+    """The long report table written by :func:`write_reports`."""
+    return spark.read.parquet(path).select("report", "ym", "key", "metric", "value")
