@@ -50,6 +50,13 @@ def _vector_id(vec: Column) -> Column:
     return F.xxhash64(vec)
 
 
+def _vector(rows: DataFrame, vec: str) -> Column:
+    """The feature vector as floats when stored as floats (half the shuffle bytes),
+    else as doubles; distances are always computed in float64."""
+    kind = rows.schema[vec].dataType.simpleString()
+    return F.col(vec) if kind == "array<float>" else F.col(vec).cast("array<double>")
+
+
 def _check_ids(vectors: DataFrame) -> None:
     """Vector ids are 64-bit hashes; fail instead of silently merging two vectors."""
     row = vectors.agg(F.count_distinct("vec").alias("v"), F.count_distinct("vec_id").alias("i")).collect()[0]
@@ -133,7 +140,7 @@ def _prepare(rows: DataFrame, vec: str, tasks: list[Task], k: int, split: str):
     checkpointed so the search reads them from the shared folder."""
     spark = rows.sparkSession
     base = rows.select(
-        "jid", F.col(split).alias("split"), F.col(vec).cast("array<double>").alias("vec"),
+        "jid", F.col(split).alias("split"), _vector(rows, vec).alias("vec"),
         *[F.col(t.target) for t in tasks],
     ).filter(F.col("vec").isNotNull())
     base = base.withColumn("vec_id", _vector_id(F.col("vec"))).withColumn(
@@ -166,7 +173,8 @@ def _train_rows(train_vecs: DataFrame, cands: DataFrame) -> DataFrame:
     vector_rows = train_vecs.select(
         F.lit(0).alias("kind"), "vec_id", "vec", *[F.lit(None).cast(t).alias(c) for c, t in _NONE.items()])
     cand_rows = cands.select(
-        F.lit(1).alias("kind"), "vec_id", F.lit(None).cast("array<double>").alias("vec"), *_NONE.keys())
+        F.lit(1).alias("kind"), "vec_id", F.lit(None).cast(train_vecs.schema["vec"].dataType).alias("vec"),
+        *_NONE.keys())
     return vector_rows.unionByName(cand_rows)
 
 
@@ -278,7 +286,7 @@ def test_rows(rows: DataFrame, vec: str, tasks: list[Task], split: str = "split"
         for t in tasks
     ])
     test = rows.filter((F.col(split) == "test") & F.col(vec).isNotNull()).select(
-        "jid", _vector_id(F.col(vec).cast("array<double>")).alias("test_id"), F.explode(parts).alias("t"))
+        "jid", _vector_id(_vector(rows, vec)).alias("test_id"), F.explode(parts).alias("t"))
     return test.select("t.task", "jid", "test_id", "t.target", "t.target_num").filter(F.col("target").isNotNull())
 
 

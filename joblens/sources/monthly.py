@@ -22,14 +22,20 @@ def read_monthly_folder(spark: SparkSession, path: str, glob: str = "*.parquet")
     return df.withColumn("ym", F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", ""))
 
 
-def write_monthly(df: DataFrame, path: str, month: Column | None = None) -> None:
+def write_monthly(df: DataFrame, path: str, month: Column | None = None,
+                  files_per_month: int = 8) -> None:
     """Write one Parquet folder per month (``ym=YY_MM``), replacing only the months present.
 
     Dynamic partition overwrite leaves folders of months absent from ``df``
-    untouched, so a later batch replaces exactly its own months.
+    untouched, so a later batch replaces exactly its own months. Rows are
+    shuffled on the month plus a row hash spread over ``files_per_month``
+    values, so a month holding a third of all jobs is written by several
+    tasks instead of one.
     """
     out = df.withColumn("ym", month if month is not None else fx.month_key("adt"))
-    (out.repartition("ym").write.mode("overwrite")
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != "embedding"]),
+                    F.lit(files_per_month))
+    (out.repartition("ym", spread).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ym").parquet(path))
 
