@@ -56,3 +56,32 @@ def require_columns(df: DataFrame, required: list[str] = config.REQUIRED_COLUMNS
     if missing:
         raise ValueError(f"{source} lacks required columns: {', '.join(missing)}")
     return df.select(*required)
+
+
+_FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
+
+
+def infer_format(path: str) -> str:
+    """``csv`` or ``parquet`` from the path's suffix, in any case; anything else fails."""
+    lower = path.rstrip("/").lower()
+    for suffix, fmt in _FORMATS.items():
+        if lower.endswith(suffix):
+            return fmt
+    raise ValueError(f"cannot tell the format of {path}: use a .csv, .parquet or .pq path or pass fmt")
+
+
+def scan_dump(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """A raw dump as text columns, from CSV files or Parquet, cleaned alike afterwards.
+
+    The format is given or inferred from the suffix. CSV dumps are read by
+    :func:`joblens.sources.csv_dump.read_csv_dump` (header names per file, file
+    name kept as ``source_file``); Parquet dumps have every column cast to text.
+    """
+    fmt = (fmt or infer_format(path)).lower()
+    if fmt == "csv":
+        from joblens.sources.csv_dump import read_csv_dump
+
+        return read_csv_dump(spark, path).withColumnRenamed("file_name", "source_file")
+    if fmt == "parquet":
+        return as_text(spark.read.parquet(path))
+    raise ValueError(f"unknown dump format {fmt!r}: expected csv or parquet")

@@ -163,3 +163,24 @@ def test_sorted_write_orders_files_and_row_groups(spark, scratch_dir):
         total += len(adts)
     assert total == df.count()
     assert spark.read.parquet(path).columns == df.columns
+
+
+def test_scan_dump_infers_format(spark):
+    from joblens.sources.tables import infer_format, scan_dump
+
+    assert infer_format("a/22_01.CSV") == "csv" and infer_format("x.Pq") == "parquet"
+    with pytest.raises(ValueError):
+        infer_format("dump.json")
+    parquet = scan_dump(spark, os.path.join(data_dir("odd"), "job_release.parquet"))
+    assert all(t == "string" for _, t in parquet.dtypes)
+    folder = build_csv_files(data_dir("odd"))
+    csv_rows = scan_dump(spark, folder, fmt="csv")
+    assert "source_file" in csv_rows.columns and csv_rows.count() == len(python_read(folder, False))
+
+
+def test_float_columns_become_their_shortest_text(spark):
+    from joblens.sources.tables import as_text
+
+    df = spark.createDataFrame([(0.1, 3)], "f float, n bigint")
+    row = as_text(df).collect()[0]
+    assert row.f == "0.1" and row.n == "3"
