@@ -4,8 +4,9 @@ Steps, each a Spark stage or job:
 
 1. clean and type the raw text rows and derive the roofline features, the
    exit state, the duration and the text to embed (from original identifiers);
-   the result is checkpointed to the shared folder so the raw dump is parsed
-   once;
+   the result is staged as Parquet in the shared folder, so the raw dump is
+   parsed once and later passes read only the columns and row groups they
+   need;
 2. pseudonymize identifiers with keyed-hash labels, after checking over the
    distinct values that no two values of a column share a label (the run
    aborts otherwise);
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from joblens import config
 from joblens.functions import features as fx
 from joblens.operators import cleaning, embeddings, pseudonyms, splits
-from joblens.session import checkpoint_dir
+from joblens.session import work_path
 from joblens.sources.monthly import write_sorted
 
 
@@ -41,9 +42,11 @@ def derive_features(clean: DataFrame) -> DataFrame:
 
 
 def stage(raw: DataFrame) -> DataFrame:
-    """Cleaned, derived rows, checkpointed so the raw dump is parsed once."""
-    checkpoint_dir(raw.sparkSession)
-    return derive_features(cleaning.clean_job_log(raw)).checkpoint(eager=True)
+    """Cleaned, derived rows staged as Parquet, so the raw dump is parsed once."""
+    spark = raw.sparkSession
+    path = work_path(spark, "staged")
+    derive_features(cleaning.clean_job_log(raw)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish(raw: DataFrame, output_path: str, salt: str,

@@ -2,7 +2,8 @@
 
 Dumps come as monthly CSV files whose headers differ: columns reordered, a
 repeated ``elpl``, prefixed ``cr_`` names beside plain ones. Each file's header
-(its first line) is read first, with one tiny job per file, and checked for the
+(its first line) is read first, with one tiny job per file (several run at
+once), and checked for the
 required columns before anything is parsed. Files are grouped by identical
 header, each group is parsed by Spark's CSV reader with a positional schema of
 the header's width, and columns are then picked by name (first occurrence of
@@ -20,6 +21,7 @@ padded with nulls.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +87,8 @@ def read_csv_dump(spark: SparkSession, path: str, drop_long_records: bool = Fals
     files = list_files(spark, path, glob)
     if not files:
         raise ValueError(f"no CSV files under {path}")
-    headers = {f: read_header(spark, f) for f in files}
+    with ThreadPoolExecutor(max_workers=min(16, len(files))) as pool:
+        headers = dict(zip(files, pool.map(lambda f: read_header(spark, f), files)))
     check_headers(headers, required, aliases)
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for f, h in headers.items():
