@@ -1,20 +1,24 @@
 """Nearest-neighbour prediction baselines on a month holdout of the published table.
 
 Tasks: exit state, roofline class, per-node power and whole-minute duration.
-Encodings: the sentence embedding (``sb``) and the numbers in the pseudonym
-labels of job name, user and environment (``int_anon``). One exact neighbour
-search per encoding serves all tasks.
+Encodings: the sentence embedding (``sb``), the numbers in the pseudonym
+labels of job name, user and environment (``int_anon``) and, when an encoder
+is supplied, the embedding of the comma-joined pseudonym labels (``sb_anon``),
+which cannot be used to confirm a guessed identity. One exact neighbour search
+per encoding serves all tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens import config
-from joblens.operators import knn, metrics, splits, targets
+from joblens.functions import features as fx
+from joblens.operators import embeddings, knn, metrics, splits, targets
 
 TASKS = [
     knn.Task("ec", "exit_state", numeric=False),
@@ -26,15 +30,27 @@ CLASSIFICATION = ["ec", "pclass"]
 REGRESSION = ["avgpcon", "duration"]
 
 
-def baseline_rows(release: DataFrame, months: list[str] = config.HOLDOUT_MONTHS) -> DataFrame:
-    """Jobs with month-holdout split, both encodings and the four targets."""
+def baseline_rows(release: DataFrame, months: list[str] = config.HOLDOUT_MONTHS,
+                  anon_encoder: Callable[[], embeddings.Encoder] | None = None) -> DataFrame:
+    """Jobs with month-holdout split, the encodings and the four targets.
+
+    With ``anon_encoder``, ``sb_anon`` holds the embedding of the pseudonym
+    labels joined like the embedding text (each distinct text encoded once).
+    """
     df = splits.month_holdout(release, months)
+    extra = []
+    if anon_encoder is not None:
+        df = df.withColumnRenamed("embedding", "_sb").withColumn("anon_text", fx.embed_text())
+        df = embeddings.embed(df, anon_encoder, text_col="anon_text")
+        df = df.withColumnRenamed("embedding", "_sb_anon").withColumnRenamed("_sb", "embedding")
+        extra = [F.col("_sb_anon").alias("sb_anon")]
     return df.select(
         "jid", "split", F.col("embedding").alias("sb"),
         F.array(*[targets.label_number(c) for c in ("jnam", "usr", "jobenv_req")]).alias("int_anon"),
         "exit_state", "pclass",
         targets.power_target().alias("power_target"),
         targets.duration_target().alias("duration_target"),
+        *extra,
     )
 
 
@@ -70,9 +86,15 @@ def scores(preds: DataFrame) -> DataFrame:
 
 
 def baseline_experiments(release: DataFrame, encodings: tuple[str, ...] = ("sb", "int_anon"),
-                         k: int = 5) -> DataFrame:
-    """Scores of every (encoding, task): ``(encoding, task, class, metric, value)``."""
-    rows = baseline_rows(release)
+                         k: int = 5, anon_encoder: Callable[[], embeddings.Encoder] | None = None
+                         ) -> DataFrame:
+    """Scores of every (encoding, task): ``(encoding, task, class, metric, value)``.
+
+    Passing ``anon_encoder`` adds the ``sb_anon`` encoding.
+    """
+    rows = baseline_rows(release, anon_encoder=anon_encoder)
+    if anon_encoder is not None and "sb_anon" not in encodings:
+        encodings = (*encodings, "sb_anon")
     parts = [scores(vote_predictions(rows, e, TASKS, k)).select(F.lit(e).alias("encoding"), "*")
              for e in encodings]
     return reduce(lambda a, b: a.unionByName(b), parts)

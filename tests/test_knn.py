@@ -127,3 +127,22 @@ def test_approx_knn_agrees_mostly_with_exact(spark):
     assert len(approx) == len(exact)
     agree = sum(1 for t, j, _, p in approx if exact.get((t, j)) == p)
     assert agree >= 0.8 * len(approx), agree
+
+
+class LengthEncoder:
+    """Deterministic test encoder: the text length, then constants."""
+
+    def encode(self, texts):
+        out = np.full((len(texts), 384), 0.5, dtype=np.float32)
+        out[:, 0] = [len(t) for t in texts]
+        return out
+
+
+def test_baselines_with_anonymous_embeddings(spark):
+    from joblens.plans import baselines
+
+    release = spark.read.parquet(f"{data_dir('odd')}/job_release.parquet")
+    scores = baselines.baseline_experiments(release, anon_encoder=LengthEncoder)
+    got = {r.encoding for r in scores.select("encoding").distinct().collect()}
+    assert got == {"sb", "int_anon", "sb_anon"}
+    assert scores.filter("encoding = 'sb_anon' AND metric = 'accuracy'").count() == 2
