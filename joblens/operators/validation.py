@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from joblens import config
-from joblens.functions import features as fx
 
 
 def schema_matches(df: DataFrame, ddl: str = config.RELEASE_SCHEMA_DDL) -> bool:
