@@ -146,3 +146,14 @@ def test_baselines_with_anonymous_embeddings(spark):
     got = {r.encoding for r in scores.select("encoding").distinct().collect()}
     assert got == {"sb", "int_anon", "sb_anon"}
     assert scores.filter("encoding = 'sb_anon' AND metric = 'accuracy'").count() == 2
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_mae_recomputed_from_vote_pairs(spark, tables):
+    folder = data_dir(tables)
+    pairs = [r for r in jobs.knn_predict(spark, folder).collect() if r.task in ("avgpcon", "duration")]
+    got = {r.task: (r.mae, r.n) for r in jobs.mean_absolute_error(spark, folder).collect()}
+    for task in ("avgpcon", "duration"):
+        diffs = [abs(float(r.target) - float(r.prediction)) for r in pairs if r.task == task]
+        assert got[task][1] == len(diffs)
+        assert got[task][0] == pytest.approx(sum(diffs) / len(diffs))
