@@ -11,8 +11,13 @@ Steps, each a Spark stage or job:
    distinct values that no two values of a column share a label (the run
    aborts otherwise);
 3. find the exact train/test threshold and label every row;
-4. encode each distinct text once on the workers and join the vectors back;
-5. write the 46 published columns in arrival order as Zstd Parquet.
+4. encode each distinct text once on the workers;
+5. write the 46 published columns in arrival order as Zstd Parquet. When the
+   counted vector lookup is small enough to broadcast, rows are range-
+   partitioned by arrival *before* the vectors are attached by a broadcast
+   join (which keeps the partitioning), so the ~1.5 KB vectors never pass
+   through the shuffle; otherwise vectors are joined first and the rows
+   range-partitioned afterwards.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from joblens import config
 from joblens.functions import features as fx
 from joblens.operators import cleaning, embeddings, pseudonyms, splits
 from joblens.session import work_path
-from joblens.sources.monthly import write_sorted
+from joblens.sources.monthly import arrival_ordered, write_ordered
 
 
 def derive_features(clean: DataFrame) -> DataFrame:
@@ -51,7 +56,8 @@ def stage(raw: DataFrame) -> DataFrame:
 
 def publish(raw: DataFrame, output_path: str, salt: str,
             encoder_factory: Callable[[], embeddings.Encoder], ratio: float = 0.8,
-            dim: int = config.EMBED_DIM, row_group_rows: int = config.ROW_GROUP_ROWS) -> str:
+            dim: int = config.EMBED_DIM, row_group_rows: int = config.ROW_GROUP_ROWS,
+            max_broadcast_bytes: int = 256 * 1024 * 1024) -> str:
     """Run the whole publish job on raw text rows; returns ``output_path``."""
     staged = stage(raw)
     report = pseudonyms.collision_report(pseudonyms.hmac_map(staged, salt))
@@ -60,6 +66,14 @@ def publish(raw: DataFrame, output_path: str, salt: str,
     labelled = splits.label_split(pseudonyms.hmac_pseudonymize(staged, salt), threshold)
     lookup = embeddings.materialize(
         embeddings.encode_texts(embeddings.distinct_texts(staged), encoder_factory, dim))
-    joined = embeddings.attach_embeddings(labelled, lookup)
-    write_sorted(joined.select(*config.RELEASE_COLUMNS), output_path, row_group_rows=row_group_rows)
+    n_texts = lookup.count()
+    lookup_bytes = n_texts * (dim * 4 + 256)
+    columns = [c for c in config.RELEASE_COLUMNS if c != "embedding"]
+    if lookup_bytes <= max_broadcast_bytes:
+        ranged = arrival_ordered(labelled.select(*columns, "embed_text"))
+        joined = embeddings.attach_embeddings(ranged, F.broadcast(lookup))
+    else:
+        joined = arrival_ordered(embeddings.attach_embeddings(labelled, lookup))
+    write_ordered(joined.select(*config.RELEASE_COLUMNS, "__tie"), output_path,
+                  row_group_rows=row_group_rows)
     return output_path

@@ -44,26 +44,34 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_sorted(df: DataFrame, path: str, col: str = "adt",
-                 row_group_rows: int = config.ROW_GROUP_ROWS, num_files: int | None = None,
-                 mode: str = "errorifexists") -> None:
-    """Write ``df`` in ascending ``col`` order as Zstd Parquet with bounded row groups.
-
-    Rows are range-partitioned on ``col`` (with a row hash as tie-breaker, so a
-    value shared by many rows spreads over several files) and sorted within
-    each partition, so part files are ordered and their ``col`` ranges do not
-    overlap except at shared boundary values. Row groups hold at most
-    ``row_group_rows`` rows; Parquet's min, max and null-count statistics are
-    written for every column chunk.
-    """
-    n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def arrival_ordered(df: DataFrame, col: str = "adt", num_partitions: int | None = None) -> DataFrame:
+    """Range-partition on ``col`` (a row hash breaks ties, so a value shared by
+    many rows spreads over several partitions) without sorting yet."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tie = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != "embedding"])
-    ordered = (df.withColumn("__tie", tie)
-               .repartitionByRange(n, F.col(col).asc_nulls_last(), F.col("__tie"))
-               .sortWithinPartitions(F.col(col).asc_nulls_last(), F.col("__tie"))
-               .drop("__tie"))
+    return (df.withColumn("__tie", tie)
+            .repartitionByRange(n, F.col(col).asc_nulls_last(), F.col("__tie")))
+
+
+def write_ordered(ranged: DataFrame, path: str, col: str = "adt",
+                  row_group_rows: int = config.ROW_GROUP_ROWS, mode: str = "errorifexists") -> None:
+    """Sort each range partition on ``col`` and write Zstd Parquet with bounded row groups."""
+    ordered = ranged.sortWithinPartitions(F.col(col).asc_nulls_last(), F.col("__tie")).drop("__tie")
     (ordered.write.mode(mode)
      .option("compression", "zstd")
      .option("parquet.block.row.count.limit", str(row_group_rows))
      .option("parquet.statistics.truncate.length", "2147483647")
      .parquet(path))
+
+
+def write_sorted(df: DataFrame, path: str, col: str = "adt",
+                 row_group_rows: int = config.ROW_GROUP_ROWS, num_files: int | None = None,
+                 mode: str = "errorifexists") -> None:
+    """Write ``df`` in ascending ``col`` order as Zstd Parquet with bounded row groups.
+
+    Rows are range-partitioned on ``col`` and sorted within each partition, so
+    part files are ordered and their ``col`` ranges meet at most at a shared
+    boundary value. Row groups hold at most ``row_group_rows`` rows; Parquet's
+    min, max and null-count statistics are written for every column chunk.
+    """
+    write_ordered(arrival_ordered(df, col, num_files), path, col, row_group_rows, mode)
