@@ -95,6 +95,29 @@ def typed_columns(columns: list[str] = config.CLEAN_COLUMNS) -> list[Column]:
     return out
 
 
+def flag_rows(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every raw row typed, with ``reason``: the first cleaning rule it breaks, or null.
+
+    Each field is parsed once, in the projection. A strict field that does not
+    parse comes out null, so the rules are read off the typed values: ``dates``
+    (a checked datetime missing, empty or the 1970 placeholder), ``float``,
+    ``integer``. ``keep`` names extra raw columns to carry along.
+    """
+    keep = list(keep or [])
+    df = resolve_aliases(raw)
+    df = require_columns(df, config.REQUIRED_COLUMNS + keep)
+    typed = df.select(*typed_columns(), *[F.col(c) for c in keep], dates_ok().alias("__dates"))
+    float_bad = F.lit(False)
+    for c in config.FLOAT_COLUMNS:
+        float_bad = float_bad | F.col(c).isNull()
+    int_bad = F.lit(False)
+    for c in config.INT_COLUMNS:
+        int_bad = int_bad | F.col(c).isNull()
+    reason = (F.when(~F.col("__dates"), F.lit("dates")).when(float_bad, F.lit("float"))
+              .when(int_bad, F.lit("integer")))
+    return typed.withColumn("reason", reason).drop("__dates")
+
+
 def clean_job_log(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed job rows from raw text rows: resolve aliases, check, filter, cast.
 

@@ -46,20 +46,37 @@ def derive_features(clean: DataFrame) -> DataFrame:
     return out.withColumn("opint", fx.opint()).withColumn("pclass", fx.pclass())
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """Cleaned, derived rows staged as Parquet, so the raw dump is parsed once."""
+def stage(raw: DataFrame, rejects_path: str | None = None) -> DataFrame:
+    """Cleaned, derived rows staged as Parquet, so the raw dump is parsed once.
+
+    All rows are typed and flagged in one pass and written partitioned by
+    ``rejected``; the kept rows are read back by partition pruning. With
+    ``rejects_path``, the rejected rows (source file, job id and first broken
+    rule) are copied there from their own partition, without touching the dump
+    again.
+    """
     spark = raw.sparkSession
     path = work_path(spark, "staged")
-    derive_features(cleaning.clean_job_log(raw)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    source = [c for c in ("source_file", "file_name") if c in raw.columns][:1]
+    flagged = cleaning.flag_rows(raw, keep=source)
+    (derive_features(flagged).withColumn("rejected", F.col("reason").isNotNull())
+     .write.mode("errorifexists").partitionBy("rejected").parquet(path))
+    staged = spark.read.parquet(path)
+    if rejects_path is not None:
+        (staged.filter(F.col("rejected")).select(*[F.col(c).alias("source_file") for c in source], "jid", "reason")
+         .write.mode("errorifexists").parquet(rejects_path))
+    return staged.filter(~F.col("rejected")).drop("rejected", "reason", *source)
 
 
 def publish(raw: DataFrame, output_path: str, salt: str,
             encoder_factory: Callable[[], embeddings.Encoder], ratio: float = 0.8,
             dim: int = config.EMBED_DIM, row_group_rows: int = config.ROW_GROUP_ROWS,
-            max_broadcast_bytes: int = 256 * 1024 * 1024) -> str:
-    """Run the whole publish job on raw text rows; returns ``output_path``."""
-    staged = stage(raw)
+            max_broadcast_bytes: int = 256 * 1024 * 1024, rejects_path: str | None = None) -> str:
+    """Run the whole publish job on raw text rows; returns ``output_path``.
+
+    ``rejects_path`` also keeps the rows cleaning drops, with their first broken rule.
+    """
+    staged = stage(raw, rejects_path)
     report = pseudonyms.collision_report(pseudonyms.hmac_map(staged, salt))
     pseudonyms.assert_collision_free(report)
     threshold = splits.split_threshold(staged.select("adt"), ratio).collect()[0].threshold

@@ -77,3 +77,16 @@ def test_distinct_texts_match_sql(spark, tables):
     folder = data_dir(tables)
     assert_same_rows(spark_rows(embedding.distinct_texts(spark, folder)),
                      duck_rows(duck(folder), reference_sql("distinct_texts")))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_flagged_rows_split_into_clean_and_rejects(spark, tables):
+    from joblens.operators import cleaning as ops
+
+    folder = data_dir(tables)
+    raw = spark.read.parquet(f"{folder}/job_dump.parquet")
+    flagged = ops.flag_rows(raw, keep=["source_file"])
+    kept = flagged.filter("reason IS NULL").drop("reason", "source_file")
+    assert_same_rows(spark_rows(kept), spark_rows(ops.clean_job_log(raw)))
+    rejects = flagged.filter("reason IS NOT NULL").select("source_file", "jid", "reason")
+    assert_same_rows(spark_rows(rejects), duck_rows(duck(folder), reference_sql("cleaning_rejects")))
