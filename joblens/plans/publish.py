@@ -50,7 +50,8 @@ def stage(raw: DataFrame, rejects_path: str | None = None) -> DataFrame:
     """Cleaned, derived rows staged as Parquet, so the raw dump is parsed once.
 
     All rows are typed and flagged in one pass and written partitioned by
-    ``rejected``; the kept rows are read back by partition pruning. With
+    ``status`` (``kept`` or ``rejected``); the kept rows are read back by
+    partition pruning. With
     ``rejects_path``, the rejected rows (source file, job id and first broken
     rule) are copied there from their own partition, without touching the dump
     again.
@@ -59,13 +60,15 @@ def stage(raw: DataFrame, rejects_path: str | None = None) -> DataFrame:
     path = work_path(spark, "staged")
     source = [c for c in ("source_file", "file_name") if c in raw.columns][:1]
     flagged = cleaning.flag_rows(raw, keep=source)
-    (derive_features(flagged).withColumn("rejected", F.col("reason").isNotNull())
-     .write.mode("errorifexists").partitionBy("rejected").parquet(path))
+    status = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+    (derive_features(flagged).withColumn("status", status)
+     .write.mode("errorifexists").partitionBy("status").parquet(path))
     staged = spark.read.parquet(path)
     if rejects_path is not None:
-        (staged.filter(F.col("rejected")).select(*[F.col(c).alias("source_file") for c in source], "jid", "reason")
+        (staged.filter(F.col("status") == "rejected")
+         .select(*[F.col(c).alias("source_file") for c in source], "jid", "reason")
          .write.mode("errorifexists").parquet(rejects_path))
-    return staged.filter(~F.col("rejected")).drop("rejected", "reason", *source)
+    return staged.filter(F.col("status") == "kept").drop("status", "reason", *source)
 
 
 def publish(raw: DataFrame, output_path: str, salt: str,
