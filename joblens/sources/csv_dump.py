@@ -108,7 +108,12 @@ def read_csv_dump(spark: SparkSession, path: str, drop_long_records: bool = Fals
             F.col(_CORRUPT),
         )
         if drop_long_records:
-            fields = fields.filter(F.col(_CORRUPT).isNull() | (field_count(F.col(_CORRUPT)) <= width))
+            # Spark refuses a CSV query that reads only the corrupt-record
+            # column (as a bare count() would); the always-true test on the
+            # first field keeps a data column, and so the record parse, in it.
+            parsed = F.coalesce(F.length(F.col("_f")[0]), F.lit(0)) >= 0
+            fields = fields.filter(parsed & (F.col(_CORRUPT).isNull()
+                                             | (field_count(F.col(_CORRUPT)) <= width)))
         pos = _positions(list(header), required, aliases)
         frames.append(fields.select(
             "file_name", *[F.col("_f")[pos[name]].alias(name) for name in required]))

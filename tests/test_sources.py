@@ -184,3 +184,11 @@ def test_float_columns_become_their_shortest_text(spark):
     df = spark.createDataFrame([(0.1, 3)], "f float, n bigint")
     row = as_text(df).collect()[0]
     assert row.f == "0.1" and row.n == "3"
+
+
+@pytest.mark.parametrize("drop_long", [False, True])
+def test_csv_counts_agree_with_full_reads(spark, drop_long):
+    folder = build_csv_files(data_dir("odd"))
+    df = read_csv_dump(spark, folder, drop_long_records=drop_long)
+    n = len(python_read(folder, drop_long))
+    assert df.count() == n and df.select("jid").count() == n and len(df.collect()) == n
