@@ -45,7 +45,8 @@ def validate_release(df: DataFrame, dim: int = config.EMBED_DIM) -> DataFrame:
         F.count_if((F.col("split") == "test") & (F.col("adt") <= max_train)).alias("split_order"),
     )
     triple = ["usr", "jnam", "jobenv_req"]
-    per_vector = df.groupBy(*triple, "embedding").agg(F.count(F.lit(1)).alias("n"))
+    vector_key = [F.xxhash64("embedding").alias("_vh"), F.hash("embedding").alias("_vh2")]
+    per_vector = df.groupBy(*triple, *vector_key).agg(F.count(F.lit(1)).alias("n"))
     per_triple = per_vector.groupBy(*triple).agg(F.count(F.lit(1)).alias("vectors"), F.sum("n").alias("rows"))
     same_text = per_triple.agg(
         F.coalesce(F.sum(F.when(F.col("vectors") > 1, F.col("rows"))), F.lit(0)).alias("same_text"))
