@@ -13,8 +13,10 @@ heavily (equal texts have equal embeddings), so the search runs over
    of all rows is cut down map-side;
 2. distinct test and training vectors are hashed into blocks of bounded size;
    every (test block, training block) pair forms one group and a NumPy kernel
-   computes exact distances inside the task and emits only each test vector's
-   ``k`` best candidates per task, never all pairs;
+   computes exact distances inside the task, a chunk of test vectors at a time
+   (so memory does not grow with the block), and emits only each test
+   vector's ``k`` best candidates per task, never all pairs. Larger blocks mean
+   fewer copies of each vector in the shuffle;
 3. candidates from all training blocks are merged with a rank-limited window
    per (test vector, task), whose partitions hold at most ``k`` rows per
    training block;
@@ -102,12 +104,8 @@ def _block_kernel(k: int, task_names: list[str]):
         tvec = np.stack(test["vec"].to_numpy()).astype(np.float64)
         uvec = np.stack(vectors["vec"].to_numpy()).astype(np.float64)
         index = {v: i for i, v in enumerate(vectors["vec_id"].to_numpy())}
-        dist = np.empty((len(tvec), len(uvec)))
-        step = max(1, int(4_000_000 // max(1, uvec.size)))
-        for s in range(0, len(tvec), step):
-            diff = tvec[s:s + step, None, :] - uvec[None, :, :]
-            dist[s:s + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        out = []
+        test_ids = test["vec_id"].to_numpy()
+        per_task = []
         for task in task_names:
             cand = cands_all[cands_all["task"] == task]
             if cand.empty:
@@ -115,21 +113,31 @@ def _block_kernel(k: int, task_names: list[str]):
             order = np.lexsort((cand["tie"].to_numpy(), cand["jid"].to_numpy().astype(str)))
             cand = cand.iloc[order]
             cols = np.array([index[v] for v in cand["vec_id"].to_numpy()])
-            d = dist[:, cols]
-            rank = np.broadcast_to(np.arange(len(cand)), d.shape)
-            take = min(k, len(cand))
-            best = np.lexsort((rank, d), axis=1)[:, :take]
-            rows = np.repeat(np.arange(len(tvec)), take)
-            picks = best.reshape(-1)
-            out.append(pd.DataFrame({
-                "test_id": test["vec_id"].to_numpy()[rows],
-                "task": task,
-                "jid": cand["jid"].to_numpy()[picks],
-                "tie": cand["tie"].to_numpy()[picks],
-                "dist": d[rows, picks],
-                "target": cand["target"].to_numpy()[picks],
-                "target_num": cand["target_num"].to_numpy()[picks],
-            }))
+            per_task.append((task, cand, cols))
+        # Test vectors are processed in chunks so that memory stays bounded by
+        # the chunk's differences and distances, whatever the block sizes.
+        step = max(1, int(16_000_000 // max(1, uvec.size)))
+        out = []
+        for s in range(0, len(tvec), step):
+            diff = tvec[s:s + step, None, :] - uvec[None, :, :]
+            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            ids = test_ids[s:s + step]
+            for task, cand, cols in per_task:
+                d = dist[:, cols]
+                rank = np.broadcast_to(np.arange(len(cand)), d.shape)
+                take = min(k, len(cand))
+                best = np.lexsort((rank, d), axis=1)[:, :take]
+                rows = np.repeat(np.arange(len(ids)), take)
+                picks = best.reshape(-1)
+                out.append(pd.DataFrame({
+                    "test_id": ids[rows],
+                    "task": task,
+                    "jid": cand["jid"].to_numpy()[picks],
+                    "tie": cand["tie"].to_numpy()[picks],
+                    "dist": d[rows, picks],
+                    "target": cand["target"].to_numpy()[picks],
+                    "target_num": cand["target_num"].to_numpy()[picks],
+                }))
         return pd.concat(out, ignore_index=True) if out else empty
 
     return run
@@ -184,7 +192,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
-               split: str = "split", block_size: int = 1024) -> DataFrame:
+               split: str = "split", block_size: int = 4096) -> DataFrame:
     """Neighbour lists ``(test_id, task, rank, jid, dist, target, target_num)``.
 
     ``rows`` holds ``jid``, the vector column, the split column (train/test)
@@ -291,7 +299,7 @@ def test_rows(rows: DataFrame, vec: str, tasks: list[Task], split: str = "split"
 
 
 def predict(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5, how: str = "vote",
-            split: str = "split", block_size: int = 1024, approximate: bool = False) -> DataFrame:
+            split: str = "split", block_size: int = 4096, approximate: bool = False) -> DataFrame:
     """``(task, jid, target, target_num, prediction)`` for every test row taking part in a task.
 
     ``approximate`` searches only vectors sharing a hash bucket
