@@ -101,3 +101,17 @@ def test_two_batches_equal_one_run(spark):
     both = ps.extend_sequential_map(first, dump.filter(F.col("source_file") >= cut))
     whole = ps.sequential_map(dump)
     assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
+def test_map_written_one_folder_per_feature(spark, scratch_dir):
+    import os
+
+    folder = data_dir("odd")
+    dump = spark.read.parquet(f"{folder}/job_dump.parquet")
+    m = ps.sequential_map(dump)
+    path = os.path.join(scratch_dir, "seq-map")
+    ps.write_map(m, path)
+    assert sorted(d for d in os.listdir(path) if d.startswith("feature=")) == [
+        "feature=jid", "feature=jnam", "feature=jobenv_req", "feature=usr"]
+    back = ps.read_map(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, m.collect()), key=repr)
