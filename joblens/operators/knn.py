@@ -200,6 +200,12 @@ def neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
     vector.
     """
     test_vecs, train_vecs, cands = _prepare(rows, vec, tasks, k, split)
+    return _exact_search(test_vecs, train_vecs, cands, tasks, k, block_size)
+
+
+def _exact_search(test_vecs: DataFrame, train_vecs: DataFrame, cands: DataFrame,
+                  tasks: list[Task], k: int, block_size: int) -> DataFrame:
+    """Blocked exact search of ``test_vecs`` against all training vectors."""
     n_train = train_vecs.count()
     n_test = test_vecs.count()
     tb = max(1, math.ceil(n_test / block_size))
@@ -232,7 +238,8 @@ def _signature_udf(dim: int, tables: int, bits: int, seed: int):
 
 def approx_neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
                       split: str = "split", tables: int = 4, bits: int | None = None, seed: int = 17,
-                      bucket_size: int = 1024, per_bucket: int = 64) -> DataFrame:
+                      bucket_size: int = 1024, per_bucket: int = 64,
+                      exact_fallback: bool = True) -> DataFrame:
     """Neighbour lists found among vectors sharing a random-hyperplane bucket.
 
     Each of ``tables`` hash tables gives every vector a ``bits``-bit code from
@@ -241,9 +248,12 @@ def approx_neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
     equal (table, code) buckets; a bucket with more than ``bucket_size``
     training vectors is split into chunks and its test vectors sent to every
     chunk, so no group grows with the data. Candidates from all tables are
-    merged, and the k best by (distance, jid) kept. Test vectors sharing no
-    bucket with any training vector get no neighbours. By default ``bits`` is
+    merged, and the k best by (distance, jid) kept. By default ``bits`` is
     chosen so that a bucket holds about ``per_bucket`` training vectors.
+
+    A test vector whose buckets yield fewer than k eligible candidates for a
+    task is searched exactly instead (``exact_fallback``), so every list is
+    complete; only the choice among found candidates is approximate.
     """
     test_vecs, train_vecs, cands = _prepare(rows, vec, tasks, k, split)
     dim = len(train_vecs.select("vec").first().vec)
@@ -266,7 +276,24 @@ def approx_neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
     train_side = train_keys.join(_train_rows(train_vecs, cands), "vec_id")
     found = test_side.unionByName(train_side).groupBy("tbl", "code", "chunk").applyInPandas(
         _block_kernel(k, [t.name for t in tasks]), schema=_FOUND)
-    return _best(found.dropDuplicates(["test_id", "task", "jid", "tie"]), k)
+    approx = _best(found.dropDuplicates(["test_id", "task", "jid", "tie"]), k).checkpoint(eager=True)
+    if not exact_fallback:
+        return approx
+    # Lists a bucket search left short (fewer than k, or fewer than the task's
+    # eligible rows) are replaced by an exact search of those test vectors.
+    eligible = cands.groupBy("task").agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("want"))
+    pairs = test_vecs.select("vec_id", F.explode(F.array(*[F.lit(t.name) for t in tasks])).alias("task"))
+    have = approx.groupBy("test_id", "task").agg(F.count(F.lit(1)).alias("have"))
+    short = (pairs.join(F.broadcast(eligible), "task")
+             .join(have, (pairs["vec_id"] == have["test_id"]) & (pairs["task"] == have["task"]), "left")
+             .filter(F.coalesce(F.col("have"), F.lit(0)) < F.col("want"))
+             .select(pairs["vec_id"]).distinct())
+    short_vecs = test_vecs.join(short, "vec_id", "left_semi").checkpoint(eager=True)
+    if short_vecs.isEmpty():
+        return approx
+    exact = _exact_search(short_vecs, train_vecs, cands, tasks, k, bucket_size)
+    kept = approx.join(short_vecs.select(F.col("vec_id").alias("test_id")), "test_id", "left_anti")
+    return kept.unionByName(exact)
 
 
 def vote(nbrs: DataFrame, tasks: list[Task]) -> DataFrame:
@@ -303,7 +330,8 @@ def predict(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5, how: str =
     """``(task, jid, target, target_num, prediction)`` for every test row taking part in a task.
 
     ``approximate`` searches only vectors sharing a hash bucket
-    (:func:`approx_neighbours`); rows left without neighbours get a null prediction.
+    (:func:`approx_neighbours`), falling back to the exact search for test
+    vectors whose buckets hold too few candidates.
     """
     nbrs = (approx_neighbours(rows, vec, tasks, k, split) if approximate
             else neighbours(rows, vec, tasks, k, split, block_size))

@@ -157,3 +157,15 @@ def test_mae_recomputed_from_vote_pairs(spark, tables):
         diffs = [abs(float(r.target) - float(r.prediction)) for r in pairs if r.task == task]
         assert got[task][1] == len(diffs)
         assert got[task][0] == pytest.approx(sum(diffs) / len(diffs))
+
+
+def test_approx_lists_are_complete(spark):
+    folder = data_dir("odd")
+    from joblens.plans import baselines
+
+    rows = baselines.baseline_rows(spark.read.parquet(f"{folder}/job_release.parquet"))
+    nbrs = knn.approx_neighbours(rows, "sb", baselines.TASKS, k=5, bits=12)
+    sizes = {(r.test_id, r.task): r["count"] for r in nbrs.groupBy("test_id", "task").count().collect()}
+    assert sizes and all(v == 5 for v in sizes.values())
+    preds = jobs.approx_knn_predict(spark, folder).collect()
+    assert all(r.prediction is not None for r in preds)
