@@ -114,27 +114,45 @@ def _block_kernel(k: int, task_names: list[str]):
             cand = cand.iloc[order]
             cols = np.array([index[v] for v in cand["vec_id"].to_numpy()])
             per_task.append((task, cand, cols))
-        # Test vectors are processed in chunks so that memory stays bounded by
-        # the chunk's differences and distances, whatever the block sizes.
-        step = max(1, int(16_000_000 // max(1, uvec.size)))
+        # Distances are screened with the expansion |t|^2 + |u|^2 - 2 t.u (one
+        # matrix product), whose rounding error is at most `slack`; every
+        # candidate within the k-th screened value plus twice that error is
+        # then measured exactly from the differences and ranked by (exact
+        # distance, jid). The refined set always contains the exact top k,
+        # ties included. Test vectors are taken a chunk at a time so memory
+        # stays bounded whatever the block sizes.
+        unorm = np.einsum("ij,ij->i", uvec, uvec)
+        scale = float(unorm.max()) if len(unorm) else 0.0
+        step = max(1, int(16_000_000 // max(1, len(uvec))))
         out = []
         for s in range(0, len(tvec), step):
-            diff = tvec[s:s + step, None, :] - uvec[None, :, :]
-            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            chunk = tvec[s:s + step]
+            tnorm = np.einsum("ij,ij->i", chunk, chunk)
+            approx = tnorm[:, None] + unorm[None, :] - 2.0 * (chunk @ uvec.T)
+            slack = 1e-9 * (tnorm[:, None] + scale)
             ids = test_ids[s:s + step]
             for task, cand, cols in per_task:
-                d = dist[:, cols]
-                rank = np.broadcast_to(np.arange(len(cand)), d.shape)
                 take = min(k, len(cand))
-                best = np.lexsort((rank, d), axis=1)[:, :take]
-                rows = np.repeat(np.arange(len(ids)), take)
-                picks = best.reshape(-1)
+                screened = approx[:, cols]
+                kth = np.partition(screened, take - 1, axis=1)[:, take - 1:take]
+                near = screened <= kth + 2 * slack
+                rows_out, picks_out, dist_out = [], [], []
+                for i in range(len(chunk)):
+                    sel = np.flatnonzero(near[i])
+                    diff = uvec[cols[sel]] - chunk[i]
+                    exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+                    order = np.lexsort((sel, exact))[:take]
+                    rows_out.append(np.full(len(order), i))
+                    picks_out.append(sel[order])
+                    dist_out.append(exact[order])
+                rows = np.concatenate(rows_out)
+                picks = np.concatenate(picks_out)
                 out.append(pd.DataFrame({
                     "test_id": ids[rows],
                     "task": task,
                     "jid": cand["jid"].to_numpy()[picks],
                     "tie": cand["tie"].to_numpy()[picks],
-                    "dist": d[rows, picks],
+                    "dist": np.concatenate(dist_out),
                     "target": cand["target"].to_numpy()[picks],
                     "target_num": cand["target_num"].to_numpy()[picks],
                 }))
