@@ -34,7 +34,7 @@ def legacy_monthly_build(spark: SparkSession, csv_folder: str, output_path: str,
     else:
         labels = pseudonyms.extend_sequential_map(prior_map, raw)
     labels = labels.checkpoint(eager=True)
-    pseudonyms.write_map(labels, map_path, mode="overwrite")
+    pseudonyms.write_map(labels, map_path)
     anon = _apply_with_nulls(raw, labels)
     derived = derive_features(cleaning.clean_job_log(anon, keep=["source_file"]))
     embedded = embeddings.embed(derived, encoder_factory)
