@@ -14,17 +14,30 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+DATETIME_TEXT = "yyyy-MM-dd HH:mm:ss"
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Cast every column to text, so Parquet and CSV dumps are cleaned alike.
 
-    Columns that are already strings are left as they are (no-op projection).
+    Strings are left as they are. Floats become their shortest decimal text
+    (0.1f reads as ``0.1``). Timestamps become zero-padded ``YYYY-MM-DD
+    hh:mm:ss`` text; instants are rendered in UTC whatever the session's time
+    zone, so the same dump gives the same text everywhere.
     """
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     cols = []
     for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
-            cols.append(F.col(field.name))
+            cols.append(c)
+        elif isinstance(field.dataType, T.TimestampNTZType):
+            cols.append(F.date_format(c, DATETIME_TEXT).alias(field.name))
+        elif isinstance(field.dataType, T.TimestampType):
+            utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), c.cast("timestamp_ntz"))
+            cols.append(F.date_format(utc, DATETIME_TEXT).alias(field.name))
         else:
-            cols.append(F.col(field.name).cast("string").alias(field.name))
+            cols.append(c.cast("string").alias(field.name))
     return df.select(*cols)
 
 

@@ -192,3 +192,20 @@ def test_csv_counts_agree_with_full_reads(spark, drop_long):
     df = read_csv_dump(spark, folder, drop_long_records=drop_long)
     n = len(python_read(folder, drop_long))
     assert df.count() == n and df.select("jid").count() == n and len(df.collect()) == n
+
+
+def test_timestamps_become_utc_text(spark):
+    import datetime
+
+    from joblens.sources.tables import as_text
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        instant = datetime.datetime(2021, 3, 1, 0, 0, 5, tzinfo=datetime.timezone.utc)
+        df = spark.createDataFrame([(instant, datetime.datetime(2021, 3, 1, 9, 0, 0))],
+                                   "t timestamp, n timestamp_ntz")
+        row = as_text(df).collect()[0]
+        assert row.t == "2021-03-01 00:00:05" and row.n == "2021-03-01 09:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
