@@ -4,7 +4,7 @@ Commands:
 
 * ``publish INPUT OUTPUT --model-dir DIR [--ratio 0.8] [--format csv|parquet]``:
   clean, pseudonymize, split, embed and write the published job table. The
-  salt is read from the session setting ``spark.joblens.salt`` (pass it with
+  salt is read from the session setting ``spark.joblens.secret.salt`` (pass it with
   ``--conf`` from a secret store); it is never printed.
 * ``report RELEASE OUTPUT``: every workload report, written in one job.
 * ``baselines RELEASE OUTPUT``: nearest-neighbour baseline scores.

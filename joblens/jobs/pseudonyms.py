@@ -1,7 +1,9 @@
 """Pseudonymization jobs over the raw dump and a stored map.
 
 Keyed-hash jobs take the salt as an argument or from the session setting
-``spark.joblens.salt``; it is never logged and never a default of the library.
+``spark.joblens.secret.salt``; it is never logged and never a default of the library.
+The setting's name contains ``secret`` so that Spark's default
+``spark.redaction.regex`` hides its value in the environment page and event logs.
 """
 
 from __future__ import annotations
@@ -12,11 +14,11 @@ from joblens.operators import pseudonyms as ps
 from joblens.session import work_path
 from joblens.sources.tables import load_table
 
-SALT_CONF = "spark.joblens.salt"
+SALT_CONF = "spark.joblens.secret.salt"
 
 
 def session_salt(spark: SparkSession, salt: str | None = None) -> str:
-    """The salt given, else the session's ``spark.joblens.salt``; fails when neither is set."""
+    """The salt given, else the session's ``spark.joblens.secret.salt``; fails when neither is set."""
     salt = salt if salt is not None else spark.conf.get(SALT_CONF, None)
     if not salt:
         raise ValueError(f"a non-empty salt is required (argument or {SALT_CONF})")
