@@ -1,6 +1,6 @@
 -- Rows and exact distinct identifiers and texts per month, plus an overall row (ym null).
 WITH t AS (
-  SELECT replace(substr(adt, 3, 5), '-', '_') AS ym, jid, usr, jnam, jobenv_req,
+  SELECT regexp_replace(substr(adt, 3, 5), '-', '_') AS ym, jid, usr, jnam, jobenv_req,
          concat_ws(',', nullif(usr, ''), nullif(jnam, ''), nullif(jobenv_req, '')) AS txt
   FROM job_release
 )

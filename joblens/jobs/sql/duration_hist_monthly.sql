@@ -1,6 +1,6 @@
 -- Per month, a 50-bin equal-width histogram of whole-minute durations.
 WITH v AS (
-  SELECT replace(substr(adt, 3, 5), '-', '_') AS ym, CAST(trunc(duration / 60) AS BIGINT) AS d FROM job_release WHERE duration IS NOT NULL
+  SELECT regexp_replace(substr(adt, 3, 5), '-', '_') AS ym, CAST(trunc(duration / 60) AS BIGINT) AS d FROM job_release WHERE duration IS NOT NULL
 ), r AS (
   SELECT ym, CASE WHEN min(d) = max(d) THEN CAST(min(d) AS DOUBLE) - 0.5 ELSE CAST(min(d) AS DOUBLE) END AS lo,
              CASE WHEN min(d) = max(d) THEN CAST(max(d) AS DOUBLE) + 0.5 ELSE CAST(max(d) AS DOUBLE) END AS hi

@@ -1,6 +1,6 @@
 -- Per month, the nine most frequent exit codes and an Others row.
 WITH c AS (
-  SELECT replace(substr(adt, 3, 5), '-', '_') AS ym, ec, count(*) AS n FROM job_release WHERE ec IS NOT NULL GROUP BY 1, 2
+  SELECT regexp_replace(substr(adt, 3, 5), '-', '_') AS ym, ec, count(*) AS n FROM job_release WHERE ec IS NOT NULL GROUP BY 1, 2
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY ym ORDER BY n DESC, ec ASC) AS rk FROM c
 )
