@@ -138,8 +138,19 @@ def _block_kernel(k: int, task_names: list[str]):
                 screened = approx[:, cols]
                 kth = np.partition(screened, take - 1, axis=1)[:, take - 1:take]
                 near = screened <= kth + 2 * slack
+                count = near.sum(axis=1)
                 rows_out, picks_out, dist_out = [], [], []
-                for i in range(len(chunk)):
+                plain = np.flatnonzero(count == take)
+                if len(plain):
+                    # Rows with exactly k candidates in the margin: refine all at once.
+                    sel = np.argsort(~near[plain], axis=1, kind="stable")[:, :take]
+                    diff = uvec[cols[sel]] - chunk[plain][:, None, :]
+                    exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+                    order = np.lexsort((sel, exact), axis=1)
+                    rows_out.append(np.repeat(plain, take))
+                    picks_out.append(np.take_along_axis(sel, order, 1).reshape(-1))
+                    dist_out.append(np.take_along_axis(exact, order, 1).reshape(-1))
+                for i in np.flatnonzero(count > take):
                     sel = np.flatnonzero(near[i])
                     diff = uvec[cols[sel]] - chunk[i]
                     exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
