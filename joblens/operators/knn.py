@@ -61,10 +61,15 @@ def _vector(rows: DataFrame, vec: str) -> Column:
     return F.col(vec) if kind == "array<float>" else F.col(vec).cast("array<double>")
 
 
-def _check_ids(vectors: DataFrame) -> None:
-    """Vector ids are 64-bit hashes; fail instead of silently merging two vectors."""
-    row = vectors.agg(F.count_distinct("vec").alias("v"), F.count_distinct("vec_id").alias("i")).collect()[0]
-    if row.v != row.i:
+def _check_ids(base: DataFrame) -> None:
+    """Vector ids are 64-bit hashes: fail rather than silently merge two vectors.
+
+    Each id must carry one vector; a second, independent 32-bit hash stands in
+    for the vector, so the check shuffles (id, hash) pairs, reduced map-side,
+    instead of 384-float arrays.
+    """
+    pairs = base.select("vec_id", F.hash("vec").alias("_h")).distinct()
+    if not pairs.groupBy("vec_id").count().filter(F.col("count") > 1).isEmpty():
         raise ValueError("vector hash collision; cannot identify distinct vectors")
 
 
@@ -192,7 +197,7 @@ def _prepare(rows: DataFrame, vec: str, tasks: list[Task], k: int, split: str):
     test_vecs = test_vecs.checkpoint(eager=True)
     train_vecs = train_vecs.join(cands.select("vec_id").distinct(), on="vec_id", how="left_semi")
     train_vecs = train_vecs.checkpoint(eager=True)
-    _check_ids(test_vecs.unionByName(train_vecs).dropDuplicates(["vec_id"]))
+    _check_ids(base)
     return test_vecs, train_vecs, cands
 
 

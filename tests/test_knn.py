@@ -169,3 +169,10 @@ def test_approx_lists_are_complete(spark):
     assert sizes and all(v == 5 for v in sizes.values())
     preds = jobs.approx_knn_predict(spark, folder).collect()
     assert all(r.prediction is not None for r in preds)
+
+
+def test_vector_id_collisions_are_refused(spark):
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 3.0]), (2, [5.0, 5.0])], "vec_id bigint, vec array<double>")
+    with pytest.raises(ValueError, match="collision"):
+        knn._check_ids(df)
+    knn._check_ids(df.filter("vec_id = 2"))
