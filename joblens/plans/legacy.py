@@ -4,7 +4,9 @@ Monthly CSV dumps are read by header name (records with too many fields are
 skipped), identifiers are pseudonymized with sequential labels in order of
 first appearance *before* cleaning (continuing a stored map when given), then
 rows are cleaned, features derived, the pseudonymized text embedded, and the
-table written one Parquet folder per month beside the updated maps.
+table written one Parquet folder per month beside the updated maps. The legacy
+tables carry no train/test split (its ``split`` column is null); the baselines
+label them by month holdout instead.
 """
 
 from __future__ import annotations
