@@ -46,20 +46,29 @@ def _locate(counts: DataFrame, rank: int) -> tuple[str, int, int]:
     return row.key, int(row.cum - row.cnt), int(row.cnt)
 
 
-def kth_smallest(df: DataFrame, col: str, k: int, levels=PREFIX_LEVELS) -> str | None:
-    """Exact k-th smallest non-null value of a text column (1-based, repeats counted)."""
+def kth_smallest(df: DataFrame, col: str, k: int, levels=PREFIX_LEVELS,
+                 direct_limit: int = 100_000) -> str | None:
+    """Exact k-th smallest non-null value of a text column (1-based, repeats counted).
+
+    Once the prefix holding rank k has at most ``direct_limit`` rows, its full
+    values are ranked directly and the finer prefix levels are skipped.
+    """
     values = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
     before, scope = 0, values
-    for length in (*levels, None):
+    pending = [*levels, None]
+    while pending:
+        length = pending.pop(0)
         key = F.col("v") if length is None else F.substring("v", 1, length)
         counts = scope.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("cnt"))
-        prefix, skipped, _ = _locate(counts, k - before)
+        prefix, skipped, size = _locate(counts, k - before)
         if prefix is None:
             return None
         if length is None:
             return prefix
         before += skipped
         scope = values.filter(F.col("v").startswith(prefix) & (F.substring("v", 1, length) == prefix))
+        if size <= direct_limit:
+            pending = [None]
     return None
 
 

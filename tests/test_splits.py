@@ -31,6 +31,7 @@ def test_kth_smallest_brute_force(spark):
     ordered = sorted(values)
     for k in range(1, len(values) + 1):
         assert splits.kth_smallest(df, "adt", k) == ordered[k - 1], k
+        assert splits.kth_smallest(df, "adt", k, direct_limit=0) == ordered[k - 1], k
 
 
 def test_all_equal_and_empty(spark):
