@@ -73,8 +73,10 @@ def write_reports(tables: dict[str, DataFrame], path: str, mode: str = "errorife
 
     All reports are computed by a single Spark job (a union of the report
     plans over the cached projection) and land in ``<path>/report=<name>``.
+    Each report's own partitions write its files, so no report is funnelled
+    through one task.
     """
-    tidy(tables).repartition("report").write.mode(mode).partitionBy("report").parquet(path)
+    tidy(tables).write.mode(mode).partitionBy("report").parquet(path)
 
 
 def read_reports(spark, path: str) -> DataFrame:
