@@ -56,20 +56,28 @@ def filter_valid_dates(df: DataFrame, cols: list[str] = config.CHECKED_DATE_COLU
     return df.filter(dates_ok(cols))
 
 
+def _keep_parsed(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
+    """Replace columns by their parsed values and keep rows where none is null.
+
+    Values are parsed once in the projection; its ``spark_partition_id()``
+    column keeps Catalyst from copying the parse expressions into the filter.
+    """
+    typed = df.withColumns(parsed).withColumn("__part", F.spark_partition_id())
+    cond = F.col("__part") >= 0
+    for c in parsed:
+        cond = cond & F.col(c).isNotNull()
+    return typed.filter(cond).drop("__part")
+
+
 def cast_strict_float(df: DataFrame, cols: list[str] = config.FLOAT_COLUMNS) -> DataFrame:
     """Parse ``cols`` as doubles, dropping rows where any fails."""
-    return df.filter(floats_ok(cols)).withColumns({c: parse_double(c) for c in cols})
+    return _keep_parsed(df, {c: parse_double(c) for c in cols})
 
 
 def cast_strict_int(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Parse integer fields (float spellings accepted, truncated), dropping failures."""
     df = resolve_aliases(df)
-    cols = cols or config.INT_COLUMNS
-    parsed = df.withColumns({c: parse_long(c) for c in cols})
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return parsed.filter(cond)
+    return _keep_parsed(df, {c: parse_long(c) for c in cols or config.INT_COLUMNS})
 
 
 def cast_soft_float(df: DataFrame, cols: list[str] = config.SOFT_FLOAT_COLUMNS) -> DataFrame:
