@@ -60,3 +60,15 @@ def test_approx_threshold_within_bound(spark, tables):
     last = len(adts) - adts[::-1].index(row.threshold)
     assert row.k == splits.rank_k(len(adts), 0.8)
     assert first - 0.001 * len(adts) <= row.k <= last + 0.001 * len(adts)
+
+
+def test_approx_threshold_resolves_a_hot_minute(spark):
+    hot = [f"2021-05-05 10:30:{s % 60:02d}" for s in range(900)]
+    rest = [f"2021-05-0{d} 08:00:00" for d in range(1, 5)] + [f"2021-06-01 0{h}:00:00" for h in range(10)]
+    df = spark.createDataFrame([(v,) for v in hot + rest], "adt string")
+    ordered = sorted(hot + rest)
+    row = splits.approx_split_threshold(df, 0.8, eps=0.001).collect()[0]
+    first = ordered.index(row.threshold) + 1
+    last = len(ordered) - ordered[::-1].index(row.threshold)
+    assert first - 0.001 * len(ordered) <= row.k <= last + 0.001 * len(ordered)
+    assert row.threshold.startswith("2021-05-05 10:30")
