@@ -37,7 +37,7 @@ def build_csv_files(tables_dir: str) -> str:
 
 
 def python_read(folder: str, drop_long: bool) -> list[tuple]:
-    """Brute-force reading of the contract with the csv module (None for unquoted empties)."""
+    """Brute-force reading of the dump CSV rules with the csv module (None for unquoted empties)."""
     out = []
     aliases = config.RAW_ALIASES
     for path in sorted(glob.glob(os.path.join(folder, "*.csv"))):
