@@ -139,18 +139,20 @@ def _stars(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray
     return root
 
 
-def _connect(rows: DataFrame, key: str, payload: str, compare) -> DataFrame:
-    """Edges ``a, b`` that connect the ``node`` s of each key as ``compare`` finds them.
+def _connect(lists: DataFrame, key: str, content: DataFrame, payload: str, compare) -> DataFrame:
+    """Edges ``a, b`` that connect the nodes of each key as ``compare`` finds them.
 
-    Keys with over ``BLOCK`` nodes are cut into blocks, and every two blocks meet
-    in a task of their own.
+    ``lists`` has a row per ``node`` and key, ``content`` the size and payload of
+    each node. Keys with over ``BLOCK`` nodes are cut into blocks, and every two
+    blocks meet in a task of their own.
     """
-    counts = fixed(rows.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1")
+    counts = fixed(lists.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1")
                    .select(key, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = (rows.join(counts, key).withColumn("own", own)
+    met = (lists.join(counts, key).withColumn("own", own)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select(F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "node", "size", payload))
+           .select(F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "node")
+           .join(content.select("node", "size", payload), "node"))
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _runs(batches):
@@ -186,7 +188,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
     """Shingles in many sampled texts, and the mean length of the other lists that a shingle is in."""
-    texts = docs.select(text_of().alias("text")).distinct().orderBy(F.xxhash64("text")).limit(SAMPLE)
+    share = max(docs.count(), 1)
+    texts = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) < SAMPLE).select(text_of().alias("text"))
+             .limit(2 * SAMPLE).distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,11 +230,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     every = written(rows.mapInArrow(sets, f"doc_id {kind}, node binary, size bigint, sketch binary, keys array<bigint>"), "sets")
     nodes = every.filter("size > 0").dropDuplicates(["node"])
-    keys = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").count().filter("count > 1").select("key")
-    listed = keys.join(shared, "key").join(every.select("node", "size", "sketch").dropDuplicates(["node"]), "node")
+    keys = written(nodes.select("node", F.explode("keys").alias("key")), "keys")
+    # Near copies share many keys; of keys with the same nodes one is enough.
+    shared = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
+                                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+              .filter("n > 1").groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key"))
     maybe = components(_connect(
-        fixed(listed), "key", "sketch",
+        fixed(keys.join(shared, "key").select("node", "key")), "key",
+        every.select("node", "size", "sketch").dropDuplicates(["node"]), "sketch",
         lambda g: _near(g.column("size").to_numpy(), g.column("sketch").to_pylist(), percent)))
 
     # Whole sets, only of the texts that may have a partner.
@@ -242,16 +249,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                found = [shingles(t.as_py(), words).tobytes() for t in part.column(3)]
+                found = [shingles(t.as_py(), words).tobytes() for t in part.column(2)]
                 node = pa.array([xxhash.xxh3_128_digest(s) for s in found], pa.binary())
                 same = pa.compute.equal(node, part.column(0))
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(found, pa.binary())],
-                                                 names=["node", "size", "component", "set"]).filter(same)
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(found, pa.binary())],
+                                                 names=["node", "size", "set"]).filter(same)
 
-    whole = (group.join(rows, group.doc_id.eqNullSafe(rows.doc_id)).select("node", "size", "component", "text")
-             .mapInArrow(hashed, "node binary, size bigint, component binary, set binary").dropDuplicates(["node"]))
+    whole = (group.join(rows, group.doc_id.eqNullSafe(rows.doc_id)).select("node", "size", "text")
+             .mapInArrow(hashed, "node binary, size bigint, set binary").dropDuplicates(["node"]))
     links = components(_connect(
-        written(whole, "candidates"), "component", "set",
+        group.select("node", "component"), "component", whole, "set",
         lambda g: _similar([np.frombuffer(s, np.uint64) for s in g.column("set").to_pylist()], percent)))
 
     placed = every.select("doc_id", "size", "node").join(links, "node", "left").withColumn(

@@ -161,6 +161,17 @@ def grade(docs: DataFrame, model: Model, keep: float = KEEP) -> DataFrame:
     return rows.mapInArrow(graded, f"doc_id {kind}, expected_grade double, p_good double, kept boolean")
 
 
+def only_good(docs: DataFrame, model: Model, keep: float = KEEP) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text has a chance of at least ``keep`` to be good."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.above(t.as_py() or "")[-1] >= keep for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def document_grades(spark, tables_dir: str) -> DataFrame:
     """Every document graded by a model of the rated ones."""
     docs = table(spark, tables_dir, "documents")

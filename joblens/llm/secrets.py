@@ -11,7 +11,7 @@ as a run of hexadecimal digits, searches every document.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from re import _constants as code
 from re import _parser as parser
@@ -54,6 +54,8 @@ RULES = BASE_RULES + MORE_RULES
 Query = bool | str | tuple
 # A part of a pattern with more spellings than this counts as unknown text.
 SPELLINGS = 64
+# Documents that share an index.
+SEGMENT = 1000
 
 
 def _all(queries: list[Query]) -> Query:
@@ -156,6 +158,23 @@ class Index:
         return set.intersection(*found) if query[0] == "and" else set().union(*found)
 
 
+def _finder(rules: tuple[Rule, ...]) -> Callable[[list[str]], list[list[tuple[int, str, int]]]]:
+    """A function that returns the start, kind and end of the secrets in each text of a segment."""
+    queries = [trigram_query(r.pattern, r.flags) for r in rules]
+    terms = set().union(*map(_terms, queries))
+
+    def find(texts: list[str]) -> list[list[tuple[int, str, int]]]:
+        index, found = Index(texts, terms), [[] for _ in texts]
+        for k, (rule, query) in enumerate(zip(rules, queries, strict=True)):
+            search = re.compile(rule.pattern, rule.flags)
+            for i in index.candidates(query):
+                found[i] += [(m.start(), k, m.end()) for m in search.finditer(texts[i])
+                             if m.end(rule.group) - m.start(rule.group) >= rule.least]
+        return [[(a, rules[k].kind, b) for a, k, b in sorted(x)] for x in found]
+
+    return find
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id``, ``text`` and ``found``: the secrets of every document.
 
@@ -164,22 +183,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     null texts. Repeated rows each give a row; other columns are ignored.
     """
     rows = docs.select("doc_id", text_of().alias("text"))
-    queries = [trigram_query(r.pattern, r.flags) for r in rules]
-    terms = set().union(*map(_terms, queries))
+    find = _finder(rules)
     found_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compiled = [re.compile(r.pattern, r.flags) for r in rules]
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                segment = batch.slice(at, 1000)
-                texts = segment.column(1).to_pylist()
-                index, found = Index(texts, terms), [[] for _ in texts]
-                for k, (rule, query, search) in enumerate(zip(rules, queries, compiled, strict=True)):
-                    for i in index.candidates(query):
-                        found[i] += [(m.start(), k, m.end()) for m in search.finditer(texts[i])
-                                     if m.end(rule.group) - m.start(rule.group) >= rule.least]
-                spans = [[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in sorted(x)] for x in found]
+            for at in range(0, batch.num_rows, SEGMENT):
+                segment = batch.slice(at, SEGMENT)
+                spans = [[{"kind": kind, "start": a, "end": b} for a, kind, b in x] for x in find(segment.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([*segment.columns, pa.array(spans, found_type)],
                                                  names=["doc_id", "text", "found"])
 
@@ -187,17 +198,33 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return rows.mapInArrow(scan, f"doc_id {kind}, text string, found array<struct<kind:string,start:bigint,end:bigint>>")
 
 
-def masked(text: str = "text", found: str = "found"):
-    """The text with every found span replaced by ``<kind>``; overlapping spans are masked as one."""
-    start = F.aggregate(
-        found, F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda acc, x: F.struct(
-            F.when(x["end"] <= acc["at"], acc["done"]).when(x["start"] < acc["at"], acc["done"]).otherwise(
-                F.concat(acc["done"], F.substring(F.col(text), (acc["at"] + 1).cast("int"), (x["start"] - acc["at"]).cast("int")),
-                         F.lit("<"), x["kind"], F.lit(">"))).alias("done"),
-            F.greatest(acc["at"], x["end"]).alias("at")),
-        lambda acc: F.concat(acc["done"], F.substring(F.col(text), (acc["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(found) == 0, F.col(text)).otherwise(start)
+def _masked(text: str, spans: list[tuple[int, str, int]]) -> str:
+    """The text with ``<kind>`` in place of each span; overlapping spans are one, named by the first."""
+    parts, at = [], 0
+    for start, kind, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def mask(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` with secrets masked in ``text``; ``n_chars``, if there, follows the new text."""
+    find, at = _finder(rules), docs.columns.index("text")
+
+    def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, SEGMENT):
+                segment = batch.slice(k, SEGMENT)
+                texts = segment.column(at).to_pylist()
+                found = find([t or "" for t in texts])
+                new = [t if t is None else _masked(t, spans) for t, spans in zip(texts, found, strict=True)]
+                yield segment.set_column(at, segment.schema.field(at), pa.array(new, segment.schema.field(at).type))
+
+    hidden = docs.mapInArrow(hide, docs.schema)
+    if "n_chars" not in docs.columns:
+        return hidden
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def _joined(found):
