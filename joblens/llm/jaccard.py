@@ -86,7 +86,7 @@ def join_keys(found: np.ndarray, percent: int, small: int, frequent: np.ndarray)
 
 def sketch(found: np.ndarray) -> bytes:
     """One bit for each residue of the hashes: the parity of how many have it."""
-    bits = max(512, 1 << (2 * len(found) - 1).bit_length()) if len(found) else 512
+    bits = max(512, 1 << (len(found) - 1).bit_length()) if len(found) else 512
     odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
