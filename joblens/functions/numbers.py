@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 # Plain decimal: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A plain decimal, or a signed inf/infinity/nan in any case.
 NUMBER_PATTERN = (
     r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])$"
+    r"|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])\z"
 )
 
 _TWO_63 = 9223372036854775808.0
@@ -49,10 +49,8 @@ def parse_long(c: Column | str) -> Column:
     """Integer of a strictly parsed number truncated toward zero.
 
     Null when the text does not parse, is infinite or NaN, or its truncation
-    does not fit 64 signed bits. Without an exponent, the digits before the
-    point are cast directly (exact, overflow gives null); with one, the text
-    goes through a 38-digit decimal, whose cast to a long truncates toward
-    zero and fails on overflow.
+    does not fit 64 signed bits. The digits before the point are cast directly;
+    an exponent first moves the point within the text, so no digit is rounded.
     """
     c = _col(c)
     whole = F.substring_index(c, ".", 1)
@@ -60,11 +58,24 @@ def parse_long(c: Column | str) -> Column:
     has_exponent = (F.instr(c, "e") > 0) | (F.instr(c, "E") > 0)
     return F.when(
         c.rlike(DECIMAL_PATTERN),
-        F.when(has_exponent, c.try_cast("decimal(38,18)").try_cast("bigint"))
-        .otherwise(whole.try_cast("bigint")),
+        F.when(has_exponent, _shifted(c).try_cast("bigint")).otherwise(whole.try_cast("bigint")),
     )
 
 
+def _shifted(c: Column) -> Column:
+    """The whole part of a decimal with an exponent, as text; null when it has over 19 digits."""
+    mantissa = F.regexp_replace(F.regexp_substr(c, F.lit("^[^eE]+")), "[+-]", "")
+    # Exponents beyond any text's length all act alike.
+    exponent = F.greatest(F.least(F.regexp_replace(c, "^[^eE]+[eE]", "").try_cast("double"), F.lit(1e8)), F.lit(-1e8)).cast("int")
+    before = F.length(F.substring_index(mantissa, ".", 1))
+    digits = F.regexp_replace(mantissa, r"\.", "")
+    significant = F.regexp_replace(digits, "^0+", "")
+    point = before + exponent - (F.length(digits) - F.length(significant))
+    shifted = F.rpad(significant, F.greatest(F.least(point, F.lit(19)), F.lit(0)), "0")
+    return F.when((significant == "") | (point <= 0), F.lit("0")).when(
+        point <= 19, F.concat(F.when(c.startswith("-"), F.lit("-")).otherwise(F.lit("")), shifted))
+
+
 def ieee_divide(a: Column | str, b: Column | str) -> Column:
     """``a / b`` with IEEE semantics: x/0 is a signed infinity, 0/0 is NaN.
 

@@ -190,8 +190,8 @@ def _prepare(rows: DataFrame, vec: str, tasks: list[Task], k: int, split: str):
     base = base.withColumn("vec_id", _vector_id(F.col("vec"))).withColumn(
         "tie", F.xxhash64(*[F.col(t.target).cast("string") for t in tasks], F.col("jid")))
     train = base.filter(F.col("split") == "train")
-    test_vecs = base.filter(F.col("split") == "test").select("vec_id", "vec").dropDuplicates(["vec_id"])
-    train_vecs = train.select("vec_id", "vec").dropDuplicates(["vec_id"])
+    test_vecs = base.filter(F.col("split") == "test").select("vec_id", "vec").distinct()
+    train_vecs = train.select("vec_id", "vec").distinct()
     checkpoint_dir(spark)
     cands = _candidates(train, tasks, k).checkpoint(eager=True)
     test_vecs = test_vecs.checkpoint(eager=True)

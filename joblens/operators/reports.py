@@ -74,42 +74,31 @@ def weighted_histogram(counts: DataFrame, group: list[str], value: str = "dur_mi
 
     Each group spans its own least to greatest value (widened by 0.5 on both
     sides when they are equal). Bin ``i`` covers ``edge(i) <= v < edge(i+1)``
-    with ``edge(i) = lo + i * ((hi - lo) / bins)`` and the last bin also holds
-    ``hi``, the same assignment NumPy's ``histogram`` makes. Every bin of every
-    group appears, empty bins with 0. ``counts`` is already aggregated by
-    (group, value), so the per-group window sees few rows.
+    with ``edge(i) = lo + i * (hi - lo) / bins`` and the last bin also holds
+    ``hi``. Values are whole numbers, so bins are found by whole-number
+    division, exact on every edge. Every bin of every group appears, empty bins
+    with 0. ``counts`` is already aggregated by (group, value), so the per-group
+    window sees few rows.
     """
     key = group or ["_all"]
     base = counts if group else counts.withColumn("_all", F.lit(0))
     w = Window.partitionBy(*key)
-    v = F.col(value).cast("double")
-    lo0, hi0 = F.min(v).over(w), F.max(v).over(w)
-    ranged = base.select(
-        *key, v.alias("_v"), F.col(weight).alias("_w"),
-        F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("_lo"),
-        F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("_hi"),
+    ranged = base.select(*key, F.col(value).alias("_v"), F.col(weight).alias("_w"),
+                         F.min(value).over(w).alias("_min"), F.max(value).over(w).alias("_max"))
+    one = F.col("_min") == F.col("_max")
+    placed = ranged.select(
+        *key, "_w",
+        F.when(one, F.lit(bins // 2)).otherwise(
+            F.least(F.expr(f"(_v - _min) * {bins} div greatest(_max - _min, 1)"), F.lit(bins - 1))).cast("bigint").alias("_i"),
+        F.when(one, F.col("_min") - 0.5).otherwise(F.col("_min").cast("double")).alias("_lo"),
+        F.when(one, F.col("_max") + 0.5).otherwise(F.col("_max").cast("double")).alias("_hi"),
     )
 
     def edge(i: Column) -> Column:
-        return F.when(i >= bins, F.col("_hi")).otherwise(
-            F.col("_lo") + i * ((F.col("_hi") - F.col("_lo")) / bins)
-        )
+        return F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / bins
 
-    guess = F.least(
-        F.greatest(F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins), F.lit(0)),
-        F.lit(bins - 1),
-    ).cast("bigint")
-    step1 = ranged.withColumn("_i", guess).withColumn(
-        "_i", F.when(F.col("_v") < edge(F.col("_i")), F.col("_i") - 1).otherwise(F.col("_i"))
-    )
-    step2 = step1.withColumn(
-        "_i",
-        F.when(
-            (F.col("_i") < bins - 1) & (F.col("_v") >= edge(F.col("_i") + 1)), F.col("_i") + 1
-        ).otherwise(F.col("_i")),
-    )
-    binned = step2.groupBy(*key, F.col("_i").alias("bin")).agg(F.sum("_w").alias("_n"))
-    ranges = step2.groupBy(*key).agg(F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
+    binned = placed.groupBy(*key, F.col("_i").alias("bin")).agg(F.sum("_w").alias("_n"))
+    ranges = placed.groupBy(*key).agg(F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
     grid = ranges.select(*key, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     grid = grid.withColumn("bin", F.col("bin").cast("bigint"))
     out = grid.join(binned, on=[*key, "bin"], how="left").select(

@@ -32,7 +32,7 @@ def label_number(label: Column | str) -> Column:
     """Integer after the last '_' of a pseudonym label; null unless a plain digit run fitting 64 bits."""
     label = F.col(label) if isinstance(label, str) else label
     tail = F.substring_index(label, "_", -1)
-    return F.when(tail.rlike(r"^[0-9]+$"), tail.try_cast("bigint"))
+    return F.when(tail.rlike(r"^[0-9]+\z"), tail.try_cast("bigint"))
 
 
 def id_features(df: DataFrame, cols: tuple[str, ...] = ("jnam", "usr", "jobenv_req")) -> DataFrame:

@@ -95,6 +95,7 @@ def baseline_experiments(release: DataFrame, encodings: tuple[str, ...] = ("sb",
     rows = baseline_rows(release, anon_encoder=anon_encoder)
     if anon_encoder is not None and "sb_anon" not in encodings:
         encodings = (*encodings, "sb_anon")
-    parts = [scores(vote_predictions(rows, e, TASKS, k)).select(F.lit(e).alias("encoding"), "*")
+    # Fixed before scoring, which reads them once per kind of task.
+    parts = [scores(vote_predictions(rows, e, TASKS, k).checkpoint()).select(F.lit(e).alias("encoding"), "*")
              for e in encodings]
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -3,8 +3,8 @@
 Monthly CSV dumps are read by header name (records with too many fields are
 skipped), identifiers are pseudonymized with sequential labels in order of
 first appearance *before* cleaning (continuing a stored map when given), then
-rows are cleaned, features derived, the pseudonymized text embedded, and the
-table written one Parquet folder per month beside the updated maps. The legacy
+rows are cleaned, features derived, the original text embedded, and the table
+written one Parquet folder per month beside the updated maps. The legacy
 tables carry no train/test split (its ``split`` column is null); the baselines
 label them by month holdout instead.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import config
+from joblens.functions import features as fx
 from joblens.operators import cleaning, embeddings, pseudonyms
 from joblens.plans.publish import derive_features
 from joblens.session import checkpoint_dir
@@ -37,8 +38,9 @@ def legacy_monthly_build(spark: SparkSession, csv_folder: str, output_path: str,
         labels = pseudonyms.extend_sequential_map(prior_map, raw)
     labels = labels.checkpoint(eager=True)
     pseudonyms.write_map(labels, map_path)
-    anon = _apply_with_nulls(raw, labels)
-    derived = derive_features(cleaning.clean_job_log(anon, keep=["source_file"]))
+    anon = _apply_with_nulls(raw.withColumn("source_text", fx.embed_text(*config.EMBED_SOURCE)), labels)
+    derived = derive_features(cleaning.clean_job_log(anon, keep=["source_file", "source_text"]))
+    derived = derived.withColumn("embed_text", F.col("source_text")).drop("source_text")
     embedded = embeddings.embed(derived, encoder_factory)
     out = embedded.withColumn("split", F.lit(None).cast("string"))
     write_monthly(out.select(*[c for c in config.RELEASE_COLUMNS], "source_file"), output_path)
@@ -49,8 +51,9 @@ def _apply_with_nulls(raw: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace identifiers by sequential labels; null values get their own label too."""
     out = raw
     for f in config.ID_FEATURES:
-        m = labels.filter(F.col("feature") == f).select(F.col("value").alias(f"_v_{f}"),
-                                                        F.col("label").alias(f"_l_{f}"))
+        # A stored map may hold a value, null above all, more than once.
+        m = (labels.filter(F.col("feature") == f).groupBy(F.col("value").alias(f"_v_{f}"))
+             .agg(F.min("label").alias(f"_l_{f}")))
         out = (out.join(m, out[f].eqNullSafe(m[f"_v_{f}"]), "left")
                .withColumn(f, F.col(f"_l_{f}")).drop(f"_v_{f}", f"_l_{f}"))
     return out

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from joblens import config
 from joblens.functions import features as fx
 from joblens.operators import cleaning, embeddings, pseudonyms, splits
-from joblens.session import work_path
+from joblens.session import remove_own, work_path
 from joblens.sources.monthly import arrival_ordered, write_ordered
 
 
@@ -46,7 +46,7 @@ def derive_features(clean: DataFrame) -> DataFrame:
     return out.withColumn("opint", fx.opint()).withColumn("pclass", fx.pclass())
 
 
-def stage(raw: DataFrame, rejects_path: str | None = None) -> DataFrame:
+def stage(raw: DataFrame, path: str, rejects_path: str | None = None) -> DataFrame:
     """Cleaned, derived rows staged as Parquet, so the raw dump is parsed once.
 
     All rows are typed and flagged in one pass and written partitioned by
@@ -57,7 +57,6 @@ def stage(raw: DataFrame, rejects_path: str | None = None) -> DataFrame:
     again.
     """
     spark = raw.sparkSession
-    path = work_path(spark, "staged")
     source = [c for c in ("source_file", "file_name") if c in raw.columns][:1]
     flagged = cleaning.flag_rows(raw, keep=source)
     status = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
@@ -79,7 +78,18 @@ def publish(raw: DataFrame, output_path: str, salt: str,
 
     ``rejects_path`` also keeps the rows cleaning drops, with their first broken rule.
     """
-    staged = stage(raw, rejects_path)
+    # Staged rows hold original identifiers, so they go when the job ends, however it ends.
+    staging = work_path(raw.sparkSession, "staged")
+    try:
+        _publish(stage(raw, staging, rejects_path), output_path, salt, encoder_factory, ratio, dim,
+                 row_group_rows, max_broadcast_bytes)
+    finally:
+        remove_own(raw.sparkSession, staging)
+    return output_path
+
+
+def _publish(staged: DataFrame, output_path: str, salt: str, encoder_factory: Callable[[], embeddings.Encoder],
+             ratio: float, dim: int, row_group_rows: int, max_broadcast_bytes: int) -> None:
     report = pseudonyms.collision_report(pseudonyms.hmac_map(staged, salt))
     pseudonyms.assert_collision_free(report)
     threshold = splits.split_threshold(staged.select("adt"), ratio).collect()[0].threshold
@@ -96,4 +106,3 @@ def publish(raw: DataFrame, output_path: str, salt: str,
         joined = arrival_ordered(embeddings.attach_embeddings(labelled, lookup))
     write_ordered(joined.select(*config.RELEASE_COLUMNS, "__tie"), output_path,
                   row_group_rows=row_group_rows)
-    return output_path

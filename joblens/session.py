@@ -46,6 +46,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made with :func:`work_path` in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder for one output."""
     return f"{checkpoint_dir(spark)}/joblens/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,16 +1,17 @@
 """Raw CSV dump files, every field as text.
 
 Dumps come as monthly CSV files whose headers differ: columns reordered, a
-repeated ``elpl``, prefixed ``cr_`` names beside plain ones. Each file's header
-(its first line) is read first, with one tiny job per file (several run at
-once), and checked for the
-required columns before anything is parsed. Files are grouped by identical
+repeated ``elpl``, prefixed ``cr_`` names beside plain ones. One scan of the
+lines first reads every file's header (its first line) and finds the files with
+records that span lines; headers are checked for the required columns before
+anything is parsed. Files are grouped by identical
 header, each group is parsed by Spark's CSV reader with a positional schema of
 the header's width, and columns are then picked by name (first occurrence of
 a repeated name), so no file is ever read by another file's column order.
 
 Parsing keeps text exactly: no trimming, doubled quotes unescaped, quoted
-newlines kept (``multi_line``, on by default, reads each file in one task). An
+newlines kept. Only a file that has such newlines is read whole by one task;
+all others are split. An
 unquoted empty field is null while a quoted empty field is ``''`` (the reader's
 null marker is set to a character that never occurs in dumps). Records longer
 or shorter than their header are flagged by the reader, which keeps their raw
@@ -21,8 +22,8 @@ padded with nulls.
 from __future__ import annotations
 
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import quote, unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ from joblens.sources.tables import missing_columns
 
 _NULL_MARK = "\u0000"
 _CORRUPT = "_record"
-# A quoted field, doubled quotes included; removing these leaves the separators.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A quoted field, or each part of one between doubled quotes; removing these leaves the separators.
+_QUOTED_FIELD = r'"[^"]*"'
 
 
 def list_files(spark: SparkSession, path: str, glob: str = "*.csv") -> list[str]:
@@ -43,12 +44,21 @@ def list_files(spark: SparkSession, path: str, glob: str = "*.csv") -> list[str]
     return sorted(r.path for r in listing.collect())
 
 
-def read_header(spark: SparkSession, file_path: str) -> list[str]:
-    """Names of a file's header line: comma-separated, unquoted."""
-    first = spark.read.text(file_path).limit(1).collect()
-    if not first:
-        raise ValueError(f"{file_path} is empty")
-    return first[0].value.split(",")
+def scan_lines(spark: SparkSession, files: list[str]) -> dict[str, tuple[list[str], bool]]:
+    """Per file the names in its header line, and whether any record spans lines.
+
+    A record continues on the next line exactly where a line has an odd number
+    of quotes.
+    """
+    first = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    found = (spark.read.text(files).select(F.col("_metadata.file_path").alias("file"), "value", first.alias("at"), quotes.alias("quotes"))
+             .groupBy("file").agg(F.min_by("value", "at").alias("header"), F.max(F.col("quotes") % 2).alias("odd")).collect())
+    by_path = {unquote(urlparse(r.file).path): (r.header.split(","), r.odd == 1) for r in found}
+    lines = {f: by_path.get(unquote(urlparse(quote(f, safe=":/")).path)) for f in files}
+    if empty := sorted(f for f, x in lines.items() if x is None):
+        raise ValueError(f"empty CSV files: {', '.join(empty)}")
+    return lines
 
 
 def check_headers(headers: dict[str, list[str]], required: list[str] = config.REQUIRED_COLUMNS,
@@ -77,7 +87,7 @@ def field_count(raw: F.Column) -> F.Column:
 
 
 def read_csv_dump(spark: SparkSession, path: str, drop_long_records: bool = False,
-                  multi_line: bool = True, required: list[str] = config.REQUIRED_COLUMNS,
+                  required: list[str] = config.REQUIRED_COLUMNS,
                   aliases: dict[str, str] = config.RAW_ALIASES, glob: str = "*.csv") -> DataFrame:
     """Rows of every CSV dump file under ``path``: ``file_name`` and the required columns as text.
 
@@ -87,19 +97,19 @@ def read_csv_dump(spark: SparkSession, path: str, drop_long_records: bool = Fals
     files = list_files(spark, path, glob)
     if not files:
         raise ValueError(f"no CSV files under {path}")
-    with ThreadPoolExecutor(max_workers=min(16, len(files))) as pool:
-        headers = dict(zip(files, pool.map(lambda f: read_header(spark, f), files)))
-    check_headers(headers, required, aliases)
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f, h in headers.items():
-        groups[tuple(h)].append(f)
+    lines = scan_lines(spark, files)
+    check_headers({f: header for f, (header, _) in lines.items()}, required, aliases)
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
+    for f, (header, spans) in lines.items():
+        groups[tuple(header), spans].append(f)
     frames = []
-    for header, paths in groups.items():
+    for (header, multi_line), paths in groups.items():
         width = len(header)
         schema = ", ".join(f"`c{i}` string" for i in range(width)) + f", `{_CORRUPT}` string"
         raw = (spark.read.schema(schema)
                .option("header", True).option("multiLine", multi_line)
                .option("escape", '"').option("nullValue", _NULL_MARK)
+               .option("columnPruning", False)  # records of another width would go unseen
                .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
                .csv(paths))
         fields = raw.select(

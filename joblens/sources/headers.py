@@ -59,15 +59,3 @@ def check_required_columns(lines: DataFrame,
     return headers.select("file_name", missing.alias("missing")).withColumn(
         "ok", F.size("missing") == 0
     )
-
-
-def assert_required_columns(report: DataFrame) -> None:
-    """Stop the run naming every file that lacks required columns and the names.
-
-    The report has one short row per failing file, so collecting it is bounded
-    by the number of dump files.
-    """
-    failing = report.filter(~F.col("ok")).orderBy("file_name").collect()
-    if failing:
-        detail = "; ".join(f"{r.file_name}: {', '.join(r.missing)}" for r in failing)
-        raise ValueError(f"dump files lack required columns: {detail}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from joblens import config
 from joblens.functions import features as fx
@@ -22,26 +23,25 @@ def read_monthly_folder(spark: SparkSession, path: str, glob: str = "*.parquet")
     return df.withColumn("ym", F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", ""))
 
 
-def write_monthly(df: DataFrame, path: str, month: Column | None = None,
-                  files_per_month: int = 8) -> None:
+def write_monthly(df: DataFrame, path: str, month: Column | None = None) -> None:
     """Write one Parquet folder per month (``ym=YY_MM``), replacing only the months present.
 
     Dynamic partition overwrite leaves folders of months absent from ``df``
-    untouched, so a later batch replaces exactly its own months. Rows are
-    shuffled on the month plus a row hash spread over ``files_per_month``
-    values, so a month holding a third of all jobs is written by several
-    tasks instead of one.
+    untouched, so a later batch replaces exactly its own months. Months are
+    brought together and large ones split by size, so a month is written by as
+    many tasks as it needs.
     """
     out = df.withColumn("ym", month if month is not None else fx.month_key("adt"))
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != "embedding"]),
-                    F.lit(files_per_month))
-    (out.repartition("ym", spread).write.mode("overwrite")
+    (out.hint("rebalance", "ym").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ym").parquet(path))
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The monthly folders as one table; ``ym`` is text whatever its values look like."""
+    found = spark.read.parquet(path).schema
+    schema = StructType([StructField("ym", StringType()) if f.name == "ym" else f for f in found])
+    return spark.read.schema(schema).parquet(path)
 
 
 def arrival_ordered(df: DataFrame, col: str = "adt", num_partitions: int | None = None) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from joblens import config
 from joblens.functions import features as fx
-from joblens.operators import cleaning, reports, splits
+from joblens.functions.numbers import parse_double, parse_long
+from joblens.operators import cleaning, reports, splits, validation
+from tests.conftest import data_dir
 
 
 def test_pclass_at_the_ridge_and_nan(spark):
@@ -70,15 +75,19 @@ def test_histogram_of_a_month_with_one_duration(spark):
     assert [r.bin_lo for r in april] == edges[:-1].tolist() and april[-1].bin_hi == edges[-1]
 
 
-def test_histogram_matches_numpy_on_many_ranges(spark):
+def test_histogram_is_exact_on_every_edge(spark):
     rng = np.random.default_rng(3)
     rows, expect = [], {}
     for m in range(1, 13):
         values = rng.integers(rng.integers(0, 50), rng.integers(60, 5000), size=40)
         ym = f"2{m % 10}-{m:02d}"
+        values = [*values.tolist(), 7, 14] if m > 1 else [0, 7, 14]
         rows += [(f"20{ym} 00:00:00", float(v) * 60) for v in values]
-        counts, _ = np.histogram(values, bins=50)
-        expect[f"{ym[:2]}_{ym[3:]}"] = counts.tolist()
+        lo, width = min(values), max(values) - min(values)
+        counts = [0] * 50
+        for v in values:
+            counts[min(math.floor(Fraction((v - lo) * 50, width)), 49)] += 1
+        expect[f"{ym[:2]}_{ym[3:]}"] = counts
     df = spark.createDataFrame(rows, "adt string, duration double")
     got = {}
     for r in reports.duration_hist_monthly(df).collect():
@@ -105,3 +114,20 @@ def test_all_null_column_is_dropped(spark):
 def test_date_rule_does_not_parse(spark, text, expected):
     df = spark.createDataFrame([(text,)], "adt string")
     assert df.select(cleaning.valid_date(F.col("adt")).alias("v")).collect()[0].v is expected
+
+
+@pytest.mark.parametrize("text,whole,real", [
+    ("3\n", None, None), ("3\u2028", None, None), ("0e50", 0, 0.0), ("9.9999999999999999999e0", 9, 10.0), ("1e-400", 0, 0.0),
+    ("9223372036854775807", 2**63 - 1, 2.0**63), ("-9223372036854775808", -(2**63), -(2.0**63)), ("9223372036854775808", None, 2.0**63),
+    ("9.223372036854775807e18", 2**63 - 1, 2.0**63), ("-9.223372036854775808E+18", -(2**63), -(2.0**63)),
+    ("922337203685477580.8e1", None, 2.0**63), ("00012.5e1", 125, 125.0), ("-.5e1", -5, -5.0), ("1e99999999999", None, float("inf")),
+])
+def test_numbers_parse_exactly(spark, text, whole, real):
+    row = spark.createDataFrame([(text,)], "x string").select(parse_long("x").alias("i"), parse_double("x").alias("d")).first()
+    assert (row.i, row.d) == (whole, real)
+
+
+def test_release_with_a_missing_column_is_reported(spark):
+    release = spark.read.parquet(f"{data_dir('odd')}/job_release.parquet")
+    got = {r.check: r.violations for r in validation.validate_release(release.drop("opint").withColumn("ec", F.lit("x"))).collect()}
+    assert got["schema"] == 1 and "pclass" not in got and "exit_state" not in got and "nulls" in got

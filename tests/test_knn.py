@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
 
@@ -129,20 +130,19 @@ def test_approx_knn_agrees_mostly_with_exact(spark):
     assert agree >= 0.8 * len(approx), agree
 
 
-class LengthEncoder:
-    """Deterministic test encoder: the text length, then constants."""
+class DigestEncoder:
+    """Vectors from a digest of the text, so that different texts never share one."""
 
     def encode(self, texts):
-        out = np.full((len(texts), 384), 0.5, dtype=np.float32)
-        out[:, 0] = [len(t) for t in texts]
-        return out
+        seeds = [int.from_bytes(hashlib.sha256(t.encode()).digest()[:8], "big") for t in texts]
+        return np.stack([np.random.default_rng(s).random(384, dtype=np.float32) for s in seeds])
 
 
 def test_baselines_with_anonymous_embeddings(spark):
     from joblens.plans import baselines
 
     release = spark.read.parquet(f"{data_dir('odd')}/job_release.parquet")
-    scores = baselines.baseline_experiments(release, anon_encoder=LengthEncoder)
+    scores = baselines.baseline_experiments(release, anon_encoder=DigestEncoder)
     got = {r.encoding for r in scores.select("encoding").distinct().collect()}
     assert got == {"sb", "int_anon", "sb_anon"}
     assert scores.filter("encoding = 'sb_anon' AND metric = 'accuracy'").count() == 2

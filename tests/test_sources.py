@@ -209,3 +209,25 @@ def test_timestamps_become_utc_text(spark):
         assert row.t == "2021-03-01 00:00:05" and row.n == "2021-03-01 09:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_long_quoted_fields_and_split_reading(spark, tmp_path):
+    """A record with one field too many and a very long quoted field; a plain file is read by several tasks."""
+    from joblens import config
+
+    columns = config.REQUIRED_COLUMNS
+    header, plain = ",".join(columns), ",".join("v" for _ in columns)
+    long = '"' + 'a,""b' * 20_000 + '"'
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "21_03-01.csv").write_text(f"{header}\n{plain}\n{plain},{long}\n" + f'{plain[:-1]}"x\ny"\n')
+    assert read_csv_dump(spark, str(tmp_path / "a")).count() == 3
+    assert read_csv_dump(spark, str(tmp_path / "a"), drop_long_records=True).count() == 2
+    (tmp_path / "b b").mkdir()
+    (tmp_path / "b b" / "21_04-01.csv").write_text(f"{header}\n" + f"{plain}\n" * 4000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_csv_dump(spark, str(tmp_path / "b b"))
+        assert rows.rdd.getNumPartitions() > 1 and rows.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
