@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -184,7 +185,7 @@ def pack(docs: DataFrame, sequence: int = SEQUENCE, vocabulary: str | None = Non
 
     # Ranks within a length class, which may hold most pieces: ranked in even
     # parts, then moved up by the number of pieces in the parts before.
-    parts = 1 + sum(histogram.values()) // 100_000
+    parts = 1 + isqrt(sum(histogram.values()))
     dealt = cut.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(parts)))
     by_part = Window.partitionBy("size", "part")
     before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
