@@ -63,17 +63,16 @@ def parse_long(c: Column | str) -> Column:
 
 
 def _shifted(c: Column) -> Column:
-    """The whole part of a decimal with an exponent, as text; null when it has over 19 digits."""
-    mantissa = F.regexp_replace(F.regexp_substr(c, F.lit("^[^eE]+")), "[+-]", "")
-    # Exponents beyond any text's length all act alike.
-    exponent = F.greatest(F.least(F.regexp_replace(c, "^[^eE]+[eE]", "").try_cast("double"), F.lit(1e8)), F.lit(-1e8)).cast("int")
-    before = F.length(F.substring_index(mantissa, ".", 1))
-    digits = F.regexp_replace(mantissa, r"\.", "")
-    significant = F.regexp_replace(digits, "^0+", "")
-    point = before + exponent - (F.length(digits) - F.length(significant))
-    shifted = F.rpad(significant, F.greatest(F.least(point, F.lit(19)), F.lit(0)), "0")
-    return F.when((significant == "") | (point <= 0), F.lit("0")).when(
-        point <= 19, F.concat(F.when(c.startswith("-"), F.lit("-")).otherwise(F.lit("")), shifted))
+    """The whole part of a decimal with an exponent, as text.
+
+    Digits are cut or filled with zeros to the place of the moved point. Twenty
+    more than the text is long are too many for 64 bits unless all are zeros.
+    """
+    digits = F.regexp_replace(c, r"^[+-]|\.|[eE].*$", "")
+    before = F.length(F.regexp_replace(c, "^[+-]|[.eE].*$", ""))
+    exponent = F.substring_index(F.lower(c), "e", -1).try_cast("double")
+    places = F.greatest(F.least(before + exponent, F.length(c) + 20), F.lit(0)).cast("int")
+    return F.concat(F.when(c.startswith("-"), "-0").otherwise("0"), F.rpad(digits, places, "0"))
 
 
 def ieee_divide(a: Column | str, b: Column | str) -> Column:
