@@ -3,11 +3,11 @@
 The vocabulary is a ``tokenizers`` JSON file whose ids follow its merge order.
 Texts are split into pieces (words, numbers, signs, spaces) that tokens never
 span. A piece can be very long all the same: a dump of letters, or a text in a
-script without spaces. Such a piece is encoded by
-tree concatenation: its parts are encoded independently, and at each join a window of tokens on both sides is encoded
-anew, growing until its first and last token agree with the two sides. Two
-adjacent tokens that encode to themselves stay so in any text, so agreement at
-both ends makes the joined encoding equal to that of the whole. In
+script without spaces. Such a piece is encoded by tree concatenation: its parts
+are encoded independently, and at each join a window of tokens on both sides is
+encoded anew, growing until its first and last token agree with the two sides.
+Two adjacent tokens that encode to themselves stay so in any text, so agreement
+at both ends makes the joined encoding equal to that of the whole. In
 :func:`encode` the parts of such pieces are rows of their own, encoded by
 different tasks.
 """
