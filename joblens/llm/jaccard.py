@@ -34,6 +34,7 @@ from joblens.llm.tables import fixed, table, text_of, written
 # order of shingles, which every order serves; it never changes the result.
 SAMPLE = 4_000
 FREQUENT = 0.004
+RANKED = 200_000
 BLOCK = 2_000
 
 
@@ -67,7 +68,7 @@ def boundary(percent: int, list_length: float) -> int:
     return size
 
 
-def join_keys(found: np.ndarray, percent: int, small: int, frequent: np.ndarray) -> np.ndarray:
+def join_keys(found: np.ndarray, percent: int, small: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Keys of which two similar sets share at least one."""
     size, keys = len(found), []
     if not size:
@@ -79,14 +80,21 @@ def join_keys(found: np.ndarray, percent: int, small: int, frequent: np.ndarray)
         for k in range(drop + 1):
             keys += [(total - sum(map(int, out)) ^ (size - k) * 0xA24BAED4963EE407) & (1 << 64) - 1 for out in combinations(found, k)]
     if size >= _needed(small + 1, percent):
-        last = np.isin(found, frequent)
-        keys += np.concatenate([found[~last], found[last]])[: drop + 1].tolist()
+        at = np.searchsorted(common[:-1], found)
+        often = np.where(common[at] == found, counts[at], 0)
+        keys += found[np.argsort(often, kind="stable")[: drop + 1]].tolist()
     return np.unique(np.array(keys, np.uint64))
 
 
-def sketch(found: np.ndarray) -> bytes:
-    """One bit for each residue of the hashes: the parity of how many have it."""
-    bits = max(512, 1 << (len(found) - 1).bit_length()) if len(found) else 512
+def sketch(found: np.ndarray, percent: int) -> bytes:
+    """One bit for each residue of the hashes: the parity of how many have it.
+
+    Unrelated sets differ in about half of the bits. There are as many bits as
+    put this eight deviations above the difference of similar sets.
+    """
+    bits, differ = 128, 2 * len(found) * (100 - percent) / (100 + percent)
+    while bits / 2 - 4 * bits**0.5 < differ:
+        bits *= 2
     odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -143,10 +151,14 @@ def _connect(lists: DataFrame, key: str, content: DataFrame, payload: str, compa
     """Edges ``a, b`` that connect the nodes of each key as ``compare`` finds them.
 
     ``lists`` has a row per ``node`` and key, ``content`` the size and payload of
-    each node. Keys with over ``BLOCK`` nodes are cut into blocks, and every two
+    each node. Near copies share many keys; of keys with the same nodes one is
+    enough. Keys with over ``BLOCK`` nodes are cut into blocks, and every two
     blocks meet in a task of their own.
     """
-    counts = fixed(lists.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1")
+    kind = lists.schema["node"].dataType.simpleString()
+    counts = fixed(lists.groupBy(key).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
+                                          F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+                   .filter("n > 1").groupBy("n", "x", "y").agg(F.min(key).alias(key))
                    .select(key, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     met = (lists.join(counts, key).withColumn("own", own)
@@ -156,14 +168,13 @@ def _connect(lists: DataFrame, key: str, content: DataFrame, payload: str, compa
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _runs(batches):
-            nodes = group.column("node").to_pylist()
+            nodes = group.column("node").combine_chunks()
             root = _stars(len(nodes), compare(group))
             far = np.flatnonzero(root != np.arange(len(nodes)))
             if len(far):
-                yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i in far], pa.binary()),
-                                                  pa.array([nodes[i] for i in root[far]], pa.binary())], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(far)), nodes.take(pa.array(root[far]))], names=["a", "b"])
 
-    return met.repartition("meeting").sortWithinPartitions("meeting", "node").mapInArrow(edges, "a binary, b binary").distinct()
+    return met.repartition("meeting").sortWithinPartitions("meeting", "node").mapInArrow(edges, f"a {kind}, b {kind}").distinct()
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -186,8 +197,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
-    """Shingles in many sampled texts, and the mean length of the other lists that a shingle is in."""
+def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """The shingles in most sampled texts, their counts, and the mean length of the lists that a rarer one is in."""
     share = max(docs.count(), 1)
     texts = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) < SAMPLE).select(text_of().alias("text"))
              .limit(2 * SAMPLE).distinct())
@@ -200,8 +211,12 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
     counts = texts.mapInArrow(count, "shingle bigint").groupBy("shingle").count()
     total, squares = counts.filter(F.col("count") < FREQUENT * SAMPLE).agg(
         F.sum("count"), F.sum(F.col("count") * F.col("count"))).first()
-    often = counts.filter(F.col("count") >= FREQUENT * SAMPLE).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
-    return np.sort(often).view(np.uint64), (squares or 1) / (total or 1)
+    often = counts.filter("count > 1").orderBy(F.desc("count"), "shingle").limit(RANKED).toPandas()
+    common = often["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(common)
+    # The last entry stands for shingles beyond the others.
+    return (np.append(common[order], np.uint64(0)), np.append(often["count"].to_numpy(np.int64)[order], 0),
+            (squares or 1) / (total or 1))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -212,7 +227,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     included. A text without words has no shingles and no links, and its own id.
     Repeated rows link with each other; other columns are ignored.
     """
-    frequent, list_length = _frequent(docs, words)
+    common, counts, list_length = _frequent(docs, words)
     small = boundary(percent, list_length)
     rows = docs.select("doc_id", text_of().alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -222,26 +237,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 found = [shingles(t.as_py(), words) for t in part.column(1)]
-                keys = [join_keys(s, percent, small, frequent).view(np.int64) for s in found]
+                keys = [join_keys(s, percent, small, common, counts).view(np.int64) for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
-                     pa.array([len(s) for s in found], pa.int64()), pa.array([sketch(s) for s in found], pa.binary()),
+                     pa.array([len(s) for s in found], pa.int64()), pa.array([sketch(s, percent) for s in found], pa.binary()),
                      pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "node", "size", "sketch", "keys"])
 
     every = written(rows.mapInArrow(sets, f"doc_id {kind}, node binary, size bigint, sketch binary, keys array<bigint>"), "sets")
-    nodes = every.filter("size > 0").dropDuplicates(["node"])
-    keys = written(nodes.select("node", F.explode("keys").alias("key")), "keys")
-    # Near copies share many keys; of keys with the same nodes one is enough.
-    shared = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
-                                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-              .filter("n > 1").groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key"))
+    # Short names of sets do here: two sets of one name are compared under both.
+    name = F.xxhash64("node")
+    keys = every.filter("size > 0").select("node", "keys").dropDuplicates(["node"]).select(name.alias("node"), F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     maybe = components(_connect(
         fixed(keys.join(shared, "key").select("node", "key")), "key",
-        every.select("node", "size", "sketch").dropDuplicates(["node"]), "sketch",
+        every.dropDuplicates(["node"]).select(name.alias("node"), "size", "sketch"), "sketch",
         lambda g: _near(g.column("size").to_numpy(), g.column("sketch").to_pylist(), percent)))
 
     # Whole sets, only of the texts that may have a partner.
-    group = fixed(every.select("doc_id", "node", "size").join(maybe, "node")
+    group = fixed(every.select("doc_id", "node", "size").join(maybe.withColumnRenamed("node", "name"), name == F.col("name"))
                   .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"),
                                        F.min("component").alias("component")))
 
