@@ -36,6 +36,8 @@ SAMPLE = 4_000
 FREQUENT = 0.004
 RANKED = 200_000
 BLOCK = 2_000
+# So many candidates, of some 100 bytes each, are broadcast to find their texts; more are shuffled.
+BROADCAST = 1_000_000
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -89,11 +91,11 @@ def join_keys(found: np.ndarray, percent: int, small: int, common: np.ndarray, c
 def sketch(found: np.ndarray, percent: int) -> bytes:
     """One bit for each residue of the hashes: the parity of how many have it.
 
-    Unrelated sets differ in about half of the bits. There are as many bits as
-    put this eight deviations above the difference of similar sets.
+    With eight bits for each shingle in which similar sets may differ, few flips
+    cancel out, and sets that are only half alike stand out too.
     """
     bits, differ = 128, 2 * len(found) * (100 - percent) / (100 + percent)
-    while bits / 2 - 4 * bits**0.5 < differ:
+    while bits < 8 * differ:
         bits *= 2
     odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
@@ -229,7 +231,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     common, counts, list_length = _frequent(docs, words)
     small = boundary(percent, list_length)
-    rows = docs.select("doc_id", text_of().alias("text"))
+    rows = docs.select("doc_id", text_of().alias("text")).select(
+        "*", F.xxhash64("doc_id", "text").alias("r1"), F.xxhash64("doc_id", "text", F.lit(1)).alias("r2"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,11 +242,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 found = [shingles(t.as_py(), words) for t in part.column(1)]
                 keys = [join_keys(s, percent, small, common, counts).view(np.int64) for s in found]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
+                    [part.column(0), *part.columns[2:], pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
                      pa.array([len(s) for s in found], pa.int64()), pa.array([sketch(s, percent) for s in found], pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "node", "size", "sketch", "keys"])
+                     pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "r1", "r2", "node", "size", "sketch", "keys"])
 
-    every = written(rows.mapInArrow(sets, f"doc_id {kind}, node binary, size bigint, sketch binary, keys array<bigint>"), "sets")
+    every = written(rows.mapInArrow(sets, f"doc_id {kind}, r1 bigint, r2 bigint, node binary, size bigint, sketch binary, keys array<bigint>"), "sets")
     # Short names of sets do here: two sets of one name are compared under both.
     name = F.xxhash64("node")
     keys = every.filter("size > 0").select("node", "keys").dropDuplicates(["node"]).select(name.alias("node"), F.explode("keys").alias("key"))
@@ -254,25 +257,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         lambda g: _near(g.column("size").to_numpy(), g.column("sketch").to_pylist(), percent)))
 
     # Whole sets, only of the texts that may have a partner.
-    group = fixed(every.select("doc_id", "node", "size").join(maybe.withColumnRenamed("node", "name"), name == F.col("name"))
-                  .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"),
-                                       F.min("component").alias("component")))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                found = [shingles(t.as_py(), words).tobytes() for t in part.column(2)]
-                node = pa.array([xxhash.xxh3_128_digest(s) for s in found], pa.binary())
-                same = pa.compute.equal(node, part.column(0))
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(found, pa.binary())],
-                                                 names=["node", "size", "set"]).filter(same)
-
-    whole = (group.join(rows, group.doc_id.eqNullSafe(rows.doc_id)).select("node", "size", "text")
-             .mapInArrow(hashed, "node binary, size bigint, set binary").dropDuplicates(["node"]))
+    group = fixed(every.select("r1", "r2", "node", "size").join(maybe.withColumnRenamed("node", "name"), name == F.col("name"))
+                  .groupBy("node").agg(F.min(F.struct("r1", "r2")).alias("row"), F.min("size").alias("size"),
+                                       F.min("component").alias("component")).select("node", "size", "component", "row.*"))
+    wanted = group.select("r1", "r2", "node", "size")
+    if group.count() <= BROADCAST:
+        wanted = F.broadcast(wanted)
+    whole = rows.join(wanted, ["r1", "r2"]).select("node", "size", "text").dropDuplicates(["node"])
     links = components(_connect(
-        group.select("node", "component"), "component", whole, "set",
-        lambda g: _similar([np.frombuffer(s, np.uint64) for s in g.column("set").to_pylist()], percent)))
+        group.select("node", "component"), "component", whole, "text",
+        lambda g: _similar([shingles(t.as_py(), words) for t in g.column("text")], percent)))
 
     placed = every.select("doc_id", "size", "node").join(links, "node", "left").withColumn(
         "component", F.when(F.col("size") > 0, F.coalesce("component", "node")))
