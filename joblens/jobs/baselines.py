@@ -21,7 +21,7 @@ def knn_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_knn_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vote of the five nearest training jobs among those sharing a hash bucket."""
+    """Vote of the five nearest training jobs among those in nearby hash buckets."""
     return baselines.vote_predictions(_rows(spark, tables_dir), "sb", approximate=True)
 
 

@@ -40,6 +40,10 @@ from pyspark.sql import functions as F
 
 from joblens.session import checkpoint_dir
 
+# Vectors sampled to place the planes of the approximate search, and to measure how far it must reach.
+SAMPLED_TRAINING = 2_000
+SAMPLED_TESTS = 256
+
 
 @dataclass(frozen=True)
 class Task:
@@ -255,64 +259,103 @@ def _exact_search(test_vecs: DataFrame, train_vecs: DataFrame, cands: DataFrame,
     return _best(found, k)
 
 
-def _signature_udf(dim: int, tables: int, bits: int, seed: int):
-    """Pandas UDF: one bucket code per hash table from signs of random projections."""
+def _planes(sample: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Orthonormal directions in which the sample varies most, and its median along each."""
+    axes = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][:bits].T
+    return axes, np.median(sample @ axes, axis=0)
+
+
+def _near_codes(margins: np.ndarray, reach: float) -> np.ndarray:
+    """Codes of all buckets within the squared distance ``reach`` of a vector.
+
+    ``margins`` are its signed distances from the planes. Planes stand at right
+    angles, so the squared margins of those crossed add up to a lower bound of
+    the squared distance to any vector beyond them.
+    """
+    codes, costs = np.array([int(((margins > 0) << np.arange(len(margins))).sum())]), np.zeros(1)
+    for bit, cost in enumerate(margins ** 2):
+        ok = costs + cost <= reach
+        codes = np.concatenate([codes, codes[ok] ^ (1 << bit)])
+        costs = np.concatenate([costs, costs[ok] + cost])
+    return codes
+
+
+def _codes_udf(axes: np.ndarray, cuts: np.ndarray, reach: float):
+    """Pandas UDF: the codes of the buckets within ``reach`` of each vector (its own alone if negative)."""
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("array<bigint>")
     def codes(vectors: pd.Series) -> pd.Series:
-        planes = np.random.default_rng(seed).standard_normal((dim, tables * bits))
-        x = np.stack(vectors.to_numpy()).astype(np.float64)
-        signs = (x @ planes > 0).reshape(len(x), tables, bits)
-        weights = 1 << np.arange(bits, dtype=np.int64)
-        return pd.Series(list((signs * weights).sum(axis=2).astype(np.int64)))
+        margins = np.stack(vectors.to_numpy()).astype(np.float64) @ axes - cuts
+        return pd.Series([_near_codes(m, reach) for m in margins])
 
     return codes
 
 
+def _reach(test_vecs: DataFrame, train_vecs: DataFrame, cands: DataFrame, tasks: list[Task], k: int,
+           block_size: int, axes: np.ndarray, cuts: np.ndarray, recall: float) -> float:
+    """How far to look for the share ``recall`` of true neighbours, measured on sampled test vectors."""
+    sample = test_vecs.orderBy(F.hash("vec_id"), "vec_id").limit(SAMPLED_TESTS).checkpoint(eager=True)
+    found = _exact_search(sample, train_vecs, cands, tasks, k, block_size)
+    pairs = (found.join(cands.select("task", "jid", "tie", "vec_id"), ["task", "jid", "tie"])
+             .join(train_vecs.withColumnRenamed("vec", "near"), "vec_id")
+             .join(sample.select(F.col("vec_id").alias("test_id"), "vec"), "test_id")
+             .select("vec", "near").toPandas())
+    if pairs.empty:
+        return math.inf
+    margins, others = (np.stack(pairs[c].to_numpy()).astype(np.float64) @ axes - cuts for c in ("vec", "near"))
+    crossed = (margins > 0) != (others > 0)
+    # The margin for rounding keeps the bucket that sets the limit within it.
+    return float(np.quantile((margins ** 2 * crossed).sum(axis=1), recall, method="higher")) * (1 + 1e-9)
+
+
 def approx_neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
-                      split: str = "split", tables: int = 4, bits: int | None = None, seed: int = 17,
-                      bucket_size: int = 1024, per_bucket: int = 64,
-                      exact_fallback: bool = True) -> DataFrame:
-    """Neighbour lists found among vectors sharing a random-hyperplane bucket.
-
-    Each of ``tables`` hash tables gives every vector a ``bits``-bit code from
-    the signs of its projections on random hyperplanes (nearby vectors share
-    codes with high probability). Test and training vectors meet only within
-    equal (table, code) buckets; a bucket with more than ``bucket_size``
-    training vectors is split into chunks and its test vectors sent to every
-    chunk, so no group grows with the data. Candidates from all tables are
-    merged, and the k best by (distance, jid) kept. By default ``bits`` is
-    chosen so that a bucket holds about ``per_bucket`` training vectors.
+                      split: str = "split", bits: int | None = None,
+                      bucket_size: int = 4096, recall: float = 0.95) -> DataFrame:
+    """Neighbour lists that hold about the share ``recall`` of the true neighbours.
+
+    Every vector gets a ``bits``-bit code from the sides of orthogonal planes on
+    which it lies. A test vector meets the training vectors of its own bucket
+    and of all buckets within a certain distance. That distance is measured: a
+    sample of test vectors is searched exactly, and the search reaches as far as
+    finding their neighbours takes. So recall depends neither on the number of
+    vectors nor on their kind; what depends on them is the share of buckets that
+    can be left out. By default ``bits`` is chosen so that a bucket holds about
+    ``bucket_size`` training vectors. Larger buckets, and the test vectors that
+    visit one, are split into chunks, so no group grows with the data.
 
     A test vector whose buckets yield fewer than k eligible candidates for a
-    task is searched exactly instead (``exact_fallback``), so every list is
-    complete; only the choice among found candidates is approximate.
+    task is searched exactly instead, so every list is complete.
     """
     test_vecs, train_vecs, cands = _prepare(rows, vec, tasks, k, split)
-    dim = len(train_vecs.select("vec").first().vec)
+    sample = train_vecs.orderBy(F.hash("vec_id"), "vec_id").limit(SAMPLED_TRAINING).select("vec").toPandas()
+    if sample.empty:
+        return _exact_search(test_vecs, train_vecs, cands, tasks, k, bucket_size)
     if bits is None:
-        bits = max(1, min(30, round(math.log2(max(2, train_vecs.count()) / per_bucket))))
-    codes = _signature_udf(dim, tables, bits, seed)
-
-    def bucketed(df: DataFrame) -> DataFrame:
-        return df.select("vec_id", F.posexplode(codes(F.col("vec"))).alias("tbl", "code"))
-
-    train_b = bucketed(train_vecs).checkpoint(eager=True)
-    test_b = bucketed(test_vecs)
-    sizes = train_b.groupBy("tbl", "code").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(bucket_size)).cast("int").alias("chunks"))
-    train_keys = train_b.join(sizes, ["tbl", "code"]).select(
-        "vec_id", "tbl", "code", F.pmod(F.col("vec_id"), F.col("chunks")).alias("chunk"))
-    test_keys = test_b.join(sizes, ["tbl", "code"]).select(
-        "vec_id", "tbl", "code", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+        bits = max(1, min(30, round(math.log2(max(2, train_vecs.count()) / bucket_size))))
+    axes, cuts = _planes(np.stack(sample["vec"].to_numpy()).astype(np.float64), bits)
+    reach = _reach(test_vecs, train_vecs, cands, tasks, k, bucket_size, axes, cuts, recall)
+
+    def bucketed(df: DataFrame, within: float) -> DataFrame:
+        return df.select("vec_id", F.explode(_codes_udf(axes, cuts, within)(F.col("vec"))).alias("code"))
+
+    def chunks(keys: DataFrame, name: str) -> DataFrame:
+        return keys.groupBy("code").agg(F.ceil(F.count(F.lit(1)) / F.lit(bucket_size)).cast("int").alias(name))
+
+    train_b = bucketed(train_vecs, -1.0).checkpoint(eager=True)
+    test_b = bucketed(test_vecs, reach).checkpoint(eager=True)
+    sizes = chunks(train_b, "rbs").join(chunks(test_b, "tbs"), "code").checkpoint(eager=True)
+    test_keys = test_b.join(F.broadcast(sizes), "code").select(
+        "vec_id", "code", F.pmod(F.col("vec_id"), F.col("tbs")).alias("tb"),
+        F.explode(F.sequence(F.lit(0), F.col("rbs") - 1)).alias("rb"))
+    train_keys = train_b.join(F.broadcast(sizes), "code").select(
+        "vec_id", "code", F.explode(F.sequence(F.lit(0), F.col("tbs") - 1)).alias("tb"),
+        F.pmod(F.col("vec_id"), F.col("rbs")).alias("rb"))
     test_side = test_keys.join(_test_rows(test_vecs), "vec_id")
     train_side = train_keys.join(_train_rows(train_vecs, cands), "vec_id")
-    found = test_side.unionByName(train_side).groupBy("tbl", "code", "chunk").applyInPandas(
+    found = test_side.unionByName(train_side).groupBy("code", "tb", "rb").applyInPandas(
         _block_kernel(k, [t.name for t in tasks]), schema=_FOUND)
-    approx = _best(found.dropDuplicates(["test_id", "task", "jid", "tie"]), k).checkpoint(eager=True)
-    if not exact_fallback:
-        return approx
+    approx = _best(found, k).checkpoint(eager=True)
     # Lists a bucket search left short (fewer than k, or fewer than the task's
     # eligible rows) are replaced by an exact search of those test vectors.
     eligible = cands.groupBy("task").agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("want"))
@@ -363,7 +406,7 @@ def predict(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5, how: str =
             split: str = "split", block_size: int = 4096, approximate: bool = False) -> DataFrame:
     """``(task, jid, target, target_num, prediction)`` for every test row taking part in a task.
 
-    ``approximate`` searches only vectors sharing a hash bucket
+    ``approximate`` searches only the hash buckets near each test vector
     (:func:`approx_neighbours`), falling back to the exact search for test
     vectors whose buckets hold too few candidates.
     """

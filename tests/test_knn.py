@@ -171,6 +171,17 @@ def test_approx_lists_are_complete(spark):
     assert all(r.prediction is not None for r in preds)
 
 
+@pytest.mark.parametrize(("tables", "bits"), [("sf0.01", 3), ("sf0.1", 5)])
+def test_approx_lists_hold_the_true_neighbours(spark, tables, bits):
+    from joblens.plans import baselines
+
+    rows = baselines.baseline_rows(spark.read.parquet(f"{data_dir(tables)}/job_release.parquet")).select("jid", "split", "sb", "pclass")
+    tasks = [knn.Task("pclass", "pclass", numeric=False)]
+    exact = {(r.test_id, r.jid) for r in knn.neighbours(rows, "sb", tasks).collect()}
+    found = {(r.test_id, r.jid) for r in knn.approx_neighbours(rows, "sb", tasks, bits=bits).collect()}
+    assert len(exact & found) >= 0.9 * len(exact), len(exact & found) / len(exact)
+
+
 def test_vector_id_collisions_are_refused(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 3.0]), (2, [5.0, 5.0])], "vec_id bigint, vec array<double>")
     with pytest.raises(ValueError, match="collision"):
