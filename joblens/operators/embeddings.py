@@ -97,7 +97,9 @@ class OnnxSentenceEncoder:
 
     ``model_dir`` holds ``model.onnx`` and a Hugging Face ``tokenizer.json``.
     Token embeddings are mean-pooled over the attention mask and L2-normalized,
-    the pooling of sentence-transformer models such as all-MiniLM-L6-v2.
+    the pooling of sentence-transformer models such as all-MiniLM-L6-v2. A text
+    of more than ``max_length`` tokens is read in several windows, whose tokens
+    all enter its mean.
     Load it on workers through a factory, for example
     ``functools.partial(OnnxSentenceEncoder, "/models/minilm")``.
     """
@@ -114,14 +116,23 @@ class OnnxSentenceEncoder:
         self.inputs = {i.name for i in self.session.get_inputs()}
 
     def encode(self, texts: list[str]) -> np.ndarray:
-        enc = self.tokenizer.encode_batch(texts)
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        feed = {"input_ids": ids, "attention_mask": mask}
-        if "token_type_ids" in self.inputs:
-            feed["token_type_ids"] = np.zeros_like(ids)
-        tokens = self.session.run(None, feed)[0]
-        weights = mask[..., None].astype(np.float32)
-        pooled = (tokens * weights).sum(axis=1) / np.clip(weights.sum(axis=1), 1e-9, None)
+        first = self.tokenizer.encode_batch(texts)
+        windows = list(enumerate(first)) + [(i, e) for i, f in enumerate(first) for e in f.overflowing]
+        sums, counts = None, np.zeros((len(texts), 1), dtype=np.float32)
+        # As many windows at a time as there are texts, however long these are.
+        for start in range(0, len(windows), len(texts)):
+            owner, enc = zip(*windows[start:start + len(texts)])
+            ids = np.array([e.ids for e in enc], dtype=np.int64)
+            mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+            feed = {"input_ids": ids, "attention_mask": mask}
+            if "token_type_ids" in self.inputs:
+                feed["token_type_ids"] = np.zeros_like(ids)
+            tokens = self.session.run(None, feed)[0]
+            weights = mask[..., None].astype(np.float32)
+            if sums is None:
+                sums = np.zeros((len(texts), tokens.shape[2]), dtype=np.float32)
+            np.add.at(sums, list(owner), (tokens * weights).sum(axis=1))
+            np.add.at(counts, list(owner), weights.sum(axis=1))
+        pooled = sums / np.clip(counts, 1e-9, None)
         norms = np.linalg.norm(pooled, axis=1, keepdims=True)
         return (pooled / np.clip(norms, 1e-12, None)).astype(np.float32)
