@@ -22,3 +22,13 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
     assert [i for i, _ in seen["n-gram Jaccard join"]] == [0, 2, 4, 5]
     assert dict(seen["secret scans"])[4] == other + " <assign>"
     assert {r.doc_id for r in pipeline.run(spark, f"{scratch_dir}/tables").collect()} == {None, 2, 4, 5}
+
+
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, a), (2, a + " end"), (2, b), (None, c), (None, c + " end"), (7, d), (7, d + " end"), (None, a + " stop")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text) for r in pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted((i or 0, text[:2]) for i, text in kept) == [(0, "c0"), (1, "a0"), (2, "b0"), (7, "d0")]
+    assert (1, a) in kept
