@@ -102,6 +102,26 @@ def _fullest(sizes: np.ndarray, some: np.ndarray, room: int) -> np.ndarray:
     return pattern
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination. The planner runs in the driver, where BLAS threads
+    can hang once the process has started others, so it calls no BLAS routine."""
+    m = len(matrix)
+    work = np.hstack([matrix, np.eye(m)])
+    for k in range(m):
+        pivot = k + int(np.abs(work[k:, k]).argmax())
+        work[[k, pivot]] = work[[pivot, k]]
+        work[k] /= work[k, k]
+        rows = np.flatnonzero(work[:, k])
+        rows = rows[rows != k]
+        work[rows] -= work[rows, k][:, None] * work[k]
+    return work[:, m:]
+
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """The matrix-vector product, without BLAS as well."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def solve(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (columns) and how often the linear program uses each, by column generation."""
     m = len(sizes)
@@ -117,14 +137,14 @@ def solve(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray,
     bound = float(demand @ sizes) / room
     for turn in range(20 * m):
         if turn % 50 == 0:
-            inverse = np.linalg.inv(patterns)
-        use = np.maximum(inverse @ demand, 0)
+            inverse = _inverse(patterns)
+        use = np.maximum(_times(inverse, demand), 0)
         prices = inverse.sum(axis=0)
         worth, pattern = _best_pattern(prices, sizes, room)
         bound = max(bound, use.sum() / worth)
         if use.sum() <= bound * (1 + GAP):
             break
-        step = inverse @ pattern
+        step = _times(inverse, pattern)
         ratio = np.where(step > 1e-7, use / np.where(step > 1e-7, step, 1), np.inf)
         out = int(ratio.argmin())
         patterns[:, out] = pattern
