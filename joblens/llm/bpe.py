@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from joblens.llm.tables import table, text_of
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# No piece is longer than such a stretch and the space before it.
+STRETCH = re.compile(r"\s+|\S+")
 # Bytes of a single piece that one task encodes in one go.
 LEAF_BYTES = 65_536
 ID = np.dtype("<u4")
@@ -76,7 +79,7 @@ class Codec:
             self._bytes[i] = token.encode()
 
     def encode(self, text: str) -> bytes:
-        if len(text) * 4 <= self.leaf_bytes or max(len(x.encode()) for x in text.split(" ")) <= self.leaf_bytes:
+        if len(text) * 4 <= self.leaf_bytes or max(len(x.encode()) for x in STRETCH.findall(text)) <= self.leaf_bytes:
             return self._bpe.encode_to_numpy(text, allowed_special="all").astype(ID).tobytes()
         return b"".join(self.join([self.leaf(x) for x in leaves]) if unsplit else leaves[0]
                         for unsplit, leaves in self.runs(text))
@@ -129,27 +132,31 @@ def codec(path: str, leaf_bytes: int = LEAF_BYTES) -> Codec:
     return Codec(path, leaf_bytes)
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
-    """``doc_id`` and ``ids`` (binary, little-endian 32-bit token ids) of every row.
+def _each_text(docs: DataFrame, path: str, leaf_bytes: int, columns: str, result: Callable[[Codec, bytes], tuple]) -> DataFrame:
+    """``doc_id`` and the columns that ``result`` makes of the ids of every row's text.
 
-    Equals the ``tokenizers`` encoding without added special tokens; the strings
-    of special tokens inside a text become those tokens. Null texts are empty
-    and give no ids; repeated rows each give a row; other columns are ignored.
+    A worker encodes a text and makes its result in one go, so ids need not
+    leave it. Long unsplit pieces are encoded in parts by several tasks first.
     """
-    path = vocabulary or default_vocabulary()
     rows = docs.select("doc_id", text_of().alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    # Only a text longer than a leaf can hold an unsplit stretch longer than a leaf.
-    longest = F.when(F.octet_length("text") > leaf_bytes,
-                     F.array_max(F.transform(F.split("text", " "), F.octet_length))).otherwise(0)
-    unsplit = longest > leaf_bytes
+    out = f"doc_id {id_type}, {columns}"
+    leaf_ddl = f"row bigint, doc_id {id_type}, run int, leaf int, raw boolean, part binary"
+    out_schema, leaf_schema = (to_arrow_schema(docs.sparkSession.createDataFrame([], ddl).schema) for ddl in (out, leaf_ddl))
+    # A piece lies within a stretch of spaces or one of other characters.
+    stretches = [F.array_max(F.transform(F.split("text", between), F.octet_length)) for between in (r"(?U)\s+", r"(?U)\S+")]
+    unsplit = F.when(F.octet_length("text") > leaf_bytes, F.greatest(*stretches) > leaf_bytes).otherwise(False)
+
+    def results(c: Codec, doc_ids: pa.Array, ids: Iterator[bytes]) -> pa.RecordBatch:
+        made = zip(*(result(c, x) for x in ids), strict=True)
+        return pa.RecordBatch.from_arrays(
+            [doc_ids, *(pa.array(x, f.type) for x, f in zip(made, list(out_schema)[1:], strict=True))], schema=out_schema)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = codec(path, leaf_bytes).encode
+        c = codec(path, leaf_bytes)
         for batch in batches:
             for part in _slices(batch):
-                ids = pa.array([encode_text(t) for t in part.column(1).to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], names=["doc_id", "ids"])
+                yield results(c, part.column(0), (c.encode(t.as_py()) for t in part.column(1)))
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = codec(path, leaf_bytes)
@@ -175,18 +182,25 @@ def encode(docs: DataFrame, vocabulary: str | None = None, leaf_bytes: int = LEA
         runs: dict[int, list[bytes]] = {}
         for x in group.sort_by("leaf").select(["run", "part"]).to_pylist():
             runs.setdefault(x["run"], []).append(x["part"])
-        ids = b"".join(c.join(run) for run in runs.values())
-        return pa.table({"doc_id": group.column("doc_id").slice(0, 1), "ids": pa.array([ids], pa.binary())})
+        doc_id = group.column("doc_id").slice(0, 1).combine_chunks()
+        return pa.Table.from_batches([results(c, doc_id, iter([b"".join(c.join(run) for run in runs.values())]))])
 
-    out = f"doc_id {id_type}, ids binary"
-    leaf_ddl = f"row bigint, doc_id {id_type}, run int, leaf int, raw boolean, part binary"
-    leaf_schema = to_arrow_schema(docs.sparkSession.createDataFrame([], leaf_ddl).schema)
     parts = (rows.filter(unsplit).withColumn("row", F.monotonically_increasing_id())
              .mapInArrow(leaves, leaf_ddl).repartition("row", "leaf").mapInArrow(encoded, leaf_ddl))
     return (rows.filter(~unsplit).mapInArrow(whole, out)
             .unionByName(parts.groupBy("row").applyInArrow(joined, out)))
 
 
+def encode(docs: DataFrame, vocabulary: str | None = None, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    """``doc_id`` and ``ids`` (binary, little-endian 32-bit token ids) of every row.
+
+    Equals the ``tokenizers`` encoding without added special tokens; the strings
+    of special tokens inside a text become those tokens. Null texts are empty
+    and give no ids; repeated rows each give a row; other columns are ignored.
+    """
+    return _each_text(docs, vocabulary or default_vocabulary(), leaf_bytes, "ids binary", lambda c, ids: (ids,))
+
+
 def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Smaller batches, so that results of long texts do not pile up."""
     for i in range(0, batch.num_rows, rows):
@@ -208,20 +222,19 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return rows.mapInArrow(texts, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, text string")
 
 
-def token_digests(decoded: DataFrame) -> DataFrame:
-    """Per row: token count and digests of the decimal ids and of the decoded text."""
-    @F.pandas_udf("string")
-    def decimal(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: ",".join(map(str, np.frombuffer(x or b"", ID).tolist())))
+def round_trip(docs: DataFrame, vocabulary: str | None = None, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    """Per row: token count and digests of the decimal ids and of the text decoded from them.
+
+    Odd rows are treated as in :func:`encode`.
+    """
+    def digests(c: Codec, ids: bytes) -> tuple[int, str, str]:
+        decimal = ",".join(map(str, np.frombuffer(ids, ID).tolist()))
+        return len(ids) // ID.itemsize, sha256(decimal.encode()).hexdigest(), sha256(c.decode(ids).encode()).hexdigest()
 
-    return decoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(decimal("ids"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text"), 256).alias("decoded_sha256"),
-    )
+    return _each_text(docs, vocabulary or default_vocabulary(), leaf_bytes,
+                      "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digests)
 
 
 def bpe_round_trip(spark, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
-    return token_digests(decode(encode(table(spark, tables_dir, "documents"))))
+    return round_trip(table(spark, tables_dir, "documents"))

@@ -34,8 +34,16 @@ def test_codec_equals_tokenizers_for_any_leaf_size(reference):
             assert codec.decode(ids) == text
 
 
+@pytest.mark.parametrize("unit", [" ", "\n", " \u00a0\n", "a", "!", "é", "123"])
+def test_a_million_equal_characters(reference, unit):
+    text = "start" + unit * (1_000_000 // len(unit)) + "end"
+    ids = bpe.codec(bpe.default_vocabulary()).encode(text)
+    assert np.frombuffer(ids, bpe.ID).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_encode_table_with_odd_rows(spark, reference):
-    texts = [None, "", " ", "same", "same", "x" * 900, "word " + "ab" * 700 + " end\n\n  <|endoftext|>", "y " * 500]
+    texts = [None, "", " ", "same", "same", "x" * 900, "word " + "ab" * 700 + " end\n\n  <|endoftext|>", "y " * 500,
+             "gap" + " \n" * 600 + "end", " " * 700]
     docs = spark.createDataFrame([(i if i else None, t, "clash") for i, t in enumerate(texts)],
                                  "doc_id bigint, text string, ids string")
     got = bpe.decode(bpe.encode(docs, leaf_bytes=100)).collect()
@@ -48,7 +56,7 @@ def test_encode_table_with_odd_rows(spark, reference):
 
 def test_digests(spark):
     docs = spark.createDataFrame([(1, "Hello world"), (2, None)], "doc_id int, text string")
-    rows = {r.doc_id: r for r in bpe.token_digests(bpe.decode(bpe.encode(docs))).collect()}
+    rows = {r.doc_id: r for r in bpe.round_trip(docs).collect()}
     import hashlib
 
     assert rows[1].n_tokens == 2
