@@ -198,7 +198,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return rows.mapInArrow(scan, f"doc_id {kind}, text string, found array<struct<kind:string,start:bigint,end:bigint>>")
 
 
-def _masked(text: str, spans: list[tuple[int, str, int]]) -> str:
+def masked(text: str, spans: list[tuple[int, str, int]]) -> str:
     """The text with ``<kind>`` in place of each span; overlapping spans are one, named by the first."""
     parts, at = [], 0
     for start, kind, end in spans:
@@ -218,7 +218,7 @@ def mask(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 segment = batch.slice(k, SEGMENT)
                 texts = segment.column(at).to_pylist()
                 found = find([t or "" for t in texts])
-                new = [t if t is None else _masked(t, spans) for t, spans in zip(texts, found, strict=True)]
+                new = [t if t is None else masked(t, spans) for t, spans in zip(texts, found, strict=True)]
                 yield segment.set_column(at, segment.schema.field(at), pa.array(new, segment.schema.field(at).type))
 
     hidden = docs.mapInArrow(hide, docs.schema)
@@ -227,7 +227,7 @@ def mask(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def _joined(found):
+def joined_spans(found):
     return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
@@ -238,8 +238,8 @@ def secret_report(docs: DataFrame) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in base]
     return find_secrets(docs).select(
         "doc_id", *counts,
-        F.sha2(_joined(F.filter("found", lambda x: x["kind"].isin(base))), 256).alias("base_sha256"),
-        _joined(F.col("found")).alias("spans"))
+        F.sha2(joined_spans(F.filter("found", lambda x: x["kind"].isin(base))), 256).alias("base_sha256"),
+        joined_spans(F.col("found")).alias("spans"))
 
 
 def document_secrets(spark, tables_dir: str) -> DataFrame:
