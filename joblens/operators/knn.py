@@ -11,21 +11,24 @@ heavily (equal texts have equal embeddings), so the search runs over
    vector under the (distance, jid) order); a window with a rank limit does
    this with a partial limit before the shuffle, so a vector shared by a third
    of all rows is cut down map-side;
-2. distinct test and training vectors are hashed into blocks of bounded size;
-   every (test block, training block) pair forms one group and a NumPy kernel
-   computes exact distances inside the task, a chunk of test vectors at a time
-   (so memory does not grow with the block), and emits only each test
-   vector's ``k`` best candidates per task, never all pairs. Larger blocks mean
-   fewer copies of each vector in the shuffle;
-3. candidates from all training blocks are merged with a rank-limited window
-   per (test vector, task), whose partitions hold at most ``k`` rows per
-   training block;
+2. distinct training vectors are divided into cells around sampled pivots. A
+   test vector first searches the cell of its nearest pivot. The distance of
+   the ``k``-th neighbour found there limits the rest of the search: a cell is
+   skipped when the triangle inequality, or the plane half-way between two
+   pivots, puts all its vectors beyond that distance;
+3. cells and the test vectors that visit them are dealt into blocks of bounded
+   size; every (test block, training block) pair forms one group and a NumPy
+   kernel computes exact distances inside the task, a chunk of test vectors at a
+   time (so memory does not grow with the block), and emits only each test
+   vector's ``k`` best candidates per task, never all pairs. A rank-limited
+   window per (test vector, task) merges them;
 4. predictions (majority vote with ties to the smallest target, or the mean)
    are made once per distinct test vector and task, and joined back to every
    test row taking part in the task.
 
-One search serves all tasks. The cost is quadratic in the number of distinct
-vectors, the price of an exact answer.
+One search serves all tasks. A test vector equal to a training vector with
+``k`` rows is done after its own cell. How much others skip depends on how
+clustered the vectors are; where all lie equally far apart, every cell is visited.
 """
 
 from __future__ import annotations
@@ -45,6 +48,12 @@ SAMPLED_TRAINING = 2_000
 SAMPLED_TESTS = 256
 
 
+# Cells of the exact search; their pivots go to every task, as a few megabytes.
+MOST_PIVOTS = 2_048
+# Rounding of a distance computed by a matrix product, as a share of the vectors' length.
+ROUNDING = 1e-6
+
+
 @dataclass(frozen=True)
 class Task:
     """A prediction task: its name, target column and whether targets are numbers."""
@@ -134,7 +143,8 @@ def _block_kernel(k: int, task_names: list[str]):
         # stays bounded whatever the block sizes.
         unorm = np.einsum("ij,ij->i", uvec, uvec)
         scale = float(unorm.max()) if len(unorm) else 0.0
-        step = max(1, int(16_000_000 // max(1, len(uvec))))
+        widest = max([len(uvec), *(len(cols) for _, _, cols in per_task)])
+        step = max(1, 16_000_000 // widest)
         out = []
         for s in range(0, len(tvec), step):
             chunk = tvec[s:s + step]
@@ -241,22 +251,117 @@ def neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
     return _exact_search(test_vecs, train_vecs, cands, tasks, k, block_size)
 
 
+def _in_groups(test_at: DataFrame, train_at: DataFrame, test_vecs: DataFrame, train_vecs: DataFrame,
+               cands: DataFrame, tasks: list[Task], k: int, size: int) -> DataFrame:
+    """Best candidates of test vectors among the training vectors that share a ``code``.
+
+    ``test_at`` and ``train_at`` hold ``vec_id, code``. A code may hold any share
+    of the vectors: both of its sides are dealt into chunks of about ``size``.
+    """
+    def chunks(keys: DataFrame, name: str) -> DataFrame:
+        return keys.groupBy("code").agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("int").alias(name))
+
+    sizes = chunks(train_at, "rbs").join(chunks(test_at, "tbs"), "code").checkpoint(eager=True)
+    test_keys = test_at.join(sizes, "code").select(
+        "vec_id", "code", F.pmod(F.col("vec_id"), F.col("tbs")).alias("tb"),
+        F.explode(F.sequence(F.lit(0), F.col("rbs") - 1)).alias("rb"))
+    train_keys = train_at.join(sizes, "code").select(
+        "vec_id", "code", F.explode(F.sequence(F.lit(0), F.col("tbs") - 1)).alias("tb"),
+        F.pmod(F.col("vec_id"), F.col("rbs")).alias("rb"))
+    test_side = test_keys.join(_test_rows(test_vecs), "vec_id")
+    train_side = train_keys.join(_train_rows(train_vecs, cands), "vec_id")
+    return test_side.unionByName(train_side).groupBy("code", "tb", "rb").applyInPandas(
+        _block_kernel(k, [t.name for t in tasks]), schema=_FOUND)
+
+
+def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    square = (vectors ** 2).sum(axis=1)[:, None] + (pivots ** 2).sum(axis=1) - 2.0 * (vectors @ pivots.T)
+    return np.sqrt(np.maximum(square, 0.0))
+
+
+def _cell_udf(pivots: np.ndarray):
+    """Pandas UDF: the nearest pivot of each vector and the distance to it."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("code int, away double")
+    def cell(vectors: pd.Series) -> pd.DataFrame:
+        away = _distances(np.stack(vectors.to_numpy()).astype(np.float64), pivots)
+        return pd.DataFrame({"code": away.argmin(axis=1), "away": away.min(axis=1)})
+
+    return cell
+
+
+def _visits_udf(pivots: np.ndarray, nearest: np.ndarray, farthest: np.ndarray):
+    """Pandas UDF: the cells, besides its own, that may hold a vector within ``reach`` of each vector.
+
+    ``nearest`` and ``farthest`` are each cell's least and greatest distance from its pivot.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    longest = float(np.sqrt((pivots ** 2).sum(axis=1).max()))
+
+    @pandas_udf("array<int>")
+    def visits(vectors: pd.Series, code: pd.Series, reach: pd.Series) -> pd.Series:
+        x, own = np.stack(vectors.to_numpy()).astype(np.float64), code.to_numpy()
+        at = np.arange(len(x))
+        slack = ROUNDING * (np.sqrt((x ** 2).sum(axis=1))[:, None] + longest)
+        away, between = _distances(x, pivots), _distances(pivots[own], pivots)
+        # All vectors of a cell lie beyond the plane half-way between its pivot and any other.
+        beyond = (away ** 2 - away[at, own][:, None] ** 2) / (2 * np.maximum(between, slack))
+        least = np.maximum.reduce([away - farthest, nearest - away, np.where(between > slack, beyond, 0.0)])
+        near = least - slack <= reach.to_numpy()[:, None]
+        near[at, own] = False
+        return pd.Series([np.flatnonzero(row) for row in near])
+
+    return visits
+
+
+def _cells(train_vecs: DataFrame, n: int) -> tuple[np.ndarray, DataFrame]:
+    """``n`` sampled pivots, and ``vec_id, code, away`` of every training vector."""
+    sample = train_vecs.orderBy(F.hash("vec_id"), "vec_id").limit(n).select("vec").toPandas()
+    pivots = np.stack(sample["vec"].to_numpy()).astype(np.float64)
+    return pivots, train_vecs.select("vec_id", _cell_udf(pivots)("vec").alias("c")).select("vec_id", "c.*").checkpoint(eager=True)
+
+
+def _further_visits(first: DataFrame, test_vecs: DataFrame, test_at: DataFrame, train_at: DataFrame,
+                    cands: DataFrame, pivots: np.ndarray, k: int) -> DataFrame:
+    """``vec_id, code`` of the cells that test vectors must still visit after their own.
+
+    ``first`` holds what they found there. Who found fewer than ``k`` rows for a
+    task, though the table has them, visits every cell.
+    """
+    wanted = {r["task"]: min(k, r["count"]) for r in cands.groupBy("task").count().collect()}
+    want = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])
+    lists = first.groupBy("test_id", "task").agg(F.count(F.lit(1)).alias("have"), F.max("dist").alias("dist"))
+    reach = (lists.filter(F.col("have") >= want[F.col("task")]).groupBy("test_id")
+             .agg(F.count(F.lit(1)).alias("full"), F.max("dist").alias("dist"))
+             .filter(F.col("full") == len(wanted)).select(F.col("test_id").alias("vec_id"), "dist"))
+    spans = train_at.groupBy("code").agg(F.min("away").alias("nearest"), F.max("away").alias("farthest")).toPandas()
+    # A pivot whose own cell is empty is never visited.
+    nearest, farthest = np.full(len(pivots), np.inf), np.full(len(pivots), -np.inf)
+    nearest[spans["code"]], farthest[spans["code"]] = spans["nearest"], spans["farthest"]
+    placed = test_vecs.join(test_at, "vec_id").join(reach, "vec_id", "left")
+    cells = _visits_udf(pivots, nearest, farthest)("vec", "code", F.coalesce("dist", F.lit(math.inf)))
+    return placed.select("vec_id", F.explode(cells).alias("code"))
+
+
 def _exact_search(test_vecs: DataFrame, train_vecs: DataFrame, cands: DataFrame,
                   tasks: list[Task], k: int, block_size: int) -> DataFrame:
-    """Blocked exact search of ``test_vecs`` against all training vectors."""
-    n_train = train_vecs.count()
-    n_test = test_vecs.count()
-    tb = max(1, math.ceil(n_test / block_size))
-    rb = max(1, math.ceil(n_train / block_size))
-    test_side = _test_rows(test_vecs).select(
-        F.pmod(F.col("vec_id"), F.lit(tb)).alias("tb"),
-        F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rb"), "*")
-    train_side = _train_rows(train_vecs, cands).select(
-        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tb"),
-        F.pmod(F.col("vec_id"), F.lit(rb)).alias("rb"), "*")
-    found = test_side.unionByName(train_side).groupBy("tb", "rb").applyInPandas(
-        _block_kernel(k, [t.name for t in tasks]), schema=_FOUND)
-    return _best(found, k)
+    """Exact search of ``test_vecs`` among all training vectors, skipping cells that are too far."""
+    n_cells = min(MOST_PIVOTS, math.ceil(train_vecs.count() / block_size))
+    if n_cells <= 1:
+        blocks = max(1, math.ceil(test_vecs.count() / block_size))
+        test_side = _test_rows(test_vecs).select(F.pmod(F.col("vec_id"), F.lit(blocks)).alias("tb"), "*")
+        train_side = _train_rows(train_vecs, cands).select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("tb"), "*")
+        return _best(test_side.unionByName(train_side).groupBy("tb").applyInPandas(
+            _block_kernel(k, [t.name for t in tasks]), schema=_FOUND), k)
+    pivots, train_at = _cells(train_vecs, n_cells)
+    test_at = test_vecs.select("vec_id", _cell_udf(pivots)("vec")["code"].alias("code")).checkpoint(eager=True)
+    first = _best(_in_groups(test_at, train_at.drop("away"), test_vecs, train_vecs, cands, tasks, k, block_size), k)
+    first = first.drop("rank").checkpoint(eager=True)
+    visits = _further_visits(first, test_vecs, test_at, train_at, cands, pivots, k).checkpoint(eager=True)
+    rest = _in_groups(visits, train_at.drop("away"), test_vecs, train_vecs, cands, tasks, k, block_size)
+    return _best(first.unionByName(rest), k)
 
 
 def _planes(sample: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -339,22 +444,9 @@ def approx_neighbours(rows: DataFrame, vec: str, tasks: list[Task], k: int = 5,
     def bucketed(df: DataFrame, within: float) -> DataFrame:
         return df.select("vec_id", F.explode(_codes_udf(axes, cuts, within)(F.col("vec"))).alias("code"))
 
-    def chunks(keys: DataFrame, name: str) -> DataFrame:
-        return keys.groupBy("code").agg(F.ceil(F.count(F.lit(1)) / F.lit(bucket_size)).cast("int").alias(name))
-
     train_b = bucketed(train_vecs, -1.0).checkpoint(eager=True)
     test_b = bucketed(test_vecs, reach).checkpoint(eager=True)
-    sizes = chunks(train_b, "rbs").join(chunks(test_b, "tbs"), "code").checkpoint(eager=True)
-    test_keys = test_b.join(F.broadcast(sizes), "code").select(
-        "vec_id", "code", F.pmod(F.col("vec_id"), F.col("tbs")).alias("tb"),
-        F.explode(F.sequence(F.lit(0), F.col("rbs") - 1)).alias("rb"))
-    train_keys = train_b.join(F.broadcast(sizes), "code").select(
-        "vec_id", "code", F.explode(F.sequence(F.lit(0), F.col("tbs") - 1)).alias("tb"),
-        F.pmod(F.col("vec_id"), F.col("rbs")).alias("rb"))
-    test_side = test_keys.join(_test_rows(test_vecs), "vec_id")
-    train_side = train_keys.join(_train_rows(train_vecs, cands), "vec_id")
-    found = test_side.unionByName(train_side).groupBy("code", "tb", "rb").applyInPandas(
-        _block_kernel(k, [t.name for t in tasks]), schema=_FOUND)
+    found = _in_groups(test_b, train_b, test_vecs, train_vecs, cands, tasks, k, bucket_size)
     approx = _best(found, k).checkpoint(eager=True)
     # Lists a bucket search left short (fewer than k, or fewer than the task's
     # eligible rows) are replaced by an exact search of those test vectors.

@@ -187,3 +187,48 @@ def test_vector_id_collisions_are_refused(spark):
     with pytest.raises(ValueError, match="collision"):
         knn._check_ids(df)
     knn._check_ids(df.filter("vec_id = 2"))
+
+
+@pytest.fixture(scope="module")
+def clustered(spark):
+    """Twelve groups of vectors far from each other, one of them large, with repeated vectors and equal distances."""
+    pick = np.random.default_rng(7)
+    centres = pick.normal(0, 50, (12, 6))
+    rows = []
+    for i in range(1500):
+        group = 0 if i % 3 == 0 else int(pick.integers(12))
+        vec = (centres[group] + pick.integers(-2, 3, 6)).tolist()
+        rows.append((f"j{i % 1400:04d}", "test" if i % 5 == 0 else "train", vec, "ab"[i % 2] if i % 7 else None, i))
+    rows.append(("far", "test", [1e4] * 6, "a", 0))
+    return spark.createDataFrame(rows, "jid string, split string, v array<double>, lab string, num bigint"), rows
+
+
+def test_search_by_cells_equals_brute_force(clustered):
+    df, rows = clustered
+    tasks = [knn.Task("lab", "lab", False), knn.Task("num", "num", True)]
+    got = {}
+    for r in knn.neighbours(df, "v", tasks, k=4, block_size=40).collect():
+        got.setdefault((r.test_id, r.task), []).append((r.dist, r.jid))
+    ids = {tuple(r.v): r.id for r in df.select("v", knn._vector_id(knn.F.col("v")).alias("id")).collect()}
+    train = [r for r in rows if r[1] == "train"]
+    vectors = np.array([r[2] for r in train])
+    tests = {tuple(r[2]) for r in rows if r[1] == "test"}
+    assert len(got) == 2 * len(tests)
+    for vec in tests:
+        dist = np.sqrt(((vectors - np.array(vec)) ** 2).sum(axis=1))
+        for task, column in (("lab", 3), ("num", 4)):
+            best = sorted((d, r[0]) for d, r in zip(dist, train, strict=True) if r[column] is not None)[:4]
+            found = sorted(got[ids[vec], task])
+            assert [j for _, j in found] == [j for _, j in best]
+            assert [d for d, _ in found] == pytest.approx([d for d, _ in best])
+
+
+def test_far_cells_are_skipped(clustered):
+    df, _ = clustered
+    tasks = [knn.Task("num", "num", True)]
+    test_vecs, train_vecs, cands = knn._prepare(df, "v", tasks, 4, "split")
+    pivots, train_at = knn._cells(train_vecs, 24)
+    test_at = test_vecs.select("vec_id", knn._cell_udf(pivots)("vec")["code"].alias("code"))
+    first = knn._best(knn._in_groups(test_at, train_at.drop("away"), test_vecs, train_vecs, cands, tasks, 4, 100), 4)
+    visits = knn._further_visits(first, test_vecs, test_at, train_at, cands, pivots, 4).count()
+    assert visits < 0.3 * 23 * test_vecs.count()
