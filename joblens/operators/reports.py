@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from joblens import config
 from joblens.functions import features as fx
 
+# Jobs below this duration count as short.
+SHORT_MINUTES = 60
+
 
 def with_month(df: DataFrame, adt: str = "adt") -> DataFrame:
     return df.withColumn("ym", fx.month_key(adt))
@@ -124,20 +127,22 @@ def jobs_per_month(band: DataFrame) -> DataFrame:
     return _count(with_month(band), "ym")
 
 
-def node_bucket_counts(band: DataFrame, buckets=config.NODE_BUCKETS) -> DataFrame:
-    """Band jobs per node-count range; all ranges appear, empty ones with 0.
+def every_bucket(counts: DataFrame, buckets=config.NODE_BUCKETS) -> DataFrame:
+    """``node_bucket, n_jobs`` with a row for every range, empty ones with 0.
 
-    One global aggregation with a conditional count per range (so no join with
-    a label table), unpivoted into one row per range.
+    One global aggregation with a conditional sum per range (so no join with a
+    label table), unpivoted into one row per range.
     """
-    bucket = fx.node_bucket("nnuma", buckets)
-    agg = band.agg(*[
-        F.count_if(bucket == F.lit(label)).alias(f"b{i}") for i, (label, _, _) in enumerate(buckets)
-    ])
-    return agg.select(F.explode(F.array(*[
-        F.struct(F.lit(label).alias("node_bucket"), F.col(f"b{i}").cast("bigint").alias("n_jobs"))
-        for i, (label, _, _) in enumerate(buckets)
-    ])).alias("s")).select("s.node_bucket", "s.n_jobs")
+    labels = [label for label, _, _ in buckets]
+    agg = counts.agg(*[F.sum(F.when(F.col("node_bucket") == label, F.col("n_jobs"))).alias(f"b{i}") for i, label in enumerate(labels)])
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(label).alias("node_bucket"), F.coalesce(f"b{i}", F.lit(0)).cast("bigint").alias("n_jobs"))
+        for i, label in enumerate(labels)])))
+
+
+def node_bucket_counts(band: DataFrame, buckets=config.NODE_BUCKETS) -> DataFrame:
+    """Band jobs per node-count range; all ranges appear, empty ones with 0."""
+    return every_bucket(_count(band, fx.node_bucket("nnuma", buckets).alias("node_bucket")), buckets)
 
 
 def exit_state_by_month(band: DataFrame) -> DataFrame:
@@ -192,7 +197,7 @@ def power_hist_total(band: DataFrame) -> DataFrame:
     return _count(power_series(band), "series", "watt")
 
 
-def short_job_count(band: DataFrame, minutes: int = 60) -> DataFrame:
+def short_job_count(band: DataFrame, minutes: int = SHORT_MINUTES) -> DataFrame:
     """Band jobs shorter than ``minutes`` whole minutes, and all band jobs."""
     return band.agg(
         F.count_if(fx.duration_minutes("duration") < minutes).alias("short_jobs"),

@@ -43,3 +43,26 @@ def test_workload_reports_equal_single_reports(spark):
                     keys = [k for k in d if k not in {"ym", "n_jobs", "short_jobs", "band_jobs", "bin_lo", "bin_hi", "total", "offset"}]
                     key = "|".join(str(d[k]) for k in keys)
                     assert got[(name, d.get("ym"), key, metric)] == d[metric]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_reports_from_base_equal_single_reports(spark, tables):
+    from joblens.plans import workload
+
+    folder = data_dir(tables)
+    made = workload.workload_reports(spark.read.parquet(f"{folder}/job_release.parquet"))
+    assert len(made) == 15
+    for name, table in made.items():
+        assert "FileScan" not in table._jdf.queryExecution().executedPlan().toString(), name
+        assert_same_rows(spark_rows(table), spark_rows(getattr(jobs, name)(spark, folder)))
+
+
+def test_bases_of_parts_add_up(spark):
+    from joblens.plans import workload
+
+    release = spark.read.parquet(f"{data_dir('sf0.01')}/job_release.parquet")
+    parts = [workload.workload_base(release.filter(f"abs(hash(jid)) % 3 = {i}")) for i in range(3)]
+    assert_same_rows(spark_rows(workload.merge_bases(*parts)), spark_rows(workload.workload_base(release)))
+    empty = workload.reports_from(workload.workload_base(release.limit(0)))
+    assert empty["short_job_count"].first() == (0, 0)
+    assert {r.n_jobs for r in empty["node_bucket_counts"].collect()} == {0}
