@@ -2,18 +2,21 @@
 
 Commands:
 
-* ``publish INPUT OUTPUT --model-dir DIR [--ratio 0.8] [--format csv|parquet]``:
-  clean, pseudonymize, split, embed and write the published job table. The
-  salt is read from the session setting ``spark.joblens.secret.salt`` (pass it with
+* ``publish INPUT OUTPUT (--model-dir DIR | --encoder MODULE:NAME) [--ratio 0.8]
+  [--format csv|parquet]``: clean, pseudonymize, split, embed and write the
+  published job table. Texts are encoded by the exported model in ``DIR``, or by
+  what ``NAME`` in ``MODULE`` returns when called on a worker. The salt is read from the session setting ``spark.joblens.secret.salt`` (pass it with
   ``--conf`` from a secret store); it is never printed.
 * ``report RELEASE OUTPUT``: every workload report, written in one job.
-* ``baselines RELEASE OUTPUT``: nearest-neighbour baseline scores.
+* ``baselines RELEASE OUTPUT [--approximate]``: nearest-neighbour baseline scores,
+  by the exact search or by the one that visits nearby buckets only.
 """
 
 from __future__ import annotations
 
 import argparse
 from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     pub = sub.add_parser("publish")
     pub.add_argument("input")
     pub.add_argument("output")
-    pub.add_argument("--model-dir", required=True)
+    encoder = pub.add_mutually_exclusive_group(required=True)
+    encoder.add_argument("--model-dir")
+    encoder.add_argument("--encoder")
     pub.add_argument("--ratio", type=float, default=0.8)
     pub.add_argument("--format", choices=["csv", "parquet"])
     rep = sub.add_parser("report")
@@ -33,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     base = sub.add_parser("baselines")
     base.add_argument("release")
     base.add_argument("output")
+    base.add_argument("--approximate", action="store_true")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"joblens-{args.command}").getOrCreate()
@@ -45,8 +51,8 @@ def main(argv: list[str] | None = None) -> None:
         from joblens.sources.tables import scan_dump
 
         raw = scan_dump(spark, args.input, args.format)
-        publish(raw, args.output, session_salt(spark), partial(OnnxSentenceEncoder, args.model_dir),
-                ratio=args.ratio)
+        factory = partial(OnnxSentenceEncoder, args.model_dir) if args.model_dir else resolve_name(args.encoder)
+        publish(raw, args.output, session_salt(spark), factory, ratio=args.ratio)
     elif args.command == "report":
         from joblens.plans.workload import workload_reports, write_reports
 
@@ -54,7 +60,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from joblens.plans.baselines import baseline_experiments
 
-        baseline_experiments(spark.read.parquet(args.release)).write.parquet(args.output)
+        scores = baseline_experiments(spark.read.parquet(args.release), approximate=args.approximate)
+        scores.write.parquet(args.output)
 
 
 if __name__ == "__main__":

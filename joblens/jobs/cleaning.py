@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from joblens import config
 from joblens.functions import features as fx
 from joblens.functions.numbers import is_number, parse_double, parse_long
-from joblens.operators import cleaning, reports
+from joblens.operators import cleaning, records, reports
 from joblens.session import work_path
 from joblens.sources.tables import load_table, resolve_aliases
 
@@ -97,3 +97,8 @@ def dump_pclass_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     derived = clean.withColumn("flops", fx.flops()).withColumn("mbwidth", fx.mbwidth())
     derived = derived.withColumn("opint", fx.opint()).withColumn("pclass", fx.pclass())
     return reports.pclass_by_month(reports.power_band(derived))
+
+
+def one_record_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest exported row of every job, with counts of its rows and versions."""
+    return records.latest_records(_dump(spark, tables_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from joblens.operators import leaks
 from joblens.operators import pseudonyms as ps
 from joblens.session import work_path
 from joblens.sources.tables import load_table
@@ -71,3 +72,9 @@ def incremental_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "incremental_map")
     ps.write_map(m, path)
     return ps.read_map(spark, path)
+
+
+def leaked_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Original identifiers of the dump found in each text column of the tables meant for others."""
+    tables = {name: load_table(spark, tables_dir, name) for name in ("job_release", "prior_map")}
+    return leaks.identifier_hits(leaks.originals(_dump(spark, tables_dir)), tables)

@@ -86,16 +86,17 @@ def scores(preds: DataFrame) -> DataFrame:
 
 
 def baseline_experiments(release: DataFrame, encodings: tuple[str, ...] = ("sb", "int_anon"),
-                         k: int = 5, anon_encoder: Callable[[], embeddings.Encoder] | None = None
-                         ) -> DataFrame:
+                         k: int = 5, anon_encoder: Callable[[], embeddings.Encoder] | None = None,
+                         approximate: bool = False) -> DataFrame:
     """Scores of every (encoding, task): ``(encoding, task, class, metric, value)``.
 
-    Passing ``anon_encoder`` adds the ``sb_anon`` encoding.
+    Passing ``anon_encoder`` adds the ``sb_anon`` encoding. ``approximate`` looks
+    for neighbours in nearby buckets only.
     """
     rows = baseline_rows(release, anon_encoder=anon_encoder)
     if anon_encoder is not None and "sb_anon" not in encodings:
         encodings = (*encodings, "sb_anon")
     # Fixed before scoring, which reads them once per kind of task.
-    parts = [scores(vote_predictions(rows, e, TASKS, k).checkpoint()).select(F.lit(e).alias("encoding"), "*")
+    parts = [scores(vote_predictions(rows, e, TASKS, k, approximate).checkpoint()).select(F.lit(e).alias("encoding"), "*")
              for e in encodings]
     return reduce(lambda a, b: a.unionByName(b), parts)

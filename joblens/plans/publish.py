@@ -78,24 +78,25 @@ def publish(raw: DataFrame, output_path: str, salt: str,
 
     ``rejects_path`` also keeps the rows cleaning drops, with their first broken rule.
     """
-    # Staged rows hold original identifiers, so they go when the job ends, however it ends.
-    staging = work_path(raw.sparkSession, "staged")
+    # Staged rows and the texts of vectors hold original identifiers, so they go when the job ends, however it ends.
+    staging, vectors = (work_path(raw.sparkSession, name) for name in ("staged", "vectors"))
     try:
-        _publish(stage(raw, staging, rejects_path), output_path, salt, encoder_factory, ratio, dim,
+        _publish(stage(raw, staging, rejects_path), vectors, output_path, salt, encoder_factory, ratio, dim,
                  row_group_rows, max_broadcast_bytes)
     finally:
         remove_own(raw.sparkSession, staging)
+        remove_own(raw.sparkSession, vectors)
     return output_path
 
 
-def _publish(staged: DataFrame, output_path: str, salt: str, encoder_factory: Callable[[], embeddings.Encoder],
+def _publish(staged: DataFrame, vectors: str, output_path: str, salt: str, encoder_factory: Callable[[], embeddings.Encoder],
              ratio: float, dim: int, row_group_rows: int, max_broadcast_bytes: int) -> None:
     report = pseudonyms.collision_report(pseudonyms.hmac_map(staged, salt))
     pseudonyms.assert_collision_free(report)
     threshold = splits.split_threshold(staged.select("adt"), ratio).collect()[0].threshold
     labelled = splits.label_split(pseudonyms.hmac_pseudonymize(staged, salt), threshold)
-    lookup = embeddings.materialize(
-        embeddings.encode_texts(embeddings.distinct_texts(staged), encoder_factory, dim))
+    embeddings.encode_texts(embeddings.distinct_texts(staged), encoder_factory, dim).write.parquet(vectors)
+    lookup = staged.sparkSession.read.parquet(vectors)
     n_texts = lookup.count()
     lookup_bytes = n_texts * (dim * 4 + 256)
     columns = [c for c in config.RELEASE_COLUMNS if c != "embedding"]
