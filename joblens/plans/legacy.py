@@ -38,7 +38,7 @@ def legacy_monthly_build(spark: SparkSession, csv_folder: str, output_path: str,
         labels = pseudonyms.extend_sequential_map(prior_map, raw)
     labels = labels.checkpoint(eager=True)
     pseudonyms.write_map(labels, map_path)
-    anon = _apply_with_nulls(raw.withColumn("source_text", fx.embed_text(*config.EMBED_SOURCE)), labels)
+    anon = label_identifiers(raw.withColumn("source_text", fx.embed_text(*config.EMBED_SOURCE)), labels)
     derived = derive_features(cleaning.clean_job_log(anon, keep=["source_file", "source_text"]))
     derived = derived.withColumn("embed_text", F.col("source_text")).drop("source_text")
     embedded = embeddings.embed(derived, encoder_factory)
@@ -47,7 +47,7 @@ def legacy_monthly_build(spark: SparkSession, csv_folder: str, output_path: str,
     return output_path
 
 
-def _apply_with_nulls(raw: DataFrame, labels: DataFrame) -> DataFrame:
+def label_identifiers(raw: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace identifiers by sequential labels; null values get their own label too."""
     out = raw
     for f in config.ID_FEATURES:

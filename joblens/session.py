@@ -52,6 +52,21 @@ def remove_own(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def replace_file(spark: SparkSession, new: str, old: str) -> None:
+    """Move a file onto another path, in one step where the file system can: readers see the old file or the new one."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    overwrite[0] = getattr(fs, "Options$Rename").OVERWRITE
+    fs.FileContext.getFileContext(fs.Path(old).toUri(), spark._jsc.hadoopConfiguration()).rename(fs.Path(new), fs.Path(old), overwrite)
+
+
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of what lies directly in a folder, hidden entries left out."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(f.getPath().toString() for f in found if f.getPath().getName()[0] not in "._")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder for one output."""
     return f"{checkpoint_dir(spark)}/joblens/{name}-{uuid.uuid4().hex[:12]}"

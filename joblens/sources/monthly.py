@@ -3,12 +3,15 @@ and writing the published table in arrival order."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from joblens import config
 from joblens.functions import features as fx
+from joblens.session import files_in, remove_own, replace_file
 
 
 def read_monthly_folder(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataFrame:
@@ -23,6 +26,25 @@ def read_monthly_folder(spark: SparkSession, path: str, glob: str = "*.parquet")
     return df.withColumn("ym", F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", ""))
 
 
+def write_month_files(df: DataFrame, path: str) -> None:
+    """Write one Parquet file per month, ``<path>/<ym>.parquet``, by the column ``ym``.
+
+    All months are written apart first and then moved into place one by one, each
+    in a single step. So ``df`` may read the very files that are replaced, and a
+    failure half-way leaves every month either old or new. A month is one file
+    and thus written by one task, which streams its rows.
+    """
+    spark = df.sparkSession
+    apart = f"{path.rstrip('/')}/_new-{uuid.uuid4().hex[:12]}"
+    try:
+        df.repartition("ym").write.option("maxRecordsPerFile", 0).partitionBy("ym").parquet(apart)
+        for folder in files_in(spark, apart):
+            (file,) = files_in(spark, folder)
+            replace_file(spark, file, f"{path.rstrip('/')}/{folder.rsplit('=', 1)[1]}.parquet")
+    finally:
+        remove_own(spark, apart)
+
+
 def write_monthly(df: DataFrame, path: str, month: Column | None = None) -> None:
     """Write one Parquet folder per month (``ym=YY_MM``), replacing only the months present.
 
