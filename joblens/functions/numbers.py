@@ -49,8 +49,9 @@ def parse_long(c: Column | str) -> Column:
     """Integer of a strictly parsed number truncated toward zero.
 
     Null when the text does not parse, is infinite or NaN, or its truncation
-    does not fit 64 signed bits. The digits before the point are cast directly;
-    an exponent first moves the point within the text, so no digit is rounded.
+    does not fit 64 signed bits. The digits before the point are cast directly.
+    With an exponent, a short text is exact as a decimal of 18 places; in a longer
+    one the point is moved within the text, so that no digit is rounded.
     """
     c = _col(c)
     whole = F.substring_index(c, ".", 1)
@@ -58,7 +59,9 @@ def parse_long(c: Column | str) -> Column:
     has_exponent = (F.instr(c, "e") > 0) | (F.instr(c, "E") > 0)
     return F.when(
         c.rlike(DECIMAL_PATTERN),
-        F.when(has_exponent, _shifted(c).try_cast("bigint")).otherwise(whole.try_cast("bigint")),
+        F.when(~has_exponent, whole.try_cast("bigint"))
+        .otherwise(F.coalesce(F.when(F.length(c) <= 18, c.try_cast("decimal(38,18)").try_cast("bigint")),
+                              _shifted(c).try_cast("bigint"))),
     )
 
 
