@@ -36,6 +36,12 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
     notice pagination popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup
     skip social sponsor sponsored subscribe tags toolbar topbar widget""".split())
 MAIN_WORDS = frozenset("article content entry main post story text".split())
+REPLY_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+# Names such as has-sidebar or no-banner tell how the page is laid out, not what the element holds.
+LAYOUT = re.compile(r"(?:has|no|not|with|without|hide|show|is)[-_A-Z]")
+# A short block like this is a notice, unless it stands in the main text.
+NOTICE = re.compile(r"\W*(?:©|\(c\)|copyright\b)|.*\ball rights reserved\b", re.IGNORECASE)
+NOTICE_WORDS = 25
 
 
 @dataclass
@@ -44,6 +50,7 @@ class Element:
     parent: Element | None
     hint: int
     depth: int
+    holds_main: bool = False
 
 
 @dataclass
@@ -95,6 +102,10 @@ class Page(HTMLParser):
             while self.open.tag in CLOSES.get(tag, ()):
                 self._leave(self.open)
         self.open = Element(tag, self.open, self._hint(tag, attributes), self.open.depth + 1)
+        if self.open.hint == 1:
+            around = self.open.parent
+            while around and not around.holds_main:
+                around.holds_main, around = True, around.parent
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
 
@@ -102,14 +113,17 @@ class Page(HTMLParser):
         """-1 for an element beside the text, 1 for one around it, else 0."""
         if tag in ("html", "body"):
             return 0
-        named = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
-        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+        names = [n for k, v in attributes if k in ("class", "id", "role") for n in (v or "").split() if not LAYOUT.match(n)]
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names)).lower()))
         beside, main = bool(words & ASIDE_WORDS), bool(words & MAIN_WORDS)
+        if tag in MAIN_TAGS:
+            # An article may be about search or banners, but one that is named a comment is one.
+            return -1 if words & REPLY_WORDS and tag == "article" else int(not beside or main)
         if tag in ASIDE_TAGS or beside and not main:
             return -1
         if tag == "header" and not self._around(MAIN_TAGS):
             return -1
-        return int(tag in MAIN_TAGS or main and not beside)
+        return int(main and not beside)
 
     def _around(self, tags: frozenset) -> bool:
         return any(self._inside(tag) for tag in tags)
@@ -137,15 +151,21 @@ class Page(HTMLParser):
         self.current.linked += len(data) * (self.links > 0)
 
 
-def score(block: Block) -> float:
-    """Above 0 for content, below for boilerplate; about the log odds."""
+def score(block: Block, wrappers: frozenset[int] = frozenset()) -> float:
+    """Above 0 for content, below for boilerplate; about the log odds.
+
+    An element around the main text, or one of ``wrappers``, says nothing against what it holds.
+    """
     hints, element = set(), block.element
     while element.parent:
-        hints.add(element.hint)
+        if element.hint == 1 or not element.holds_main and id(element) not in wrappers:
+            hints.add(element.hint)
         element = element.parent
     words = block.text.count(" ") + 1
     value = -0.8 - 3 * min(1.0, block.linked / len(block.text)) + min(words / 15, 2)
     value += 0.5 * (block.text[-1] in ".!?:…\"”»。") + 1.0 * (block.element.tag in ("h1", "p", "pre", "blockquote"))
+    if 1 not in hints and words < NOTICE_WORDS and NOTICE.match(block.text):
+        value -= 8
     return value - 8 if -1 in hints else value + 4 * (1 in hints)
 
 
@@ -172,19 +192,22 @@ def cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     for i, j, weight in edges:
         rest[i][j] = rest[i].get(j, 0) + weight
         rest[j][i] = rest[j].get(i, 0) + weight
+    # Nodes from which no flow can reach the other terminal any more, however it is led later.
+    closed: set[int] = set()
     for start in range(len(left)):
-        while left[start] > 1e-9:
+        while left[start] > 1e-9 and start not in closed:
             came, queue, end = {start: start}, deque([start]), None
             while queue and end is None:
                 i = queue.popleft()
                 for j, room in rest[i].items():
-                    if room > 1e-9 and j not in came:
+                    if room > 1e-9 and j not in came and j not in closed:
                         came[j] = i
                         if left[j] < -1e-9:
                             end = j
                             break
                         queue.append(j)
             if end is None:
+                closed |= came.keys()
                 break
             path, j = [], end
             while j != start:
@@ -219,7 +242,23 @@ def main_text(html: str) -> str:
         if last.get(container, i - 1) != i - 1:
             edges.append((last[container], i, 0.5))
         last[container] = i
-    return "\n".join(b.text for b, content in zip(blocks, cut([score(b) for b in blocks], edges), strict=True) if content)
+    content = cut([score(b) for b in blocks], edges)
+    if not any(content):
+        # Something around most of the text, such as a form, spoke against all of it.
+        content = cut([score(b, _wrappers(blocks)) for b in blocks], edges)
+    return "\n".join(b.text for b, kept in zip(blocks, content, strict=True) if kept)
+
+
+def _wrappers(blocks: list[Block]) -> frozenset[int]:
+    """The elements that hold more than half of the page's text outside links."""
+    held: dict[int, int] = {}
+    for block in blocks:
+        element = block.element
+        while element.parent:
+            held[id(element)] = held.get(id(element), 0) + max(0, len(block.text) - block.linked)
+            element = element.parent
+    total = sum(max(0, len(b.text) - b.linked) for b in blocks)
+    return frozenset(e for e, n in held.items() if 2 * n > total)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

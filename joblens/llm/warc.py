@@ -41,6 +41,11 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 
+def _record_id(page_id: int | None) -> str:
+    """Named after the page, so that a revisit can name a record in any archive; rows that share an id share it."""
+    return f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
+
+
 def _record(page: dict, date: str) -> bytes:
     payload = page["html"].encode()
     sha1 = base64.b32encode(bytes.fromhex(page["payload_digest"])).decode()
@@ -49,12 +54,12 @@ def _record(page: dict, date: str) -> bytes:
     block += b"" if revisit else payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Record-ID": _record_id(page["page_id"]),
         "WARC-Date": date,
         "WARC-Target-URI": None if page["url"] is None else quote(page["url"], safe=_URL_SAFE),
         "WARC-Payload-Digest": f"sha1:{sha1}",
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None,
-        "WARC-Refers-To": f"<urn:page:{page['refers_to']}>" if revisit else None,
+        "WARC-Refers-To": _record_id(page["refers_to"]) if revisit else None,
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),

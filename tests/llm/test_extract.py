@@ -2,6 +2,9 @@
 
 import itertools
 import random
+import time
+
+import pytest
 
 from joblens.llm import extract
 
@@ -50,3 +53,32 @@ def test_table_with_odd_rows(spark):
     assert sorted(r.n_chars for r in rows)[-2:] == [len(TEXT)] * 2 and len(rows) == 6
     assert {r.text for r in rows if r.page_id in (2, None, 4)} == {""}
     assert extract.extract_text(pages.limit(0)).count() == 0
+
+
+ARTICLE = "<p>The harbour was rebuilt after the storm, and the old crane went to the museum.</p><p>It still works, as visitors can see.</p>"
+MENU = "<nav><a href=/>Home</a> <a href=/a>About</a></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form action=/>{MENU}<div class=content>{ARTICLE}</div></form></body>",
+    f"<body><form action=/>{MENU}<div>{ARTICLE}</div></form></body>",
+    f"<body><div class='page has-sidebar'>{MENU}<div>{ARTICLE}</div><div class=sidebar>Latest news and more</div></div></body>",
+    f"<body class=x><div class=no-banner>{MENU}{ARTICLE}</div></body>",
+    f"<body>{MENU}<article id=search-engines>{ARTICLE}</article></body>",
+    f"<body>{MENU}<article>{ARTICLE}</article><div>© 2024 Harbour News. All rights reserved.</div></body>",
+    f"<body>{MENU}<main>{ARTICLE}</main><article class=comment-body><p>I liked the old crane better, to be honest.</p></article></body>",
+])
+def test_no_single_name_decides(page):
+    assert extract.main_text(page) == (
+        "The harbour was rebuilt after the storm, and the old crane went to the museum.\nIt still works, as visitors can see.")
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        page = f"<body>{MENU}<div>" + "<p>Each day has a line of its own in this long diary.</p>" * n + "</div><footer>Contact</footer></body>"
+        start = time.perf_counter()
+        assert extract.main_text(page).count("\n") == n - 1
+        return time.perf_counter() - start
+
+    seconds(500)
+    assert seconds(16_000) < 8 * seconds(4_000)

@@ -33,3 +33,14 @@ def test_each_record_is_a_member(spark, scratch_dir):
     at, n = places[3]
     assert gzip.decompress(data[at : at + n]).endswith(b"page 3\r\n\r\n")
     assert gzip.decompress(data) == gzip.decompress(open(stream.first().archive, "rb").read())
+
+
+def test_revisits_name_existing_records(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, "u", "long text " * (100 + i % 3)) for i in range(30)], "page_id bigint, url string, html string")
+    ids, named = set(), set()
+    for row in warc.write_archives(pages.repartition(4), os.path.join(scratch_dir, "revisits")).collect():
+        with gzip.open(row.archive) as stream:
+            while record := warc._read(stream):
+                ids.add(record[0]["WARC-Record-ID"])
+                named.add(record[0].get("WARC-Refers-To"))
+    assert len(ids) == 30 and len(named) == 4 and named - {None} < ids
