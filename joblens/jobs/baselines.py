@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens.operators import metrics
-from joblens.plans import baselines
+from joblens.plans import baselines, selection
 from joblens.session import work_path
 from joblens.sources.tables import load_table
 
@@ -48,3 +48,10 @@ def baseline_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "baseline_scores")
     table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def choose_baseline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of each model on later and on holdout months, written as a table and read back."""
+    path = work_path(spark, "model_scores")
+    selection.choose_model(load_table(spark, tables_dir, "job_release")).write.parquet(path)
+    return spark.read.parquet(path)
