@@ -1,5 +1,7 @@
 """The whole pipeline on a small table; the credential is made up."""
 
+import os
+
 import pytest
 
 
@@ -22,6 +24,9 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
     assert [i for i, _ in seen["n-gram Jaccard join"]] == [0, 2, 4, 5]
     assert dict(seen["secret scans"])[4] == other + " <assign>"
     assert {r.doc_id for r in pipeline.run(spark, f"{scratch_dir}/tables").collect()} == {None, 2, 4, 5}
+    left = os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/joblens")
+    stages = [name.replace(" ", "-").lower() for name, _ in pipeline.STAGES]
+    assert [n for n in left if n.rpartition("-")[0] in stages[:-1]] == []
 
 
 def test_one_near_copy_stays_whatever_the_ids(spark):
