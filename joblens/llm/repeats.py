@@ -1,17 +1,21 @@
 """Removing passages that a corpus repeats, word for word.
 
 Every word starts a suffix of its text. In the suffix tree of the corpus a
-window of ``length`` words that occurs twice is an internal node at least that
-deep. The tree is never held whole: suffixes are split by their prefixes, and
-only subtrees that can hold such a node are followed down.
-
-First the subtrees of short prefixes: of each window only its rarest-looking
-run of a few words is counted (the one with the smallest hash, the same choice
-wherever the window occurs), about one in fourteen words. A window whose run
-occurs once cannot repeat. The suffixes left are dealt to tasks by the prefix of
-the full length and brought together there; two of them under one prefix are a
-deep node. Prefixes are named by doubling: the name of a long one follows from
-those of its halves.
+window of ``length`` words that occurs twice leads to an internal node at least
+that deep. The tree is built in parts, each of suffixes that begin alike:
+
+1. Short prefixes are counted. Neighbouring suffixes share most of their words,
+   so of each window only one run of a few words counts: the one with the
+   smallest hash, the same choice wherever the window occurs. A window whose run
+   occurs once cannot repeat.
+2. A run with few places makes one group. Its suffixes are dealt to a task
+   together with their words, those that choose the same place as one stretch of
+   text, and the task builds their subtree from the top, word by word. A node
+   with a single suffix is a leaf and followed no further; the suffixes left at
+   full depth repeat.
+3. A run with more places than a group may have gets longer prefixes, those of
+   full depth. Such a prefix is itself a deep node once two suffixes have it, so
+   they are only counted, and no task holds a passage that many texts share.
 """
 
 from __future__ import annotations
@@ -20,17 +24,24 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from joblens.llm.tables import table, text_of
 
 LENGTH = 35
 # Words of the short prefixes.
 SHORT = 8
+# Places of a short prefix whose suffixes make one group; more get longer prefixes.
+GROUP = 4_000
+# Stretches whose subtrees a task builds at a time.
+TOGETHER = 20_000
+# Words read on the way from one node to the next.
+STEP = 4
 
 
 def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -60,6 +71,37 @@ def runs(words: list[bytes], length: int, short: int) -> tuple[np.ndarray, np.nd
     return np.lib.stride_tricks.sliding_window_view(names, length - short + 1).min(axis=1)
 
 
+def stretches(least: np.ndarray, wanted: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """First and last window of the neighbours with the same wanted run, ``most`` at a time."""
+    at = np.flatnonzero(np.isin(least, wanted))
+    if not len(at):
+        return
+    new = np.flatnonzero((at[1:] != at[:-1] + 1) | (least[at[1:]] != least[at[:-1]])) + 1
+    for first, last in zip(at[np.append(0, new)].tolist(), at[np.append(new, len(at)) - 1].tolist(), strict=True):
+        for start in range(first, last + 1, most):
+            yield start, min(start + most - 1, last)
+
+
+def deep_suffixes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Those of ``starts`` whose suffixes share their first ``length`` words with another one.
+
+    ``words`` are numbers from 0. The suffix tree is built from the top: each
+    step splits the nodes by the next words, and nodes with one suffix are left.
+    """
+    label, size = words.astype(np.int64), 1
+    while 2 * size <= min(length, STEP) and len(label) > size:
+        label = pd.factorize(label[:-size] * (label.max() + 1) + label[size:])[0]
+        size *= 2
+    node = np.zeros(len(starts), np.int64)
+    for depth in [*range(0, length - size, size), length - size]:
+        if not len(starts):
+            break
+        node = pd.factorize(node * (label.max() + 1) + label[starts + depth])[0]
+        inner = np.bincount(node)[node] > 1
+        starts, node = starts[inner], node[inner]
+    return starts
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_words, n_removed, kept, kept_sha256``.
 
@@ -85,12 +127,45 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 times.append(places[np.searchsorted(names, found[-1])])
             yield _exploded(part, {"run": found, "times": times})
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            row, run, place, content = [], [], [], []
+            for i, (text, few) in enumerate(zip(part.column(2), part.column(3), strict=True)):
+                words = text.as_py().encode().split()
+                least = runs(words, length, short)
+                for first, last in stretches(least, few.values.to_numpy().view(np.uint64), length - short + 1):
+                    row.append(i)
+                    run.append(least[first])
+                    place.append(first)
+                    content.append(b" ".join(words[first : last + length]).decode())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(row, pa.int64())), part.column(1).take(pa.array(row, pa.int64())),
+                 pa.array(np.array(run, np.uint64).view(np.int64)), pa.array(place, pa.int32()), pa.array(content, pa.string())],
+                names=["k1", "k2", "run", "place", "content"])
+
+    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_groups(batches, "run", TOGETHER):
+            split = pc.split_pattern(part.column("content"), " ")
+            words = split.flatten().dictionary_encode().indices.to_numpy()
+            edge = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
+            windows = np.diff(edge) - length + 1
+            of = np.repeat(np.arange(len(windows)), windows)
+            starts = np.arange(len(of)) + np.repeat(edge[:-1] - np.append(0, np.cumsum(windows)[:-1]), windows)
+            at = deep_suffixes(words, starts, length)
+            of = np.searchsorted(edge, at, side="right") - 1
+            at = at - edge[of] + part.column("place").to_numpy()[of]
+            new = np.flatnonzero((np.diff(at) != 1) | (np.diff(of) != 0)) + 1
+            first, last = (np.append(0, new), np.append(new, len(at)) - 1) if len(at) else (new, new)
+            keep = pa.array(of[first])
+            yield pa.RecordBatch.from_arrays([part.column("k1").take(keep), part.column("k2").take(keep), pa.array(at[first], pa.int32()),
+                                              pa.array(at[last], pa.int32())], names=["k1", "k2", "first", "last"])
+
+    def full_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             place, one, two = [], [], []
-            for text, again in zip(part.column(2), part.column(3), strict=True):
+            for text, many in zip(part.column(2), part.column(3), strict=True):
                 words = text.as_py().encode().split()
-                at = np.flatnonzero(np.isin(runs(words, length, short), again.values.to_numpy().view(np.uint64)))
+                at = np.flatnonzero(np.isin(runs(words, length, short), many.values.to_numpy().view(np.uint64)))
                 place.append(at)
                 one.append(prefixes(words, length)[at])
                 two.append(prefixes(words, length, seed=1)[at])
@@ -99,13 +174,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             out = []
-            for text, copies, places in zip(*part.columns[2:], strict=True):
+            for text, copies, spans in zip(*part.columns[2:], strict=True):
                 words = text.as_py().encode().split()
                 edge = np.zeros(len(words) + 1, np.int64)
-                if len(words) >= length:
-                    at = np.arange(len(words) - length + 1) if copies.as_py() > 1 else np.array(places.as_py() or [], np.int64)
-                    np.add.at(edge, at, 1)
-                    np.add.at(edge, at + length, -1)
+                if copies.as_py() > 1 and len(words) >= length:
+                    edge[0] = 1
+                elif spans.is_valid:
+                    np.add.at(edge, spans.values.field("first").to_numpy(), 1)
+                    np.add.at(edge, spans.values.field("last").to_numpy() + length, -1)
                 stay = np.flatnonzero(np.cumsum(edge)[:-1] == 0)
                 left = b" ".join([words[i] for i in stay])
                 out.append((len(words), len(words) - len(stay), left.decode(), hashlib.sha256(left).hexdigest()))
@@ -116,18 +192,41 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     key = "k1 bigint, k2 bigint"
     starts = texts.select("k1", "k2", "text").mapInArrow(short_prefixes, f"{key}, run bigint, times bigint")
-    again = starts.groupBy("run").agg(F.sum("times").alias("times")).filter("times > 1").select("run")
-    # A text's lists of runs and places are no longer than the text.
-    followed = starts.drop("times").join(again, "run").groupBy("k1", "k2").agg(F.collect_list("run").alias("again"))
-    deep = (texts.select("k1", "k2", "text").join(followed, ["k1", "k2"]).mapInArrow(suffixes, f"{key}, place bigint, p1 bigint, p2 bigint")
-            .withColumn("place", F.col("place").cast("int"))
-            .withColumn("leaves", F.count("*").over(Window.partitionBy("p1", "p2"))).filter("leaves > 1"))
-    places = deep.groupBy("k1", "k2").agg(F.collect_list("place").alias("places"))
-    result = (texts.join(places, ["k1", "k2"], "left").select("k1", "k2", "text", "copies", "places")
+    again = starts.groupBy("run").agg(F.sum("times").alias("places")).filter("places > 1").select("run", (F.col("places") > GROUP).alias("large"))
+    # A text's lists of runs and spans are no longer than the text.
+    followed = texts.select("k1", "k2", "text").join(
+        starts.drop("times").join(again, "run").groupBy("k1", "k2").agg(
+            F.collect_list(F.when(~F.col("large"), F.col("run"))).alias("few"), F.collect_list(F.when(F.col("large"), F.col("run"))).alias("many")),
+        ["k1", "k2"])
+    small = (followed.filter(F.size("few") > 0).select("k1", "k2", "text", "few")
+             .mapInArrow(grouped, f"{key}, run bigint, place int, content string")
+             .repartition("run").sortWithinPartitions("run").mapInArrow(subtrees, f"{key}, first int, last int"))
+    suffixes = (followed.filter(F.size("many") > 0).select("k1", "k2", "text", "many")
+                .mapInArrow(full_prefixes, f"{key}, place bigint, p1 bigint, p2 bigint").withColumn("place", F.col("place").cast("int")))
+    nodes = suffixes.groupBy("p1", "p2").agg(F.count("*").alias("leaves")).filter("leaves > 1").select("p1", "p2")
+    large = suffixes.join(nodes, ["p1", "p2"]).select("k1", "k2", F.col("place").alias("first"), F.col("place").alias("last"))
+    spans = small.unionByName(large).groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    result = (texts.join(spans, ["k1", "k2"], "left").select("k1", "k2", "text", "copies", "spans")
               .mapInArrow(cut, f"{key}, n_words bigint, n_removed bigint, kept string, kept_sha256 string"))
     return rows.select("doc_id", *keys).join(result, ["k1", "k2"]).drop("k1", "k2")
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``rows`` rows that split no group, from batches sorted by ``key``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            whole = pa.concat_batches(held)
+            name = whole.column(key).to_numpy()
+            end = int(np.searchsorted(name, name[-1]))
+            if end:
+                yield whole.slice(0, end)
+            held = [whole.slice(end)]
+    if sum(b.num_rows for b in held):
+        yield pa.concat_batches(held)
+
+
 def _parts(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, rows):

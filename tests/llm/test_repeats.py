@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from joblens.llm import repeats
@@ -20,8 +21,11 @@ def _plain(rows, length):
     return sorted(out)
 
 
+@pytest.mark.parametrize("group", [4000, 5, 1])
 @pytest.mark.parametrize("length", [35, 9, 3, 1])
-def test_equals_counting_all_windows(spark, length):
+def test_equals_counting_all_windows(spark, monkeypatch, length, group):
+    monkeypatch.setattr(repeats, "GROUP", group)
+    monkeypatch.setattr(repeats, "TOGETHER", 50)
     pick = random.Random(length)
     passages = [[f"p{pick.randint(0, 40)}" for _ in range(pick.randint(30, 60))] for _ in range(6)]
     rows = [(0, None), (1, ""), (2, "x " * 34), (3, "y " * 36), (4, "é é \x1c b\x0bc"), (5, " ".join(passages[0][:35])), (6, " ".join(passages[0][:34]))]
@@ -38,5 +42,18 @@ def test_equals_counting_all_windows(spark, length):
     assert sorted(map(tuple, got.collect())) == _plain(rows, length)
 
 
+def test_subtree_ends_at_leaves():
+    words = np.array([1, 2, 3, 4, 5, 0, 1, 2, 3, 4, 6, 0, 1, 2, 9, 9, 9])
+    assert repeats.deep_suffixes(words, np.arange(13), 4).tolist() == [0, 6]
+    assert repeats.deep_suffixes(words, np.arange(13), 5).tolist() == []
+    assert repeats.deep_suffixes(words, np.arange(13), 3).tolist() == [0, 1, 5, 6, 7, 11]
+
+
+def test_one_long_text_of_one_word(spark):
+    """Windows of a text can repeat each other any number of times."""
+    docs = spark.createDataFrame([(1, "x " * 200_000), (2, "x " * 34)], "doc_id int, text string")
+    assert sorted(map(tuple, repeats.remove_repeats(docs).select("doc_id", "n_removed").collect())) == [(1, 200_000), (2, 0)]
+
+
 def test_no_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
