@@ -8,7 +8,9 @@ than their radii and the threshold allow hold no linked pair, and neither do
 their descendants. Vectors are compared only where the traversal of all pairs
 of nodes ends at the lowest level.
 
-Centres come from a bounded sample. They only decide what can be skipped.
+Centres come from a bounded sample. They only decide what can be skipped. There
+is one for each block of vectors, up to a number that every task can hold; nodes
+with more vectors are cut into blocks, and Spark derives which blocks meet.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +27,11 @@ from joblens.llm.components import components
 from joblens.llm.jaccard import _runs, _stars
 from joblens.llm.tables import fixed, table, written
 
-SAMPLE = 2_000
-# Centres of the lowest level at most, and vectors of a node that one task holds.
+# Centres of the lowest level at least and at most, and sampled vectors for each.
 CENTRES = 64
+MOST = 1_024
+SAMPLE = 30
+# Vectors of a node that one task holds.
 BLOCK = 3_000
 
 
@@ -34,7 +39,7 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
 
 
-def levels(sample: np.ndarray, most: int = CENTRES) -> list[tuple[np.ndarray, np.ndarray]]:
+def levels(sample: np.ndarray, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each level its centres and each centre's parent on the level above; centres stay on lower levels."""
     tree, chosen, radius = [(sample[:1], np.zeros(1, int))], [0], 2.0
     while len(chosen) < min(most, len(sample)) and radius > 1e-3:
@@ -50,16 +55,28 @@ def levels(sample: np.ndarray, most: int = CENTRES) -> list[tuple[np.ndarray, np
     return tree
 
 
-def near_nodes(tree: list[tuple[np.ndarray, np.ndarray]], radii: list[np.ndarray], distance: float) -> list[tuple[int, int]]:
-    """Pairs of lowest nodes that may hold vectors this close, by traversing the tree against itself."""
+def near_nodes(tree: list[tuple[np.ndarray, np.ndarray]], radii: list[np.ndarray], distance: float) -> np.ndarray:
+    """Pairs of lowest nodes, smaller one first, that may hold vectors this close, by traversing the tree against itself."""
     pairs = np.array([[0, 0]])
     for level, (centres, parents) in enumerate(tree):
         if level:
-            children = [np.flatnonzero(parents == i) for i in range(len(tree[level - 1][0]))]
-            pairs = np.array([(a, b) for i, j in pairs for a in children[i] for b in children[j] if i != j or a <= b]).reshape(-1, 2)
+            pairs = _children(pairs, parents)
         apart = _distances(centres, centres)[pairs[:, 0], pairs[:, 1]]
         pairs = pairs[apart <= radii[level][pairs[:, 0]] + radii[level][pairs[:, 1]] + distance + 1e-6]
-    return [tuple(sorted(p)) for p in pairs.tolist()]
+    return np.sort(pairs, axis=1)
+
+
+def _children(pairs: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """Every pair of a child of the first and one of the second node; of a node with itself, each pair once."""
+    order, count = np.argsort(parents, kind="stable"), np.bincount(parents)
+    first, (i, j) = np.cumsum(count) - count, pairs.T
+    size = count[i] * count[j]
+    of = np.repeat(np.arange(len(pairs)), size)
+    at = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size)
+    a = order[first[i][of] + at // count[j][of]]
+    b = order[first[j][of] + at % count[j][of]]
+    once = (i != j)[of] | (a <= b)
+    return np.stack([a[once], b[once]], axis=1)
 
 
 def _unit(rows: list) -> np.ndarray:
@@ -107,12 +124,30 @@ def vector_duplicates(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
         F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
+def meetings(placed: DataFrame, pairs: np.ndarray, blocks: np.ndarray) -> DataFrame:
+    """The rows of ``placed`` once for each two blocks that are to be compared, with the number of their ``meeting``.
+
+    ``pairs`` are the nodes that meet and ``blocks`` the number of blocks of each:
+    two small tables, bounded by the number of nodes that a tree may have.
+    """
+    both = np.unique(np.concatenate([pairs, pairs[:, ::-1]]), axis=0)
+    partners = placed.sparkSession.createDataFrame(pd.DataFrame(
+        {"leaf": both[:, 0], "partner": both[:, 1], "blocks": blocks[both[:, 0]], "others": blocks[both[:, 1]]}),
+        "leaf bigint, partner bigint, blocks bigint, others bigint")
+    rows = (placed.join(F.broadcast(partners), "leaf").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1))))
+    side, facing = (F.col(leaf) * 2**20 + F.col(block) for leaf, block in (("leaf", "block"), ("partner", "other")))
+    return rows.select((F.least(side, facing) * 2**31 + F.greatest(side, facing)).alias("meeting"), "node", "copies", "unit", side.alias("side"))
+
+
 def _linked(copies: DataFrame, cosine: float) -> DataFrame:
     """For different vectors of one length: partial counts of ``links`` of ``a``, and edges to a connected ``b``."""
     share = max(copies.count(), 1)
-    sample = copies.filter(F.pmod(F.xxhash64("node"), F.lit(share)) < SAMPLE).select("vector").limit(2 * SAMPLE).collect()
+    most = min(max(CENTRES, share // BLOCK), MOST)
+    sample = (copies.filter(F.pmod(F.xxhash64("node"), F.lit(share)) < SAMPLE * most).select("vector")
+              .limit(2 * SAMPLE * most).collect())
     sample = sample or copies.select("vector").limit(1).collect()
-    tree = levels(_unit([r.vector for r in sample]))
+    tree = levels(_unit([r.vector for r in sample]), most)
     lineage = [np.arange(len(tree[-1][0]))]
     for _, parents in reversed(tree[1:]):
         lineage.append(parents[lineage[-1]])
@@ -132,20 +167,12 @@ def _linked(copies: DataFrame, cosine: float) -> DataFrame:
         place, "node binary, copies bigint, unit binary, leaf bigint, far array<double>"), "placed")
     measured = placed.groupBy("leaf").agg(F.count("*").alias("n"), *(F.max(F.col("far")[i]).alias(f"r{i}") for i in range(len(tree)))).collect()
     radii = [np.full(len(centres), -np.inf) for centres, _ in tree]
+    blocks = np.zeros(len(tree[-1][0]), int)
     for r in measured:
+        blocks[r.leaf] = -(-r.n // BLOCK)
         for i, line in enumerate(lineage):
             radii[i][line[r.leaf]] = max(radii[i][line[r.leaf]], r[f"r{i}"])
-    blocks = {r.leaf: -(-r.n // BLOCK) for r in measured}
-    meetings = [(i, a, j, b) for i, j in near_nodes(tree, radii, float(np.sqrt(2 - 2 * cosine)))
-                for a in range(blocks[i]) for b in range(blocks[j]) if i != j or a <= b]
-    # A row for each block that takes part in a meeting.
-    parts = [(n, leaf, block) for n, (i, a, j, b) in enumerate(meetings) for leaf, block in {(i, a), (j, b)}]
-    spark = copies.sparkSession
-    schema = "meeting bigint, leaf bigint, block bigint"
-    roster = spark.createDataFrame(parts, schema)
-    sides = spark.createDataFrame([(int(k), int(v)) for k, v in blocks.items()], "leaf bigint, blocks bigint")
-    met = (placed.join(F.broadcast(sides), "leaf").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-           .join(roster, ["leaf", "block"]).select("meeting", "node", "copies", "unit", (F.col("leaf") * 2**20 + F.col("block")).alias("side")))
+    met = meetings(placed, near_nodes(tree, radii, float(np.sqrt(2 - 2 * cosine))), blocks)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _runs(batches):

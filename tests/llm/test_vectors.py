@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from joblens.llm import vectors
 
@@ -40,7 +41,16 @@ def test_tree_prunes_far_nodes():
     unit = vectors._unit((np.repeat(centres, 50, axis=0) + 0.01 * pick.normal(size=(300, 6))).tolist())
     tree = vectors.levels(unit, 6)
     radii = [np.full(len(c), 2.0) for c, _ in tree[:-1]] + [np.full(6, 0.1)]
-    assert sorted(vectors.near_nodes(tree, radii, 0.3)) == [(i, i) for i in range(6)]
+    assert sorted(vectors.near_nodes(tree, radii, 0.3).tolist()) == [[i, i] for i in range(6)]
+
+
+def test_every_two_blocks_meet_once(spark):
+    placed = spark.range(400).selectExpr("cast(cast(id as string) as binary) as node", "1L as copies", "binary('') as unit", "id % 3 as leaf")
+    met = vectors.meetings(placed, np.array([[0, 0], [0, 1], [2, 2]]), np.array([3, 2, 1])).groupBy("meeting").agg(
+        F.collect_set("side").alias("sides")).collect()
+    a, b = [0, 1, 2], [2**20, 2**20 + 1]
+    wanted = [(x, y) for x in a for y in a if x <= y] + [(x, y) for x in a for y in b] + [(2**21, 2**21)]
+    assert sorted((min(r.sides), max(r.sides)) for r in met) == sorted(wanted)
 
 
 def test_no_rows(spark):
