@@ -13,9 +13,11 @@ that deep. The tree is built in parts, each of suffixes that begin alike:
    text, and the task builds their subtree from the top, word by word. A node
    with a single suffix is a leaf and followed no further; the suffixes left at
    full depth repeat.
-3. A run with more places than a group may have gets longer prefixes, those of
-   full depth. Such a prefix is itself a deep node once two suffixes have it, so
-   they are only counted, and no task holds a passage that many texts share.
+3. A run with more places than a group may have is dealt to several tasks. Each
+   builds the subtree of its share and passes on one suffix of every node or
+   leaf at full depth, named by its prefix of full length. A prefix that comes
+   from two tasks repeats too. However many texts share a passage, a task sends
+   it on once.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from joblens.llm.tables import table, text_of
 LENGTH = 35
 # Words of the short prefixes.
 SHORT = 8
-# Places of a short prefix whose suffixes make one group; more get longer prefixes.
+# Places of a short prefix whose suffixes make one group; more are dealt to several.
 GROUP = 4_000
 # Stretches whose subtrees a task builds at a time.
 TOGETHER = 20_000
@@ -50,9 +52,12 @@ def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(32))
 
 
-def prefixes(words: list[bytes], length: int, seed: int = 0) -> np.ndarray:
-    """The name of the first ``length`` words of every suffix that has as many."""
-    names = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
+def names_of(words: list[bytes], seed: int = 0) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
+
+
+def prefixes(names: np.ndarray, length: int) -> np.ndarray:
+    """From the names of words, that of the first ``length`` words of every suffix that has as many."""
     if len(names) < length:
         return names[:0]
     size = 1
@@ -65,7 +70,7 @@ def prefixes(words: list[bytes], length: int, seed: int = 0) -> np.ndarray:
 
 def runs(words: list[bytes], length: int, short: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``length`` words the name of its run with the smallest name."""
-    names = prefixes(words, short)
+    names = prefixes(names_of(words), short)
     if len(words) < length:
         return names[:0]
     return np.lib.stride_tricks.sliding_window_view(names, length - short + 1).min(axis=1)
@@ -82,24 +87,61 @@ def stretches(least: np.ndarray, wanted: np.ndarray, most: int) -> Iterator[tupl
             yield start, min(start + most - 1, last)
 
 
-def deep_suffixes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Those of ``starts`` whose suffixes share their first ``length`` words with another one.
+def deep_suffixes(words: np.ndarray, starts: np.ndarray, node: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``starts`` whose suffixes share their first ``length`` words with another of their group, and their nodes.
 
-    ``words`` are numbers from 0. The suffix tree is built from the top: each
-    step splits the nodes by the next words, and nodes with one suffix are left.
+    ``words`` are numbers from 0, ``node`` is the number of each start's group.
+    The suffix trees are built from the top: each step splits the nodes by the
+    next words, and nodes with one suffix are left.
     """
     label, size = words.astype(np.int64), 1
     while 2 * size <= min(length, STEP) and len(label) > size:
         label = pd.factorize(label[:-size] * (label.max() + 1) + label[size:])[0]
         size *= 2
-    node = np.zeros(len(starts), np.int64)
     for depth in [*range(0, length - size, size), length - size]:
         if not len(starts):
             break
         node = pd.factorize(node * (label.max() + 1) + label[starts + depth])[0]
         inner = np.bincount(node)[node] > 1
         starts, node = starts[inner], node[inner]
-    return starts
+    return starts, node
+
+
+class Subtrees:
+    """The subtrees of whole groups of stretches, each a row of ``part``."""
+
+    def __init__(self, part: pa.RecordBatch, length: int):
+        self.part, self.length = part, length
+        split = pc.split_pattern(part.column("content"), " ")
+        coded = split.flatten().dictionary_encode()
+        self.words, self.known = coded.indices.to_numpy(), coded.dictionary
+        self.edge = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
+        windows = np.diff(self.edge) - length + 1
+        of = np.repeat(np.arange(len(windows)), windows)
+        self.starts = np.arange(len(of)) + np.repeat(self.edge[:-1] - np.append(0, np.cumsum(windows)[:-1]), windows)
+        run, block = part.column("run").to_numpy(), part.column("block").to_numpy()
+        group = np.cumsum(np.append(0, (run[1:] != run[:-1]) | (block[1:] != block[:-1])))
+        self.deep, self.node = deep_suffixes(self.words, self.starts, group[of], length)
+
+    def _rows(self, first: np.ndarray, last: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+        of = np.searchsorted(self.edge, first, side="right") - 1
+        move = self.part.column("place").to_numpy()[of] - self.edge[of]
+        columns = {"k1": self.part.column("k1").take(pa.array(of)), "k2": self.part.column("k2").take(pa.array(of)),
+                   "first": pa.array(first + move, pa.int32()), "last": pa.array(last + move, pa.int32())}
+        return pa.RecordBatch.from_pydict(columns | {k: pa.array(v.view(np.int64)) for k, v in more.items()})
+
+    def repeated(self) -> pa.RecordBatch:
+        """First and last suffix of the neighbours that all repeat."""
+        at = self.deep
+        of = np.searchsorted(self.edge, at, side="right")
+        new = np.flatnonzero((np.diff(at) != 1) | (np.diff(of) != 0)) + 1
+        return self._rows(at[np.append(0, new)], at[np.append(new, len(at)) - 1]) if len(at) else self._rows(at, at)
+
+    def distinct(self) -> pa.RecordBatch:
+        """One suffix of each node and leaf at full depth, with the name of its prefix."""
+        at = np.concatenate([np.setdiff1d(self.starts, self.deep, assume_unique=True), self.deep[np.unique(self.node, return_index=True)[1]]])
+        known = [w.encode() for w in self.known.to_pylist()]
+        return self._rows(at, at, **{f"p{seed}": prefixes(names_of(known, seed)[self.words], self.length)[at] for seed in (0, 1)})
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -123,53 +165,36 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for text in part.column(2):
                 words = text.as_py().encode().split()
                 found.append(np.unique(runs(words, length, short)))
-                names, places = np.unique(prefixes(words, short), return_counts=True)
+                names, places = np.unique(prefixes(names_of(words), short), return_counts=True)
                 times.append(places[np.searchsorted(names, found[-1])])
             yield _exploded(part, {"run": found, "times": times})
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            row, run, place, content = [], [], [], []
-            for i, (text, few) in enumerate(zip(part.column(2), part.column(3), strict=True)):
+            row, out = [], []
+            for i, (k1, _, text, groups) in enumerate(zip(*part.columns, strict=True)):
                 words = text.as_py().encode().split()
+                wanted = groups.values.field("run").to_numpy().view(np.uint64)
+                blocks = dict(zip(wanted.tolist(), groups.values.field("blocks").to_pylist(), strict=True))
                 least = runs(words, length, short)
-                for first, last in stretches(least, few.values.to_numpy().view(np.uint64), length - short + 1):
+                for first, last in stretches(least, wanted, length - short + 1):
+                    run = int(least[first])
                     row.append(i)
-                    run.append(least[first])
-                    place.append(first)
-                    content.append(b" ".join(words[first : last + length]).decode())
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(row, pa.int64())), part.column(1).take(pa.array(row, pa.int64())),
-                 pa.array(np.array(run, np.uint64).view(np.int64)), pa.array(place, pa.int32()), pa.array(content, pa.string())],
-                names=["k1", "k2", "run", "place", "content"])
-
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _whole_groups(batches, "run", TOGETHER):
-            split = pc.split_pattern(part.column("content"), " ")
-            words = split.flatten().dictionary_encode().indices.to_numpy()
-            edge = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
-            windows = np.diff(edge) - length + 1
-            of = np.repeat(np.arange(len(windows)), windows)
-            starts = np.arange(len(of)) + np.repeat(edge[:-1] - np.append(0, np.cumsum(windows)[:-1]), windows)
-            at = deep_suffixes(words, starts, length)
-            of = np.searchsorted(edge, at, side="right") - 1
-            at = at - edge[of] + part.column("place").to_numpy()[of]
-            new = np.flatnonzero((np.diff(at) != 1) | (np.diff(of) != 0)) + 1
-            first, last = (np.append(0, new), np.append(new, len(at)) - 1) if len(at) else (new, new)
-            keep = pa.array(of[first])
-            yield pa.RecordBatch.from_arrays([part.column("k1").take(keep), part.column("k2").take(keep), pa.array(at[first], pa.int32()),
-                                              pa.array(at[last], pa.int32())], names=["k1", "k2", "first", "last"])
-
-    def full_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            place, one, two = [], [], []
-            for text, many in zip(part.column(2), part.column(3), strict=True):
-                words = text.as_py().encode().split()
-                at = np.flatnonzero(np.isin(runs(words, length, short), many.values.to_numpy().view(np.uint64)))
-                place.append(at)
-                one.append(prefixes(words, length)[at])
-                two.append(prefixes(words, length, seed=1)[at])
-            yield _exploded(part, {"place": place, "p1": one, "p2": two})
+                    out.append((run, hash((k1.as_py(), first)) % blocks[run], first, b" ".join(words[first : last + length]).decode()))
+            if out:
+                run, block, place, content = zip(*out, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(np.array(run, np.uint64).view(np.int64)),
+                     pa.array(block, pa.int64()), pa.array(place, pa.int32()), pa.array(content, pa.string())],
+                    names=["k1", "k2", "run", "block", "place", "content"])
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_groups(batches, TOGETHER):
+            yield Subtrees(part, length).repeated()
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_groups(batches, TOGETHER):
+            yield Subtrees(part, length).distinct()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
@@ -192,34 +217,41 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     key = "k1 bigint, k2 bigint"
     starts = texts.select("k1", "k2", "text").mapInArrow(short_prefixes, f"{key}, run bigint, times bigint")
-    again = starts.groupBy("run").agg(F.sum("times").alias("places")).filter("places > 1").select("run", (F.col("places") > GROUP).alias("large"))
+    again = (starts.groupBy("run").agg(F.sum("times").alias("places")).filter("places > 1")
+             .select("run", F.ceil(F.col("places") / GROUP).alias("blocks")))
     # A text's lists of runs and spans are no longer than the text.
+    group = F.struct("run", "blocks")
     followed = texts.select("k1", "k2", "text").join(
         starts.drop("times").join(again, "run").groupBy("k1", "k2").agg(
-            F.collect_list(F.when(~F.col("large"), F.col("run"))).alias("few"), F.collect_list(F.when(F.col("large"), F.col("run"))).alias("many")),
+            F.collect_list(F.when(F.col("blocks") == 1, group)).alias("small"), F.collect_list(F.when(F.col("blocks") > 1, group)).alias("large")),
         ["k1", "k2"])
-    small = (followed.filter(F.size("few") > 0).select("k1", "k2", "text", "few")
-             .mapInArrow(grouped, f"{key}, run bigint, place int, content string")
-             .repartition("run").sortWithinPartitions("run").mapInArrow(subtrees, f"{key}, first int, last int"))
-    suffixes = (followed.filter(F.size("many") > 0).select("k1", "k2", "text", "many")
-                .mapInArrow(full_prefixes, f"{key}, place bigint, p1 bigint, p2 bigint").withColumn("place", F.col("place").cast("int")))
-    nodes = suffixes.groupBy("p1", "p2").agg(F.count("*").alias("leaves")).filter("leaves > 1").select("p1", "p2")
-    large = suffixes.join(nodes, ["p1", "p2"]).select("k1", "k2", F.col("place").alias("first"), F.col("place").alias("last"))
-    spans = small.unionByName(large).groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+
+    def dealt(groups: str) -> DataFrame:
+        return (followed.filter(F.size(groups) > 0).select("k1", "k2", "text", groups)
+                .mapInArrow(grouped, f"{key}, run bigint, block bigint, place int, content string")
+                .repartition("run", "block").sortWithinPartitions("run", "block"))
+
+    span = f"{key}, first int, last int"
+    large = dealt("large")
+    # Each block of a run names a prefix once, so these lists are no longer than the run has blocks.
+    across = (large.mapInArrow(distinct, f"{span}, p0 bigint, p1 bigint").groupBy("p0", "p1")
+              .agg(F.collect_list(F.struct("k1", "k2", "first", "last")).alias("found")).filter(F.size("found") > 1).select(F.inline("found")))
+    spans = (dealt("small").mapInArrow(repeated, span).unionByName(large.mapInArrow(repeated, span)).unionByName(across)
+             .groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     result = (texts.join(spans, ["k1", "k2"], "left").select("k1", "k2", "text", "copies", "spans")
               .mapInArrow(cut, f"{key}, n_words bigint, n_removed bigint, kept string, kept_sha256 string"))
     return rows.select("doc_id", *keys).join(result, ["k1", "k2"]).drop("k1", "k2")
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """Batches of about ``rows`` rows that split no group, from batches sorted by ``key``."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``rows`` rows that split no block of a run, from batches sorted by both."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
         if sum(b.num_rows for b in held) >= rows:
             whole = pa.concat_batches(held)
-            name = whole.column(key).to_numpy()
-            end = int(np.searchsorted(name, name[-1]))
+            run, block = whole.column("run").to_numpy(), whole.column("block").to_numpy()
+            end = int(((run == run[-1]) & (block == block[-1])).argmax())
             if end:
                 yield whole.slice(0, end)
             held = [whole.slice(end)]

@@ -42,11 +42,12 @@ def test_equals_counting_all_windows(spark, monkeypatch, length, group):
     assert sorted(map(tuple, got.collect())) == _plain(rows, length)
 
 
-def test_subtree_ends_at_leaves():
+@pytest.mark.parametrize("length,deep", [(3, [0, 1, 5, 6, 7, 11]), (4, [0, 6]), (5, [])])
+def test_subtree_ends_at_leaves(length, deep):
     words = np.array([1, 2, 3, 4, 5, 0, 1, 2, 3, 4, 6, 0, 1, 2, 9, 9, 9])
-    assert repeats.deep_suffixes(words, np.arange(13), 4).tolist() == [0, 6]
-    assert repeats.deep_suffixes(words, np.arange(13), 5).tolist() == []
-    assert repeats.deep_suffixes(words, np.arange(13), 3).tolist() == [0, 1, 5, 6, 7, 11]
+    starts, node = repeats.deep_suffixes(words, np.arange(13), np.zeros(13, int), length)
+    assert starts.tolist() == deep
+    assert len(set(node.tolist())) == len(deep) / 2
 
 
 def test_one_long_text_of_one_word(spark):
