@@ -10,7 +10,9 @@ of nodes ends at the lowest level.
 
 Centres come from a bounded sample. They only decide what can be skipped. There
 is one for each block of vectors, up to a number that every task can hold; nodes
-with more vectors are cut into blocks, and Spark derives which blocks meet.
+with more vectors are cut into blocks. Blocks are written once, and a cross join
+reads them for every two that meet: vectors that lie too evenly to skip anything
+take more time, not more disk.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ from joblens.llm.components import components
 from joblens.llm.jaccard import _runs, _stars
 from joblens.llm.tables import fixed, table, written
 
+# Rounding of a cosine in single precision, at least and for each component.
+ROUNDING = 1e-4
+ROUNDING_EACH = 1.2e-7
+
 # Centres of the lowest level at least and at most, and sampled vectors for each.
 CENTRES = 64
 MOST = 1_024
@@ -100,23 +106,19 @@ def vector_duplicates(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     rows = embeddings.select("vec_id", F.when(usable, F.transform(value, lambda x: x + F.lit(0.0))).alias("vector"))
     node = F.concat(F.hex(F.xxhash64("vector")), F.hex(F.xxhash64("vector", F.lit(1)))).cast("binary")
     rows = rows.withColumn("node", F.when(F.col("vector").isNotNull(), node))
-    copies = written(rows.filter("node is not null").groupBy("node", "vector").agg(F.count("*").alias("copies")), "vectors")
-
-    found = []
-    for width in sorted(r[0] for r in copies.select(F.size("vector")).distinct().collect()):
-        found.append(_linked(copies.filter(F.size("vector") == width), cosine))
-    empty = embeddings.sparkSession.createDataFrame([], "a binary, b binary, links bigint")
-    linked = empty
-    for part in found:
-        linked = linked.unionByName(part)
+    if embeddings.schema["embedding"].dataType.simpleString() == "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<float>"))
+
+    linked = embeddings.sparkSession.createDataFrame([], "a binary, b binary, links bigint")
+    for width, n in sorted(map(tuple, rows.filter("node is not null").groupBy(F.size("vector")).count().collect())):
+        linked = linked.unionByName(_linked(rows.filter(F.size("vector") == width), n, cosine))
     linked = fixed(linked)
     group = components(linked.filter("b is not null"))
-    counts = linked.groupBy("a").agg(F.sum("links").alias("others")).withColumnRenamed("a", "node")
-    known = fixed(copies.select("node", "copies").join(counts, "node", "left").join(group, "node", "left").select(
-        "node", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "node").alias("component")))
-    first = fixed(rows.select("vec_id", "node").join(known.select("node", "component"), "node")
-                  .groupBy("component").agg(F.min("vec_id").alias("first")))
+    # Only vectors with links; all others keep their own id.
+    known = fixed(linked.groupBy("a").agg(F.sum("links").alias("n_links")).withColumnRenamed("a", "node").join(group, "node", "left")
+                  .select("node", "n_links", F.coalesce("component", "node").alias("component")))
+    first = (rows.select("vec_id", "node").join(known.select("node", "component"), "node")
+             .groupBy("component").agg(F.min("vec_id").alias("first")))
     known = fixed(known.join(first, "component").select("node", "n_links", "first"))
     component = F.coalesce("first", "vec_id")
     return rows.select("vec_id", "node").join(known, "node", "left").select(
@@ -125,77 +127,111 @@ def vector_duplicates(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
 
 
 def meetings(placed: DataFrame, pairs: np.ndarray, blocks: np.ndarray) -> DataFrame:
-    """The rows of ``placed`` once for each two blocks that are to be compared, with the number of their ``meeting``.
+    """The ``members`` of every two blocks that are to be compared, as neighbouring rows with the number of their ``meeting``.
 
-    ``pairs`` are the nodes that meet and ``blocks`` the number of blocks of each:
-    two small tables, bounded by the number of nodes that a tree may have.
+    A block that meets itself is one row. ``pairs`` are the nodes that meet and
+    ``blocks`` the number of blocks of each: two small tables, bounded by the
+    number of nodes that a tree may have.
     """
     both = np.unique(np.concatenate([pairs, pairs[:, ::-1]]), axis=0)
-    partners = placed.sparkSession.createDataFrame(pd.DataFrame(
-        {"leaf": both[:, 0], "partner": both[:, 1], "blocks": blocks[both[:, 0]], "others": blocks[both[:, 1]]}),
-        "leaf bigint, partner bigint, blocks bigint, others bigint")
-    rows = (placed.join(F.broadcast(partners), "leaf").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1))))
-    side, facing = (F.col(leaf) * 2**20 + F.col(block) for leaf, block in (("leaf", "block"), ("partner", "other")))
-    return rows.select((F.least(side, facing) * 2**31 + F.greatest(side, facing)).alias("meeting"), "node", "copies", "unit", side.alias("side"))
-
-
-def _linked(copies: DataFrame, cosine: float) -> DataFrame:
-    """For different vectors of one length: partial counts of ``links`` of ``a``, and edges to a connected ``b``."""
-    share = max(copies.count(), 1)
-    most = min(max(CENTRES, share // BLOCK), MOST)
-    sample = (copies.filter(F.pmod(F.xxhash64("node"), F.lit(share)) < SAMPLE * most).select("vector")
+    partners = placed.sparkSession.createDataFrame(
+        pd.DataFrame({"leaf": both[:, 0], "partner": both[:, 1], "blocks": blocks[both[:, 0]]}),
+        "leaf bigint, partner bigint, blocks bigint").groupBy("leaf", "blocks").agg(F.collect_list("partner").alias("partners"))
+    side = F.col("leaf") * 2**20 + F.pmod(F.xxhash64("node"), F.col("blocks"))
+    members = F.collect_list(F.struct(*[c for c in placed.columns if c != "leaf"])).alias("members")
+    packed = written(placed.join(F.broadcast(partners.select("leaf", "blocks")), "leaf").groupBy("leaf", side.alias("side")).agg(members), "blocks")
+    one = packed.join(F.broadcast(partners.select("leaf", "partners")), "leaf").select(F.struct("side", "members").alias("one"), "partners")
+    other = packed.select(F.struct("side", "members").alias("other"), "leaf")
+    met = one.join(other.hint("shuffle_replicate_nl"),
+                   (F.col("one.side") <= F.col("other.side")) & F.array_contains("partners", F.col("leaf")))
+    sides = F.when(F.col("one.side") == F.col("other.side"), F.array("one")).otherwise(F.array("one", "other"))
+    return met.select((F.col("one.side") * 2**31 + F.col("other.side")).alias("meeting"), F.inline(sides))
+
+
+def _linked(rows: DataFrame, n: int, cosine: float) -> DataFrame:
+    """For ``n`` vectors of one length: partial counts of ``links`` of ``a``, and edges to a connected ``b``."""
+    most = min(max(CENTRES, n // BLOCK), MOST)
+    sample = (rows.filter(F.pmod(F.xxhash64("node"), F.lit(n)) < SAMPLE * most).dropDuplicates(["node"]).select("vector")
               .limit(2 * SAMPLE * most).collect())
-    sample = sample or copies.select("vector").limit(1).collect()
+    sample = sample or rows.select("vector").limit(1).collect()
     tree = levels(_unit([r.vector for r in sample]), most)
     lineage = [np.arange(len(tree[-1][0]))]
     for _, parents in reversed(tree[1:]):
         lineage.append(parents[lineage[-1]])
     lineage.reverse()
+    stored = np.float32 if rows.schema["vector"].dataType.simpleString() == "array<float>" else np.float64
+
+    def leaves(vectors: np.ndarray) -> np.ndarray:
+        return _distances(vectors, tree[-1][0]).argmin(axis=1)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors = _unit(_matrix(batch.column("vector")))
+                leaf = leaves(vectors)
+                far = np.stack([np.linalg.norm(vectors - centres[line[leaf]], axis=1) for (centres, _), line in zip(tree, lineage, strict=True)], axis=1)
+                order = np.argsort(leaf, kind="stable")
+                found, starts, count = np.unique(leaf[order], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(count), pa.array(np.maximum.reduceat(far[order], starts).tolist(), pa.list_(pa.float64()))],
+                    names=["leaf", "n", "far"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _unit(batch.column("vector").to_pylist())
-            leaf = _distances(vectors, tree[-1][0]).argmin(axis=1)
-            far = [np.linalg.norm(vectors - centres[line[leaf]], axis=1) for (centres, _), line in zip(tree, lineage, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("copies"), pa.array([v.tobytes() for v in vectors], pa.binary()),
-                 pa.array(leaf), pa.array(np.stack(far, axis=1).tolist(), pa.list_(pa.float64()))],
-                names=["node", "copies", "unit", "leaf", "far"])
-
-    placed = written(copies.select("node", "copies", "vector").mapInArrow(
-        place, "node binary, copies bigint, unit binary, leaf bigint, far array<double>"), "placed")
-    measured = placed.groupBy("leaf").agg(F.count("*").alias("n"), *(F.max(F.col("far")[i]).alias(f"r{i}") for i in range(len(tree)))).collect()
+            if batch.num_rows:
+                vectors = _matrix(batch.column("vector"))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node"), batch.column("copies"), pa.array([v.tobytes() for v in vectors], pa.binary()),
+                     pa.array(leaves(_unit(vectors)))], names=["node", "copies", "vector", "leaf"])
+
+    measured = (rows.select("vector").mapInArrow(measure, "leaf bigint, n bigint, far array<double>").groupBy("leaf")
+                .agg(F.sum("n").alias("n"), *(F.max(F.col("far")[i]).alias(f"r{i}") for i in range(len(tree)))).collect())
     radii = [np.full(len(centres), -np.inf) for centres, _ in tree]
     blocks = np.zeros(len(tree[-1][0]), int)
     for r in measured:
         blocks[r.leaf] = -(-r.n // BLOCK)
         for i, line in enumerate(lineage):
             radii[i][line[r.leaf]] = max(radii[i][line[r.leaf]], r[f"r{i}"])
+    placed = rows.groupBy("node", "vector").agg(F.count("*").alias("copies")).mapInArrow(
+        place, "node binary, copies bigint, vector binary, leaf bigint")
     met = meetings(placed, near_nodes(tree, radii, float(np.sqrt(2 - 2 * cosine))), blocks)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _runs(batches):
-            nodes, copies_of = group.column("node").to_pylist(), group.column("copies").to_numpy()
-            side = group.column("side").to_numpy()
-            unit = np.frombuffer(b"".join(group.column("unit").to_pylist())).reshape(len(nodes), -1)
-            two, links, pairs = side.min() != side.max(), np.zeros(len(nodes), np.int64), []
-            for at in range(0, len(nodes), 500):
-                i, j = np.nonzero(unit[at : at + 500] @ unit.T >= cosine)
-                i += at
-                # Pairs within one block are counted where that block meets itself.
-                good = side[i] != side[j] if two else i != j
-                np.add.at(links, i[good], copies_of[j[good]])
-                once = good & (i < j)
-                pairs.append((i[once], j[once]))
-            root = _stars(len(nodes), _by_first(pairs))
+            held = group.column("members").combine_chunks()
+            members, size = held.flatten(), len(held[0])
+            nodes, copies = members.field("node"), members.field("copies").to_numpy()
+            unit = _unit(np.frombuffer(b"".join(members.field("vector").to_pylist()), stored).reshape(len(nodes), -1))
+            # Copies of one vector are counted where its block meets itself.
+            within = len(held) == 1
+            links, pairs = copies - 1 if within else np.zeros(len(nodes), np.int64), []
+            for i, j in _close(unit[:size], unit if within else unit[size:], cosine):
+                i, j = (i[i < j], j[i < j]) if within else (i, j + size)
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                pairs.append((i, j))
             some = np.flatnonzero(links)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([nodes[i] for i in some], pa.binary()),
-                 pa.array([nodes[root[i]] if root[i] != i else None for i in some], pa.binary()), pa.array(links[some])],
-                names=["a", "b", "links"])
+            if len(some):
+                root = _stars(len(nodes), _by_first(pairs))[some]
+                yield pa.RecordBatch.from_arrays(
+                    [nodes.take(pa.array(some)), nodes.take(pa.array(root, mask=root == some)), pa.array(links[some])], names=["a", "b", "links"])
+
+    return met.mapInArrow(compare, "a binary, b binary, links bigint")
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
 
-    return met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a binary, b binary, links bigint")
+def _close(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of unit vectors with at least this cosine; single precision only picks the rows to look at."""
+    short, long = a.astype(np.float32), b.astype(np.float32).T
+    least = np.float32(cosine - max(ROUNDING, ROUNDING_EACH * a.shape[1]))
+    for at in range(0, len(a), 500):
+        rows = at + np.flatnonzero((short[at : at + 500] @ long).max(axis=1) >= least)
+        if len(rows):
+            i, j = np.nonzero(a[rows] @ b.T >= cosine)
+            yield rows[i], j
 
 
 def _by_first(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -55,3 +55,10 @@ def test_every_two_blocks_meet_once(spark):
 
 def test_no_rows(spark):
     assert vectors.vector_duplicates(spark.createDataFrame([], "vec_id int, embedding array<float>")).count() == 0
+
+
+def test_meeting_blocks_are_not_shuffled(spark):
+    placed = spark.range(400).selectExpr("cast(cast(id as string) as binary) as node", "1L as copies", "binary('') as unit", "id % 3 as leaf")
+    every = np.array([[a, b] for a in range(3) for b in range(a, 3)])
+    plan = vectors.meetings(placed, every, np.array([3, 2, 1]))._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "partitioning(" not in plan
