@@ -50,6 +50,8 @@ SAMPLED_TESTS = 256
 
 # Cells of the exact search; their pivots go to every task, as a few megabytes.
 MOST_PIVOTS = 2_048
+# Distances that a task holds at once; several arrays of this many doubles exist at a time.
+CELLS = 1_000_000
 # Rounding of a distance computed by a matrix product, as a share of the vectors' length.
 ROUNDING = 1e-6
 
@@ -102,6 +104,20 @@ def _candidates(train: DataFrame, tasks: list[Task], k: int) -> DataFrame:
     return long.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
+def _near_vectors(approx: np.ndarray, slack: np.ndarray, have: np.ndarray, chunk: np.ndarray, uvec: np.ndarray,
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a test vector and one of the vectors ``have`` that may be among its k nearest, with exact distances."""
+    screened = approx if len(have) == len(uvec) else approx[:, have]
+    take = min(k, len(have))
+    kth = np.partition(screened, take - 1, axis=1)[:, take - 1:take]
+    i, j = np.nonzero(screened <= kth + 2 * slack)
+    j, exact = have[j], np.empty(len(i))
+    for s in range(0, len(i), 4096):
+        diff = uvec[j[s:s + 4096]] - chunk[i[s:s + 4096]]
+        exact[s:s + 4096] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+    return i, j, exact
+
+
 def _block_kernel(k: int, task_names: list[str]):
     """Grouped kernel: exact distances for one (test block, training block) pair.
 
@@ -136,15 +152,14 @@ def _block_kernel(k: int, task_names: list[str]):
             per_task.append((task, cand, cols))
         # Distances are screened with the expansion |t|^2 + |u|^2 - 2 t.u (one
         # matrix product), whose rounding error is at most `slack`; every
-        # candidate within the k-th screened value plus twice that error is
-        # then measured exactly from the differences and ranked by (exact
+        # vector within the k-th screened value plus twice that error is then
+        # measured exactly from the differences, and its rows are ranked by (exact
         # distance, jid). The refined set always contains the exact top k,
         # ties included. Test vectors are taken a chunk at a time so memory
         # stays bounded whatever the block sizes.
         unorm = np.einsum("ij,ij->i", uvec, uvec)
         scale = float(unorm.max()) if len(unorm) else 0.0
-        widest = max([len(uvec), *(len(cols) for _, _, cols in per_task)])
-        step = max(1, 16_000_000 // widest)
+        step = max(1, CELLS // len(uvec))
         out = []
         for s in range(0, len(tvec), step):
             chunk = tvec[s:s + step]
@@ -152,41 +167,28 @@ def _block_kernel(k: int, task_names: list[str]):
             approx = tnorm[:, None] + unorm[None, :] - 2.0 * (chunk @ uvec.T)
             slack = 1e-9 * (tnorm[:, None] + scale)
             ids = test_ids[s:s + step]
+            measured = {}
             for task, cand, cols in per_task:
-                take = min(k, len(cand))
-                screened = approx[:, cols]
-                kth = np.partition(screened, take - 1, axis=1)[:, take - 1:take]
-                near = screened <= kth + 2 * slack
-                count = near.sum(axis=1)
-                rows_out, picks_out, dist_out = [], [], []
-                plain = np.flatnonzero(count == take)
-                if len(plain):
-                    # Rows with exactly k candidates in the margin: refine all at once.
-                    sel = np.argsort(~near[plain], axis=1, kind="stable")[:, :take]
-                    diff = uvec[cols[sel]] - chunk[plain][:, None, :]
-                    exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-                    order = np.lexsort((sel, exact), axis=1)
-                    rows_out.append(np.repeat(plain, take))
-                    picks_out.append(np.take_along_axis(sel, order, 1).reshape(-1))
-                    dist_out.append(np.take_along_axis(exact, order, 1).reshape(-1))
-                for i in np.flatnonzero(count > take):
-                    sel = np.flatnonzero(near[i])
-                    diff = uvec[cols[sel]] - chunk[i]
-                    exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-                    order = np.lexsort((sel, exact))[:take]
-                    rows_out.append(np.full(len(order), i))
-                    picks_out.append(sel[order])
-                    dist_out.append(exact[order])
-                rows = np.concatenate(rows_out)
-                picks = np.concatenate(picks_out)
+                # Every vector looked at has a row for the task, so k vectors bring at least k rows.
+                count = np.bincount(cols, minlength=len(uvec))
+                have = np.flatnonzero(count)
+                if have.tobytes() not in measured:
+                    measured[have.tobytes()] = _near_vectors(approx, slack, have, chunk, uvec, k)
+                i, j, exact = measured[have.tobytes()]
+                of = np.repeat(np.arange(len(j)), count[j])
+                within = np.arange(len(of)) - np.repeat(np.cumsum(count[j]) - count[j], count[j])
+                picks = np.argsort(cols, kind="stable")[(np.cumsum(count) - count)[j][of] + within]
+                order = np.lexsort((picks, exact[of], i[of]))
+                rows = i[of][order]
+                best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
                 out.append(pd.DataFrame({
-                    "test_id": ids[rows],
+                    "test_id": ids[i[of][best]],
                     "task": task,
-                    "jid": cand["jid"].to_numpy()[picks],
-                    "tie": cand["tie"].to_numpy()[picks],
-                    "dist": np.concatenate(dist_out),
-                    "target": cand["target"].to_numpy()[picks],
-                    "target_num": cand["target_num"].to_numpy()[picks],
+                    "jid": cand["jid"].to_numpy()[picks[best]],
+                    "tie": cand["tie"].to_numpy()[picks[best]],
+                    "dist": exact[of][best],
+                    "target": cand["target"].to_numpy()[picks[best]],
+                    "target_num": cand["target_num"].to_numpy()[picks[best]],
                 }))
         return pd.concat(out, ignore_index=True) if out else empty
 

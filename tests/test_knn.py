@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -232,3 +233,23 @@ def test_far_cells_are_skipped(clustered):
     first = knn._best(knn._in_groups(test_at, train_at.drop("away"), test_vecs, train_vecs, cands, tasks, 4, 100), 4)
     visits = knn._further_visits(first, test_vecs, test_at, train_at, cands, pivots, 4).count()
     assert visits < 0.3 * 23 * test_vecs.count()
+
+
+def test_search_holds_few_distances_at_once():
+    import tracemalloc
+
+    from joblens.operators.knn import _block_kernel
+
+    pick, n = np.random.default_rng(0), 3000
+    columns = ["kind", "vec_id", "vec", "task", "jid", "tie", "target", "target_num"]
+    vectors = pick.normal(size=(2 * n, 4))
+    group = pd.DataFrame([(2 * (i >= n), i, v, None, None, 0, None, None) for i, v in enumerate(vectors)]
+                         + [(1, i, None, "t", f"{i:05}", 0, "1", 1.0) for i in range(n)], columns=columns)
+    tracemalloc.start()
+    found = _block_kernel(5, ["t"])(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * n and peak < 80e6
+    for i in (n, 2 * n - 1):
+        away = np.linalg.norm(vectors[:n] - vectors[i], axis=1)
+        assert found[found["test_id"] == i]["jid"].tolist() == [f"{j:05}" for j in np.argsort(away)[:5]]
