@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from joblens.llm.components import components
 from joblens.llm.tables import fixed, table, text_of, written
 
-# Documents sampled to learn which shingles are frequent. This only sets the
-# order of shingles, which every order serves; it never changes the result.
-SAMPLE = 4_000
+# Shingles are counted over all documents in so many slots, each shared by the shingles
+# with the same last bits. Counts only set the order of shingles, which every order serves.
+SLOTS = 2**20
+# Rows in which a task passes its counts on.
+PARTS = 64
+# A shingle in more than this share of the documents is frequent.
 FREQUENT = 0.004
-RANKED = 200_000
 BLOCK = 2_000
 # So many candidates, of some 100 bytes each, are broadcast to find their texts; more are shuffled.
 BROADCAST = 1_000_000
@@ -70,7 +72,7 @@ def boundary(percent: int, list_length: float) -> int:
     return size
 
 
-def join_keys(found: np.ndarray, percent: int, small: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def join_keys(found: np.ndarray, percent: int, small: int, counts: np.ndarray) -> np.ndarray:
     """Keys of which two similar sets share at least one."""
     size, keys = len(found), []
     if not size:
@@ -82,12 +84,14 @@ def join_keys(found: np.ndarray, percent: int, small: int, common: np.ndarray, c
         for k in range(drop + 1):
             keys += [(total - sum(map(int, out)) ^ (size - k) * 0xA24BAED4963EE407) & (1 << 64) - 1 for out in combinations(found, k)]
     if size >= _needed(small + 1, percent):
-        at = np.searchsorted(common[:-1], found)
-        often = np.where(common[at] == found, counts[at], 0)
-        keys += found[np.argsort(often, kind="stable")[: drop + 1]].tolist()
+        keys += found[np.argsort(counts[_slots(found)], kind="stable")[: drop + 1]].tolist()
     return np.unique(np.array(keys, np.uint64))
 
 
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
 def sketch(found: np.ndarray, percent: int) -> bytes:
     """One bit for each residue of the hashes: the parity of how many have it.
 
@@ -199,26 +203,38 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The shingles in most sampled texts, their counts, and the mean length of the lists that a rarer one is in."""
-    share = max(docs.count(), 1)
-    texts = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) < SAMPLE).select(text_of().alias("text"))
-             .limit(2 * SAMPLE).distinct())
+def shingle_counts(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
+    """How many documents hold the shingles of each slot, and the mean length of the lists that a rarer shingle is in."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py(), words).view(np.int64))], names=["shingle"])
+            for at in range(0, batch.num_rows, 500):
+                part = [_slots(shingles(t.as_py(), words)) for t in batch.column(0).slice(at, 500)]
+                found += np.bincount(np.concatenate(part), minlength=SLOTS)
+        yield packed(dict(enumerate(found.reshape(PARTS, -1))))
 
-    counts = texts.mapInArrow(count, "shingle bigint").groupBy("shingle").count()
-    total, squares = counts.filter(F.col("count") < FREQUENT * SAMPLE).agg(
-        F.sum("count"), F.sum(F.col("count") * F.col("count"))).first()
-    often = counts.filter("count > 1").orderBy(F.desc("count"), "shingle").limit(RANKED).toPandas()
-    common = often["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(common)
-    # The last entry stands for shingles beyond the others.
-    return (np.append(common[order], np.uint64(0)), np.append(often["count"].to_numpy(np.int64)[order], 0),
-            (squares or 1) / (total or 1))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, n in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(n.as_py(), np.int64)
+        yield packed(sums)
+
+    def packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([n.tobytes() for n in parts.values()], pa.binary())], names=["part", "n"])
+
+    kind = "part int, n binary"
+    known = docs.select(text_of().alias("text")).mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect()
+    counts = np.zeros((PARTS, SLOTS // PARTS))
+    for r in known:
+        counts[r.part] = np.frombuffer(r.n, np.int64)
+    counts = counts.reshape(-1)
+    rare = counts[counts <= FREQUENT * docs.count() + counts.mean()]
+    total = rare.sum()
+    # Squares of the slots' counts, less what shingles that only share a slot add to them.
+    squares = (rare**2).sum() - total**2 / max(len(rare), 1)
+    return np.minimum(counts, 2**32 - 1).astype(np.uint32), squares / (total or 1)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -229,7 +245,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     included. A text without words has no shingles and no links, and its own id.
     Repeated rows link with each other; other columns are ignored.
     """
-    common, counts, list_length = _frequent(docs, words)
+    counts, list_length = shingle_counts(docs, words)
     small = boundary(percent, list_length)
     rows = docs.select("doc_id", text_of().alias("text")).select(
         "*", F.xxhash64("doc_id", "text").alias("r1"), F.xxhash64("doc_id", "text", F.lit(1)).alias("r2"))
@@ -240,7 +256,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 found = [shingles(t.as_py(), words) for t in part.column(1)]
-                keys = [join_keys(s, percent, small, common, counts).view(np.int64) for s in found]
+                keys = [join_keys(s, percent, small, counts).view(np.int64) for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *part.columns[2:], pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
                      pa.array([len(s) for s in found], pa.int64()), pa.array([sketch(s, percent) for s in found], pa.binary()),

@@ -53,3 +53,11 @@ def test_repeated_rows_and_none(spark):
         map(str, jaccard.near_duplicates(docs).collect()))
     assert jaccard.near_duplicates(docs).count() == 4
     assert jaccard.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_shingles_are_counted_over_all_documents(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "if(id % 2 = 0, 'one two three', concat('four five ', id)) as text")
+    counts, length = jaccard.shingle_counts(docs, 3)
+    slot = int(jaccard.shingles("one two three", 3)[0]) % jaccard.SLOTS
+    assert counts.sum() == 9000 and 4500 <= counts[slot] <= 4503
+    assert length < 1.1
