@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,8 +134,8 @@ def meetings(placed: DataFrame, pairs: np.ndarray, blocks: np.ndarray) -> DataFr
     """
     both = np.unique(np.concatenate([pairs, pairs[:, ::-1]]), axis=0)
     partners = placed.sparkSession.createDataFrame(
-        pd.DataFrame({"leaf": both[:, 0], "partner": both[:, 1], "blocks": blocks[both[:, 0]]}),
-        "leaf bigint, partner bigint, blocks bigint").groupBy("leaf", "blocks").agg(F.collect_list("partner").alias("partners"))
+        [(leaf, int(blocks[leaf]), both[both[:, 0] == leaf, 1].tolist()) for leaf in np.unique(both[:, 0]).tolist()],
+        "leaf bigint, blocks bigint, partners array<bigint>")
     side = F.col("leaf") * 2**20 + F.pmod(F.xxhash64("node"), F.col("blocks"))
     members = F.collect_list(F.struct(*[c for c in placed.columns if c != "leaf"])).alias("members")
     packed = written(placed.join(F.broadcast(partners.select("leaf", "blocks")), "leaf").groupBy("leaf", side.alias("side")).agg(members), "blocks")
