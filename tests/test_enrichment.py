@@ -67,3 +67,16 @@ def test_failure_half_way_leaves_months_old_or_new(spark, folder, monkeypatch):
     done = enrichment.enrich_month_files(spark, str(folder), DigestEncoder)
     assert {f"{r.ym}.parquet": r["count"] for r in done.groupBy("ym").count().collect()} == sizes
     assert done.columns == [*enrichment.ENRICHED_COLUMNS, "ym"] and set(config.ID_FEATURES) <= set(done.columns)
+
+
+def test_months_are_written_without_sorting_their_rows(spark, tmp_path, monkeypatch):
+    most, look = [], monthly.files_in
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    monkeypatch.setattr(monthly, "files_in", lambda *a: most.append(int(a[0].conf.get("spark.sql.maxConcurrentOutputFileWriters"))) or look(*a))
+    # More months than a task keeps open: each still becomes one whole file.
+    rows = spark.range(2_000).withColumn("ym", F.format_string("m%03d", F.col("id") % 1_000))
+    monthly.write_month_files(rows, str(tmp_path))
+    assert min(most) >= 38 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert _names(tmp_path) == [f"m{i:03d}.parquet" for i in range(1_000)]
+    got = monthly.read_monthly_folder(spark, str(tmp_path)).collect()
+    assert sorted((r.id, r.ym) for r in got) == [(i, f"m{i % 1_000:03d}") for i in range(2_000)]
