@@ -281,14 +281,23 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0.0))
 
 
+def _parts(n: int, width: int) -> list[slice]:
+    """``n`` vectors in parts whose distances to ``width`` others number at most ``CELLS``."""
+    step = max(1, CELLS // width)
+    return [slice(s, s + step) for s in range(0, n, step)]
+
+
 def _cell_udf(pivots: np.ndarray):
     """Pandas UDF: the nearest pivot of each vector and the distance to it."""
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("code int, away double")
     def cell(vectors: pd.Series) -> pd.DataFrame:
-        away = _distances(np.stack(vectors.to_numpy()).astype(np.float64), pivots)
-        return pd.DataFrame({"code": away.argmin(axis=1), "away": away.min(axis=1)})
+        code, least = np.empty(len(vectors), np.int32), np.empty(len(vectors))
+        for part in _parts(len(vectors), len(pivots)):
+            away = _distances(np.stack(vectors.to_numpy()[part]).astype(np.float64), pivots)
+            code[part], least[part] = away.argmin(axis=1), away.min(axis=1)
+        return pd.DataFrame({"code": code, "away": least})
 
     return cell
 
@@ -304,16 +313,19 @@ def _visits_udf(pivots: np.ndarray, nearest: np.ndarray, farthest: np.ndarray):
 
     @pandas_udf("array<int>")
     def visits(vectors: pd.Series, code: pd.Series, reach: pd.Series) -> pd.Series:
-        x, own = np.stack(vectors.to_numpy()).astype(np.float64), code.to_numpy()
-        at = np.arange(len(x))
-        slack = ROUNDING * (np.sqrt((x ** 2).sum(axis=1))[:, None] + longest)
-        away, between = _distances(x, pivots), _distances(pivots[own], pivots)
-        # All vectors of a cell lie beyond the plane half-way between its pivot and any other.
-        beyond = (away ** 2 - away[at, own][:, None] ** 2) / (2 * np.maximum(between, slack))
-        least = np.maximum.reduce([away - farthest, nearest - away, np.where(between > slack, beyond, 0.0)])
-        near = least - slack <= reach.to_numpy()[:, None]
-        near[at, own] = False
-        return pd.Series([np.flatnonzero(row) for row in near])
+        found = []
+        for part in _parts(len(vectors), len(pivots)):
+            x, own = np.stack(vectors.to_numpy()[part]).astype(np.float64), code.to_numpy()[part]
+            at = np.arange(len(x))
+            slack = ROUNDING * (np.sqrt((x ** 2).sum(axis=1))[:, None] + longest)
+            away, between = _distances(x, pivots), _distances(pivots[own], pivots)
+            # All vectors of a cell lie beyond the plane half-way between its pivot and any other.
+            beyond = (away ** 2 - away[at, own][:, None] ** 2) / (2 * np.maximum(between, slack))
+            least = np.maximum.reduce([away - farthest, nearest - away, np.where(between > slack, beyond, 0.0)])
+            near = least - slack <= reach.to_numpy()[part, None]
+            near[at, own] = False
+            found += [np.flatnonzero(row).astype(np.int32) for row in near]
+        return pd.Series(found, dtype=object)
 
     return visits
 

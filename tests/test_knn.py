@@ -253,3 +253,19 @@ def test_search_holds_few_distances_at_once():
     for i in (n, 2 * n - 1):
         away = np.linalg.norm(vectors[:n] - vectors[i], axis=1)
         assert found[found["test_id"] == i]["jid"].tolist() == [f"{j:05}" for j in np.argsort(away)[:5]]
+
+
+def test_cells_are_found_for_a_bounded_part_of_the_vectors_at_a_time(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pivots, vectors = rng.normal(size=(20, 8)), rng.normal(size=(300, 8))
+    away = np.sqrt(((vectors[:, None] - pivots) ** 2).sum(axis=2))
+    held, measure = [], knn._distances
+    monkeypatch.setattr(knn, "_distances", lambda v, p: held.append(len(v) * len(p)) or measure(v, p))
+    monkeypatch.setattr(knn, "CELLS", 1_000)
+    cells = knn._cell_udf(pivots).func(pd.Series(list(vectors)))
+    assert cells["code"].tolist() == away.argmin(axis=1).tolist()
+    assert np.allclose(cells["away"], away.min(axis=1))
+    everywhere = knn._visits_udf(pivots, np.zeros(20), np.full(20, np.inf)).func(
+        pd.Series(list(vectors)), cells["code"], pd.Series(np.full(300, np.inf)))
+    assert [v.tolist() for v in everywhere] == [[c for c in range(20) if c != own] for own in cells["code"]]
+    assert max(held) <= 1_000
