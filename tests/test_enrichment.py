@@ -70,13 +70,14 @@ def test_failure_half_way_leaves_months_old_or_new(spark, folder, monkeypatch):
 
 
 def test_months_are_written_without_sorting_their_rows(spark, tmp_path, monkeypatch):
-    most, look = [], monthly.files_in
+    most, look = set(), monthly.files_in
     before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
-    monkeypatch.setattr(monthly, "files_in", lambda *a: most.append(int(a[0].conf.get("spark.sql.maxConcurrentOutputFileWriters"))) or look(*a))
+    monkeypatch.setattr(monthly, "OPEN_MONTHS", 3)
+    monkeypatch.setattr(monthly, "files_in", lambda s, f: most.add(s.conf.get("spark.sql.maxConcurrentOutputFileWriters")) or look(s, f))
     # More months than a task keeps open: each still becomes one whole file.
-    rows = spark.range(2_000).withColumn("ym", F.format_string("m%03d", F.col("id") % 1_000))
+    rows = spark.range(600).withColumn("ym", F.format_string("m%02d", F.col("id") % 60))
     monthly.write_month_files(rows, str(tmp_path))
-    assert min(most) >= 38 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
-    assert _names(tmp_path) == [f"m{i:03d}.parquet" for i in range(1_000)]
+    assert most == {"3"} and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert _names(tmp_path) == [f"m{i:02d}.parquet" for i in range(60)]
     got = monthly.read_monthly_folder(spark, str(tmp_path)).collect()
-    assert sorted((r.id, r.ym) for r in got) == [(i, f"m{i % 1_000:03d}") for i in range(2_000)]
+    assert sorted((r.id, r.ym) for r in got) == [(i, f"m{i % 60:02d}") for i in range(600)]
