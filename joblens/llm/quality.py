@@ -16,8 +16,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, compress, islice
+from itertools import islice
 from operator import eq
 
 import numpy as np
@@ -30,19 +29,34 @@ from joblens.llm.tables import table, text_of
 GRADES = 3
 SAMPLE = 12_000
 BITS = 20
+# Words that a worker remembers at most, at some 150 bytes each.
+WORDS = 300_000
 # Features in fewer rated texts than this tell nothing about others.
 LEAST_TEXTS = 3
 # A text is rejected when its chance of the top grade is below this.
 KEEP = 0.2
 
 
-@lru_cache(maxsize=300_000)
-def _word(word: str) -> tuple[tuple[int, ...], bool, bool]:
-    """The hashed features of a word, whether it is shouted, and whether it ends in signs."""
+def _word(word: str) -> int:
+    """Three hashed features of a word, then a bit for a shouted one and a bit for one that ends in signs."""
     plain = word.strip(".,;:!?\"'()").lower()
-    found = [plain, *(f"^{plain[:n]}" for n in (4, 5) if len(plain) > n)]
+    whole, *starts = (zlib.crc32(x.encode()) >> (32 - BITS) for x in (plain, *(f"^{plain[:n]}" for n in (4, 5) if len(plain) > n)))
+    four, five = (*starts, whole, whole)[:2]
     signs = not word[-1].isalnum() and not word[-2:-1].isalnum()
-    return tuple(zlib.crc32(x.encode()) >> (32 - BITS) for x in found), word.isupper() and len(word) > 1, signs
+    return whole | four << BITS | five << 2 * BITS | (word.isupper() and len(word) > 1) << 3 * BITS | signs << 3 * BITS + 1
+
+
+class _Words(dict):
+    """Words met so far, each as one number: workers outlive the step that grades, and what they remember with them."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= WORDS:
+            self.clear()
+        self[word] = found = _word(word)
+        return found
+
+
+_words = _Words()
 
 
 def features(text: str) -> np.ndarray:
@@ -51,17 +65,16 @@ def features(text: str) -> np.ndarray:
     if not words:
         return np.zeros(0, np.uint32)
     counts = Counter(words)
-    ids, caps, signs = zip(*map(_word, counts), strict=True)
-    n, found = len(words), set(chain.from_iterable(ids))
+    known, times = np.fromiter(map(_words.__getitem__, counts), np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts))
+    n, ids = len(words), (1 << BITS) - 1
     shares = {
-        "caps": sum(compress(counts.values(), caps)),
-        "signs": sum(compress(counts.values(), signs)),
+        "caps": int((times * (known >> 3 * BITS & 1)).sum()),
+        "signs": int((times * (known >> 3 * BITS + 1)).sum()),
         "again": sum(map(eq, words, islice(words, 1, None))),
         "same": n - len(counts),
     }
-    found.update(zlib.crc32(f"#{k}{step}".encode()) >> (32 - BITS)
-                 for k, v in shares.items() for step in range(1, 1 + 10 * v // n))
-    return np.sort(np.fromiter(found, np.uint32, len(found)))
+    levels = [zlib.crc32(f"#{k}{step}".encode()) >> (32 - BITS) for k, v in shares.items() for step in range(1, 1 + 10 * v // n)]
+    return np.unique(np.concatenate([known & ids, known >> BITS & ids, known >> 2 * BITS & ids, np.array(levels, np.int64)])).astype(np.uint32)
 
 
 def _sigmoid(x):

@@ -1,6 +1,8 @@
 """The grading model separates held-out texts. Insults here are invented words."""
 
 import random
+import tracemalloc
+import zlib
 
 import numpy as np
 
@@ -41,3 +43,23 @@ def test_tables_with_odd_rows(spark):
     assert len(got) == len(rows) and all(0 <= r.p_good <= r.expected_grade <= 2 for r in got)
     assert all(r.kept for r in quality.grade(docs, quality.train(docs, quality.rated(labels.limit(0)))).collect())
     assert quality.grade(docs.limit(0), quality.fit([], np.zeros(0, int))).count() == 0
+
+
+def test_remembered_words_take_little_memory(monkeypatch):
+    monkeypatch.setattr(quality, "WORDS", 20_000)
+    quality._words.clear()
+    tracemalloc.start()
+    for i in range(30_000):
+        quality.features(f"remembered{i}")
+        if i == 19_999:
+            used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used / 20_000 < 250
+    assert len(quality._words) == 10_000
+
+
+def test_features_of_a_text():
+    """Words, their starts of four and five letters, and a step for each tenth of the words that are shouted or end in signs."""
+    names = ["stop", "letters", "^lett", "^lette", "now", "", "#caps1", "#caps2", "#signs1", "#signs2"]
+    found = quality.features("STOP! letters, Now now now... NOW !!")
+    assert found.tolist() == sorted(zlib.crc32(x.encode()) >> (32 - quality.BITS) for x in names)
