@@ -34,6 +34,7 @@ clustered the vectors are; where all lie equally far apart, every cell is visite
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,13 +105,39 @@ def _candidates(train: DataFrame, tasks: list[Task], k: int) -> DataFrame:
     return long.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
+def _squares(tvec: np.ndarray, uvec: np.ndarray, single: bool) -> Callable[[slice], tuple[np.ndarray, np.ndarray]]:
+    """Squared distances of a part of ``tvec`` from all of ``uvec`` by one matrix product, and the most they may be wrong by.
+
+    ``single`` vectors, stored as floats, are multiplied as floats: half the time and memory for a
+    wider margin. Lengths whose squares leave the range of floats are not.
+    """
+    tnorm, unorm = np.einsum("ij,ij->i", tvec, tvec), np.einsum("ij,ij->i", uvec, uvec)
+    scale = float(unorm.max())
+    single = single and bool(max(scale, float(tnorm.max())) < 1e30)
+    kind = np.float32 if single else np.float64
+    # A sum of n products in floats is wrong by at most n roundings of the vectors' lengths, whatever its order.
+    rounding = (tvec.shape[1] + 16) * 2.0 ** -24 if single else 1e-9
+    slack = (rounding * (tnorm + scale) + (np.finfo(np.float32).tiny if single else 0.0)).astype(kind)
+    tnorm, unorm, left, right = (x.astype(kind, copy=False) for x in (tnorm, unorm, tvec, uvec))
+
+    def of(part: slice) -> tuple[np.ndarray, np.ndarray]:
+        approx = left[part] @ right.T
+        approx *= -2
+        approx += unorm
+        approx += tnorm[part, None]
+        return approx, slack[part, None]
+
+    return of
+
+
 def _near_vectors(approx: np.ndarray, slack: np.ndarray, have: np.ndarray, chunk: np.ndarray, uvec: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of a test vector and one of the vectors ``have`` that may be among its k nearest, with exact distances."""
     screened = approx if len(have) == len(uvec) else approx[:, have]
     take = min(k, len(have))
     kth = np.partition(screened, take - 1, axis=1)[:, take - 1:take]
-    i, j = np.nonzero(screened <= kth + 2 * slack)
+    # Few are near: looking through one long row is much faster than through many.
+    i, j = np.divmod(np.flatnonzero((screened <= kth + 2 * slack).ravel()), len(have))
     j, exact = have[j], np.empty(len(i))
     for s in range(0, len(i), 4096):
         diff = uvec[j[s:s + 4096]] - chunk[i[s:s + 4096]]
@@ -137,8 +164,9 @@ def _block_kernel(k: int, task_names: list[str]):
         cands_all = train[train["kind"] == 1]
         if test.empty or vectors.empty or cands_all.empty:
             return empty
-        tvec = np.stack(test["vec"].to_numpy()).astype(np.float64)
-        uvec = np.stack(vectors["vec"].to_numpy()).astype(np.float64)
+        tvec, uvec = np.stack(test["vec"].to_numpy()), np.stack(vectors["vec"].to_numpy())
+        single = tvec.dtype == uvec.dtype == np.float32
+        tvec, uvec = tvec.astype(np.float64), uvec.astype(np.float64)
         index = {v: i for i, v in enumerate(vectors["vec_id"].to_numpy())}
         test_ids = test["vec_id"].to_numpy()
         per_task = []
@@ -157,15 +185,12 @@ def _block_kernel(k: int, task_names: list[str]):
         # distance, jid). The refined set always contains the exact top k,
         # ties included. Test vectors are taken a chunk at a time so memory
         # stays bounded whatever the block sizes.
-        unorm = np.einsum("ij,ij->i", uvec, uvec)
-        scale = float(unorm.max()) if len(unorm) else 0.0
+        squares = _squares(tvec, uvec, single)
         step = max(1, CELLS // len(uvec))
         out = []
         for s in range(0, len(tvec), step):
             chunk = tvec[s:s + step]
-            tnorm = np.einsum("ij,ij->i", chunk, chunk)
-            approx = tnorm[:, None] + unorm[None, :] - 2.0 * (chunk @ uvec.T)
-            slack = 1e-9 * (tnorm[:, None] + scale)
+            approx, slack = squares(slice(s, s + step))
             ids = test_ids[s:s + step]
             measured = {}
             for task, cand, cols in per_task:

@@ -269,3 +269,16 @@ def test_cells_are_found_for_a_bounded_part_of_the_vectors_at_a_time(spark, monk
         pd.Series(list(vectors)), cells["code"], pd.Series(np.full(300, np.inf)))
     assert [v.tolist() for v in everywhere] == [[c for c in range(20) if c != own] for own in cells["code"]]
     assert max(held) <= 1_000
+
+
+@pytest.mark.parametrize(("length", "kind"), [(1.0, np.float32), (1e-15, np.float32), (1e15, np.float32), (1e3, np.float64)])
+def test_screened_distances_are_within_their_margin(length, kind):
+    from joblens.operators.knn import _squares
+
+    r = np.random.default_rng(7)
+    far, near = ((r.normal(size=(n, 384)) * length / 384 ** 0.5).astype(np.float32).astype(np.float64) for n in (60, 80))
+    near[:20] = far[:20] * (1 + 1e-6)
+    approx, margin = _squares(far, near, kind is np.float32)(slice(10, 60))
+    exact = ((far[10:, None] - near) ** 2).sum(axis=2)
+    assert approx.dtype == (np.float64 if length == 1e15 else kind)
+    assert (np.abs(approx - exact) <= margin).all()
