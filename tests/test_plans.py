@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from joblens.jobs import cleaning, features, pseudonyms, reports
 from joblens.operators import pseudonyms as ps
 from joblens.operators import splits as split_ops
+from joblens.session import small_methods
 from tests.conftest import data_dir
 
 
@@ -51,6 +52,15 @@ def _sorted_rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_small_methods_are_asked_for_only_inside(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(ZeroDivisionError), small_methods(spark):
+        assert spark.conf.get(name) == "8000"
+        raise ZeroDivisionError
+    assert spark.conf.get(name) == before
+
+
 def test_sequential_map_ignores_row_order_and_partitions(spark):
     dump = spark.read.parquet(f"{data_dir('odd')}/job_dump.parquet")
     base = _sorted_rows(ps.sequential_map(dump))
